@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagecraft.plans import milk, milk_model
+from stagecraft.operators import history as H
+from stagecraft.plans import deals, milk, milk_model, staff
 from stagecraft.session import new_work_path
+from stagecraft.streaming import changes as change_stream
 from stagecraft.streaming import milk as milk_stream
 
 # ---------------------------------------------------------------- milk log
@@ -79,3 +81,95 @@ def milk_hourly_energy_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     base = new_work_path(spark, "milk-hourly-stream")
     return milk_stream.hourly_energy(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
                                      glob="milk_readings.parquet")
+
+
+# ------------------------------------------------------ employees and deals
+# Version parameters: as-of jobs restore the midpoint of the log; change jobs
+# compare the midpoint (or the start) with the latest version.
+
+
+def _staff_inputs(spark: SparkSession, tables_dir: str):
+    edits = staff.read_edits(spark, tables_dir)
+    return staff.read_staff(spark, tables_dir), edits, H.max_version(edits)
+
+
+def staff_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.schema_rows(spark, tables_dir)
+
+
+def staff_load_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.load_by_name(spark, tables_dir)
+
+
+def staff_records_as_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.records_as_objects(staff.read_staff(spark, tables_dir))
+
+
+def staff_as_of_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, edits, latest = _staff_inputs(spark, tables_dir)
+    return staff.staff_as_of(base, edits, latest // 2)
+
+
+def staff_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.current_state(spark, tables_dir)
+
+
+def tracked_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, edits, latest = _staff_inputs(spark, tables_dir)
+    return staff.tracked_changes(base, edits, 0, latest).select(
+        "employee_id", "dept", "job_title", "action", "is_update", "row_id")
+
+
+def staff_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, edits, latest = _staff_inputs(spark, tables_dir)
+    return staff.net_changes(base, edits, latest // 2, latest)
+
+
+def staff_edit_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_stream.replay_staff_edits(spark, tables_dir, new_work_path(spark, "staff-replay"))
+
+
+def deal_changes_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.dedup_changes(deals.read_changes(spark, tables_dir))
+
+
+def deal_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.current_deals(spark, tables_dir)
+
+
+def staff_deal_view_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.view_as_of(spark, tables_dir, deals.latest_version(spark, tables_dir) // 2)
+
+
+def join_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = deals.latest_version(spark, tables_dir)
+    return deals.view_changes(spark, tables_dir, latest // 2, latest)
+
+
+def consume_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_stream.consume_view_changes(spark, tables_dir, new_work_path(spark, "view-feed"))
+
+
+def deleted_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    job = new_work_path(spark, "view-audit")
+    change_stream.consume_view_changes(spark, tables_dir, f"{job}/consumer")
+    return change_stream.archive_deletes(spark, f"{job}/consumer", f"{job}/archive")
+
+
+def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = deals.latest_version(spark, tables_dir)
+    return deals.reconciliation(spark, tables_dir, latest, latest // 2)
+
+
+def employee_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    view = deals.view_as_of(spark, tables_dir, deals.latest_version(spark, tables_dir))
+    return deals.employee_totals(view)
+
+
+def department_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    view = deals.view_as_of(spark, tables_dir, deals.latest_version(spark, tables_dir))
+    return deals.department_summary(view)
+
+
+def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.amount_quantiles(staff.read_staff(spark, tables_dir), deals.read_deals(spark, tables_dir))
