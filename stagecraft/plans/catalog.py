@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagecraft.operators import history as H
-from stagecraft.plans import deals, milk, milk_model, staff
+from stagecraft.plans import deals, milk, milk_model, monarchs, staff
 from stagecraft.session import new_work_path
 from stagecraft.streaming import changes as change_stream
 from stagecraft.streaming import milk as milk_stream
@@ -173,3 +173,22 @@ def department_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.amount_quantiles(staff.read_staff(spark, tables_dir), deals.read_deals(spark, tables_dir))
+
+
+# ------------------------------------------------------------ JSON documents
+
+
+def monarch_bad_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monarchs.bad_docs(monarchs.read_docs(spark, tables_dir))
+
+
+def monarch_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monarchs.monarch_table(spark, monarchs.read_docs(spark, tables_dir))
+
+
+def generic_json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monarchs.leaves(monarchs.read_docs(spark, tables_dir))
+
+
+def house_reign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monarchs.house_summary(monarchs.monarch_rows(monarchs.read_docs(spark, tables_dir)))
