@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagecraft.operators import history as H
-from stagecraft.plans import deals, milk, milk_model, monarchs, staff
+from stagecraft.functions import udfs
+from stagecraft.plans import calendar, deals, icecream, milk, milk_model, monarchs, staff, wide
+from stagecraft.sources.tables import read_table
 from stagecraft.session import new_work_path
 from stagecraft.streaming import changes as change_stream
 from stagecraft.streaming import milk as milk_stream
@@ -192,3 +194,74 @@ def generic_json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_reign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monarchs.house_summary(monarchs.monarch_rows(monarchs.read_docs(spark, tables_dir)))
+
+
+# ------------------------------------------------------- calendar and pairs
+
+
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.write_date_dimension(spark)
+
+
+def range_pairs_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = calendar.read_range_log(spark, tables_dir)
+    return calendar.pairs_as_of(log, H.max_version(log) // 2)
+
+
+def business_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = calendar.read_range_log(spark, tables_dir)
+    return calendar.business_day_report(spark, log, H.max_version(log) // 2)
+
+
+def range_date_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.date_parse_errors(calendar.read_range_log(spark, tables_dir))
+
+
+# ------------------------------------------------------------- wide tables
+
+
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "wide_readings")
+
+
+def wide_table_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.rollup_all_but(_wide(spark, tables_dir))
+
+
+def wide_rollup_three_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.rollup(_wide(spark, tables_dir), ["c1", "c2", "c3"])
+
+
+def wide_star_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.star_rename(_wide(spark, tables_dir), {"c1": "rename_c1", "c2": "rename_c2"})
+
+
+def generate_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.generate_like(_wide(spark, tables_dir).select("row_id"), seed=42)
+
+
+def wide_column_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.column_totals(_wide(spark, tables_dir))
+
+
+def times_three_sql_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    name = udfs.register_times_three(spark)
+    return _wide(spark, tables_dir).select("row_id", "c2", F.expr(f"{name}(c2)").alias("tripled"))
+
+
+def times_three_python_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    name = udfs.register_times_three_python(spark)
+    return _wide(spark, tables_dir).select("row_id", "c2", F.expr(f"{name}(c2)").alias("tripled"))
+
+
+# ----------------------------------------------------------------- products
+
+
+def icecream_star_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return icecream.star_select(read_table(spark, tables_dir, "icecream_products"))
+
+
+def icecream_price_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return icecream.coerced_insert(spark, read_table(spark, tables_dir, "icecream_products"))
