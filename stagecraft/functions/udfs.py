@@ -12,6 +12,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from stagecraft.functions.dates import _MONDAY
 
@@ -22,7 +23,7 @@ def register_times_three(spark: SparkSession, name: str = "times_three") -> str:
     return name
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def times_three_vectorized(i: pd.Series) -> pd.Series:
     return i * 3
 

@@ -81,3 +81,49 @@ def date_parse_errors(log: DataFrame) -> DataFrame:
     return (log.where(F.col("action") == "INSERT").withColumn("bad_field", which)
             .where(F.col("bad_field").isNotNull())
             .select("entry_id", "version", "pair_id", "start_date", "end_date", "bad_field"))
+
+
+# Reference SQL (DuckDB dialect). Dates parse only in the two accepted forms.
+_PARSE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+          "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+          "WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+          "THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END")
+
+DATE_DIMENSION_SQL = """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, strftime(d, '%b') AS month,
+       strftime(d, '%B') AS full_month_name, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofweek(d) AS INTEGER) AS day_of_week, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(dayofyear(d) AS INTEGER) AS date_of_year
+FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2020-01-01' + INTERVAL 36599 DAY, INTERVAL 1 DAY) t(d)
+"""
+
+DATE_PARSE_ERRORS_SQL = f"""
+SELECT entry_id, version, pair_id, start_date, end_date,
+       CASE WHEN bs AND be THEN 'both' WHEN bs THEN 'start' ELSE 'end' END AS bad_field
+FROM (SELECT *, (start_date IS NOT NULL AND {_PARSE.format(c='start_date')} IS NULL) AS bs,
+                (end_date IS NOT NULL AND {_PARSE.format(c='end_date')} IS NULL) AS be
+      FROM range_loads WHERE action = 'INSERT')
+WHERE bs OR be
+"""
+
+PAIRS_AT_MIDPOINT_SQL = f"""
+WITH v AS (SELECT max(version) // 2 AS v FROM range_loads),
+last AS (SELECT pair_id, arg_max(action, (version, entry_id)) AS action,
+                arg_max(start_date, (version, entry_id)) AS s, arg_max(end_date, (version, entry_id)) AS e
+         FROM range_loads, v WHERE version <= v.v GROUP BY pair_id)
+SELECT pair_id AS id, {_PARSE.format(c='s')} AS start_date, {_PARSE.format(c='e')} AS end_date
+FROM last WHERE action = 'INSERT'
+"""
+
+BUSINESS_DAYS_AT_MIDPOINT_SQL = f"""
+WITH p AS ({PAIRS_AT_MIDPOINT_SQL}),
+cal AS (SELECT CAST(d AS DATE) AS d FROM generate_series(TIMESTAMP '2020-01-01',
+        TIMESTAMP '2020-01-01' + INTERVAL 36599 DAY, INTERVAL 1 DAY) t(d) WHERE dayofweek(d) NOT IN (0, 6)),
+w AS (SELECT p.id, count(cal.d) AS n FROM p LEFT JOIN cal ON cal.d BETWEEN p.start_date AND p.end_date
+      GROUP BY p.id)
+SELECT p.id, p.start_date, p.end_date,
+       CAST(p.end_date - p.start_date + 1 AS INTEGER) AS including1,
+       CAST(p.end_date - p.start_date AS INTEGER) AS excluding1,
+       CAST(w.n AS INTEGER) AS including2, CAST(w.n - 1 AS INTEGER) AS excluding2
+FROM p JOIN w USING (id)
+"""

@@ -146,3 +146,7 @@ def reconciliation(spark: SparkSession, tables_dir: str, v: int, c: int) -> Data
     for df in counts[1:]:
         out = out.unionByName(df)
     return out.select("row_count", "source")
+
+
+# Reference SQL (DuckDB dialect) for the log clean-up job.
+DEDUP_CHANGES_SQL = "SELECT DISTINCT * FROM deal_changes"

@@ -34,3 +34,13 @@ def coerced_insert(spark: SparkSession, products: DataFrame, out_path: str | Non
      .select("icecream_id", F.array_join("_too_long", ",").alias("columns_too_long"))
      .write.mode("errorifexists").parquet(f"{base}/rejected"))
     return save_table(checked.where(F.size("_too_long") == 0).drop("_too_long"), f"{base}/products")
+
+
+# Reference SQL (DuckDB dialect).
+STAR_SELECT_SQL = ("SELECT * EXCLUDE (milktype) RENAME (icecreambrandowner AS ice_cream_brand_owner) "
+                   "FROM icecream_products")
+COERCED_INSERT_SQL = (
+    "SELECT icecream_id, icecream_flavour, icecream_manufacturer, icecream_brand, icecreambrandowner, "
+    "milktype, region_of_origin, CAST(round(recomendad_price) AS DECIMAL(38,0)) AS recomendad_price, "
+    "CAST(round(wholesale_price) AS DECIMAL(38,0)) AS wholesale_price FROM icecream_products WHERE "
+    + " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in TEXT_LIMITS.items()))

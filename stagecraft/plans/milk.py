@@ -230,3 +230,46 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) ->
          / F.lit(float(1 << 53)))
     kept = df.where(u < F.lit(fraction)).select(*ROW_KEY, F.trim("farm_code").alias("farm_code"))
     return kept.dropDuplicates(ROW_KEY)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs above return; the tests compare the jobs with it.
+
+REPEATED_LINES_SQL = """
+SELECT file_name, file_row_number, count(*) AS copies
+FROM milk_readings GROUP BY file_name, file_row_number HAVING count(*) > 1
+"""
+
+TOP_FARMS_SQL = """
+WITH r AS (SELECT DISTINCT file_name, file_row_number, trim(farm_code) AS farm_code FROM milk_readings),
+c AS (SELECT farm_code, count(*) AS readings FROM r WHERE farm_code IS NOT NULL GROUP BY farm_code)
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, farm_code) AS INTEGER) AS rank_no, farm_code, readings
+FROM c ORDER BY readings DESC, farm_code LIMIT 10
+"""
+
+COW_STATS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM milk_readings),
+m AS (
+  SELECT trim(farm_code) AS farm_code, trim(cow_number) AS cow_number,
+         TRY_CAST(trim(fat_percentage) AS DECIMAL(38,10)) AS fat,
+         date_diff('minute',
+                   date_trunc('minute', try_strptime(centrifuge_start_time, '%Y-%m-%d %H:%M:%S')),
+                   date_trunc('minute', try_strptime(centrifuge_end_time, '%Y-%m-%d %H:%M:%S'))) AS minutes
+  FROM r)
+SELECT farm_code, cow_number, count(*) AS readings,
+       avg(CASE WHEN fat <> 3 THEN minutes END)::DOUBLE AS avg_minutes,
+       max(CASE WHEN fat <> 3 THEN minutes END)::BIGINT AS max_minutes
+FROM m GROUP BY farm_code, cow_number
+"""
+
+LATE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT file_name, file_row_number,
+                  try_strptime(milking_datetime, '%Y-%m-%d %H:%M:%S') AS milking_at FROM milk_readings),
+f AS (SELECT file_name, max(milking_at) AS m FROM r GROUP BY file_name),
+l AS (SELECT file_name, max(m) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS latest FROM f)
+SELECT r.file_name, r.file_row_number, r.milking_at,
+       CAST(floor(epoch(l.latest - r.milking_at) / 3600) AS BIGINT) AS hours_late
+FROM r JOIN l USING (file_name)
+WHERE r.milking_at IS NOT NULL AND l.latest IS NOT NULL AND r.milking_at < l.latest - INTERVAL 48 HOUR
+"""

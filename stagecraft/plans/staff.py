@@ -90,3 +90,8 @@ def current_state(spark: SparkSession, tables_dir: str, out_path: str | None = N
     staff, edits = read_staff(spark, tables_dir), read_edits(spark, tables_dir)
     latest = staff_as_of(staff, edits, H.max_version(edits))
     return save_table(latest, out_path or new_work_path(spark, "staff-current"))
+
+
+# Reference SQL (DuckDB dialect): the by-name load selects the declared
+# target columns from the file, whose names already match.
+LOAD_BY_NAME_SQL = "SELECT " + ", ".join(TARGET_COLUMNS) + " FROM staff"

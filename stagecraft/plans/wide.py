@@ -49,3 +49,18 @@ def generate_like(df: DataFrame, key: str = "row_id", columns: int = 100, seed:
     give the same table under any partitioning."""
     return df.select(key, *[F.xxhash64(F.lit(seed), F.col(key), F.lit(i)).alias(f"c{i}")
                             for i in range(1, columns + 1)])
+
+
+# Reference SQL (DuckDB dialect). The 98 key and 100 total columns follow
+# from the column-numbering rule, so the text is built, not listed.
+ROLLUP_THREE_KEYS_SQL = """
+SELECT c1, c2, c3, CAST(sum(c100) AS DECIMAL(38,0)) AS sum_c100 FROM wide_readings GROUP BY c1, c2, c3
+"""
+ROLLUP_ALL_BUT_SQL = (
+    "SELECT [" + ", ".join(f"c{i}" for i in range(1, 99)) + "] AS group_values, "
+    "CAST(sum(c100) AS DECIMAL(38,0)) AS sum_c100 FROM wide_readings GROUP BY ALL")
+COLUMN_TOTALS_SQL = (
+    "SELECT count(*) AS row_count, ["
+    + ", ".join(f"CAST(sum(c{i}) AS DECIMAL(38,0))" for i in range(1, 101))
+    + "] AS column_totals FROM wide_readings")
+TIMES_THREE_SQL = "SELECT row_id, c2, c2 * 3 AS tripled FROM wide_readings"
