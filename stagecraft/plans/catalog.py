@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagecraft.operators import history as H
 from stagecraft.functions import udfs
 from stagecraft.plans import calendar, deals, icecream, milk, milk_model, monarchs, staff, wide
-from stagecraft.sources.tables import read_table
+from stagecraft.sources.tables import read_table, table_path
 from stagecraft.session import new_work_path
 from stagecraft.streaming import changes as change_stream
 from stagecraft.streaming import milk as milk_stream
@@ -75,14 +75,14 @@ def fat_percentage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def milk_rules_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_work_path(spark, "milk-rules-stream")
-    return milk_stream.rules_incremental(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
-                                         glob="milk_readings.parquet")
+    return milk_stream.rules_incremental(spark, table_path(tables_dir, "milk_readings"), f"{base}/out",
+                                         f"{base}/checkpoint")
 
 
 def milk_hourly_energy_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_work_path(spark, "milk-hourly-stream")
-    return milk_stream.hourly_energy(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
-                                     glob="milk_readings.parquet")
+    return milk_stream.hourly_energy(spark, table_path(tables_dir, "milk_readings"), f"{base}/out",
+                                     f"{base}/checkpoint")
 
 
 # ------------------------------------------------------ employees and deals

@@ -63,3 +63,21 @@ def append_rows(df: DataFrame, path: str, schema) -> DataFrame:
     ``path`` and return the whole table."""
     conform(df, schema).write.mode("append").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream of its files, new files included.
+
+    A table stored as one file is streamed from its folder, filtered to its
+    name; a table stored as a folder of part files is streamed directly.
+    """
+    schema = spark.read.parquet(path).schema
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    single = len(files) == 1 and files[0].path.rstrip("/").endswith("/" + name)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if single:
+        return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
+    return reader.parquet(path)

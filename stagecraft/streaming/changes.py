@@ -20,16 +20,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stagecraft.operators import history as H
 from stagecraft.plans import deals as D
 from stagecraft.plans import staff as S
-from stagecraft.sources.tables import table_path
+from stagecraft.sources.tables import stream_table, table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None) -> DataFrame:
-    path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return stream_table(spark, table_path(tables_dir, name), max_files)
 
 
 def _batch_dir(base: str, batch_id: int) -> str:

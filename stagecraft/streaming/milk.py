@@ -1,7 +1,7 @@
 """Milk readings as a stream: the update rules applied once per row, and an
 hourly per-farm energy rollup over milking time with a watermark.
 
-Both read Parquet files from a folder as they arrive and write through the
+Both read a table's Parquet files as they arrive and write through the
 file sink, whose commit log together with the checkpoint gives exactly-once
 output across restarts. ``trigger(availableNow=True)`` drains what is there
 and stops, which suits scheduled runs.
@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import parse_timestamp
-from stagecraft.plans.milk import MILK_COLUMNS, RUN_CLOCK_ZONE, ROW_KEY, update_rules, with_measures
+from stagecraft.plans.milk import MILK_COLUMNS, ROW_KEY, RUN_CLOCK_ZONE, update_rules, with_measures
+from stagecraft.sources.tables import stream_table
 
 
-def _source(spark: SparkSession, folder: str, glob: str | None, max_files: int | None) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", glob or "*").parquet(folder).schema
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    return stream_table(spark, path, max_files)
 
 
 def batch_clock() -> F.Column:
@@ -31,27 +26,26 @@ def batch_clock() -> F.Column:
     return F.date_format(F.from_utc_timestamp(F.current_timestamp(), RUN_CLOCK_ZONE), "yyyy-MM-dd HH:mm:ss")
 
 
-def rules_incremental(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
-                      glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def rules_incremental(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                      max_files: int | None = None) -> DataFrame:
     """Apply the milk update rules to every new row once; returns the output
     table after draining all available input."""
-    stream = update_rules(_source(spark, folder, glob, max_files).select(*MILK_COLUMNS), batch_clock())
+    stream = update_rules(_source(spark, source, max_files).select(*MILK_COLUMNS), batch_clock())
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(out_path))
     query.awaitTermination()
     return spark.read.parquet(out_path)
 
 
-def hourly_energy(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
-                  glob: str | None = None, lateness: str = "48 hours",
-                  max_files: int | None = None) -> DataFrame:
+def hourly_energy(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                  lateness: str = "48 hours", max_files: int | None = None) -> DataFrame:
     """Hourly skim-rule minutes and energy per farm, by milking time.
 
     Readings older than the watermark (latest milking time seen minus
     ``lateness``) are dropped; a window is written once the watermark passes
     its end. Copies of a file row count once.
     """
-    src = _source(spark, folder, glob, max_files).select(*MILK_COLUMNS)
+    src = _source(spark, source, max_files).select(*MILK_COLUMNS)
     rows = (with_measures(src)
             .withColumn("milking_at", parse_timestamp(F.col("milking_datetime")))
             .where(F.col("milking_at").isNotNull())
