@@ -83,10 +83,12 @@ def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
     return number_within_files(df, name=number_as)
 
 
-def plain_fields(line: Column, n: int) -> list[Column]:
-    """Fields 1..n of an unquoted comma-separated line: split at every comma;
+def plain_fields(line: Column, n: int, sep: str = ",") -> list[Column]:
+    """Fields 1..n of an unquoted delimited line: split at every ``sep``;
     a missing or empty field is NULL."""
-    parts = F.split(line, ",", -1)
+    import re
+
+    parts = F.split(line, re.escape(sep), -1)
     return [F.nullif(F.get(parts, i), F.lit("")) for i in range(n)]
 
 
@@ -107,7 +109,7 @@ def quoted_field_count(line: Column) -> Column:
 
 def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: bool = False,
                      glob: str | None = None, path_regex: str | None = None,
-                     prefix: str | None = None, skip_blank: bool = False) -> DataFrame:
+                     prefix: str | None = None, skip_blank: bool = False, sep: str = ",") -> DataFrame:
     """CSV records after one header line per file, queried in place.
 
     Returns ``file_name, line_no, file_row_number, line, f1..fn`` where
@@ -129,10 +131,21 @@ def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: b
         parsed = quoted_fields(F.col("line"), n_fields)
         cols = [parsed[f"f{i + 1}"].alias(f"f{i + 1}") for i in range(n_fields)]
     else:
-        cols = [c.alias(f"f{i + 1}") for i, c in enumerate(plain_fields(F.col("line"), n_fields))]
+        cols = [c.alias(f"f{i + 1}") for i, c in enumerate(plain_fields(F.col("line"), n_fields, sep))]
     return records.select("file_name", "line_no", "file_row_number", "line", *cols)
 
 
+def read_json_documents(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Each JSON file under ``root`` as one row: ``file_name`` and ``v``, the
+    whole document (outer array intact) as a variant."""
+    reader = (spark.read.option("multiLine", "true").option("singleVariantColumn", "v")
+              .option("recursiveFileLookup", "true"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    docs = reader.json(root)
+    return docs.select(relative_name(F.col("_metadata.file_path"), root, encoded=True).alias("file_name"), "v")
+
+
 def parquet_schema_rows(spark: SparkSession, path: str) -> DataFrame:
     """Describe the columns of Parquet files as rows:
     ``column_name, data_type, position`` (1-based, file order)."""

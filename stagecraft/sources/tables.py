@@ -81,3 +81,17 @@ def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -
     if single:
         return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
     return reader.parquet(path)
+
+
+def session_table(df: DataFrame, name: str) -> DataFrame:
+    """Materialize ``df`` once for the session and name it for SQL.
+
+    Uses a reliable checkpoint in the shared folder, so losing an executor
+    does not lose the table.
+    """
+    from stagecraft.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.checkpoint(eager=True)
+    held.createOrReplaceTempView(name)
+    return held
