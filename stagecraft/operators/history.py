@@ -33,6 +33,20 @@ def _close_stretches(rows: DataFrame, key: list[str]) -> DataFrame:
             .where(F.col("_present")).drop("_present"))
 
 
+def _assemble(base: DataFrame, key: str, cols: list[str], changed: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    """History = untouched base rows (open-ended, no shuffle: an anti-join
+    against the changed keys) plus the stretches of changed keys (their base
+    row and change rows, closed by a window over those keys only)."""
+    untouched = (base.join(changed_keys, key, "left_anti")
+                 .select(key, F.lit(BASE_VERSION).alias(FROM), *[F.col(f"`{c}`") for c in cols],
+                         F.lit(None).cast("bigint").alias(TO)))
+    touched_base = (base.join(changed_keys, key, "left_semi")
+                    .select(key, F.lit(BASE_VERSION).alias(FROM), *[F.col(f"`{c}`") for c in cols],
+                            F.lit(True).alias("_present")))
+    closed = _close_stretches(touched_base.unionByName(changed.select(key, FROM, *cols, "_present")), [key])
+    return untouched.unionByName(closed.select(key, FROM, *cols, TO))
+
+
 def as_of(history: DataFrame, version: int | Column) -> DataFrame:
     """Rows valid at ``version``, without the validity columns."""
     v = F.lit(version) if not isinstance(version, Column) else version
@@ -40,6 +54,15 @@ def as_of(history: DataFrame, version: int | Column) -> DataFrame:
             .drop(FROM, TO))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, for histories
+    that several steps read."""
+    from stagecraft.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def max_version(log: DataFrame, col: str = "version") -> int:
     """Largest version in a change log (0 when it is empty): one scalar."""
     return int(log.agg(F.max(col)).first()[0] or 0)
@@ -57,15 +80,21 @@ def field_updates_history(base: DataFrame, key: str, edits: DataFrame,
     to ``new_value`` cast to the column type (NULL if it does not cast); a
     DELETE removes the row for good. Edits of keys absent from ``base`` or of
     unknown fields do nothing. Within a version, edits apply in ``edit_id``
-    order.
+    order. Only keys named by the log are shuffled; the prepared log is
+    checkpointed once because every step below reads it.
     """
+    from stagecraft.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(base.sparkSession)
     names = {c.lower(): c for c in field_types}
-    log = (edits.distinct()
+    log = (edits.select(key, "version", "edit_id", "action", "field", "new_value").distinct()
+           .withColumn("_field", F.lower(F.trim(F.col("field"))))
+           .where((F.col("action") == "DELETE") | ((F.col("action") == "UPDATE") & F.col("_field").isin(list(names))))
            .join(base.select(key), key, "left_semi")
-           .withColumn("_field", F.lower(F.trim(F.col("field")))))
+           .checkpoint(eager=True))
     deleted = (log.where(F.col("action") == "DELETE").groupBy(key)
                .agg(F.min("version").alias("_deleted_at")))
-    updates = (log.where((F.col("action") == "UPDATE") & F.col("_field").isin(list(names)))
+    updates = (log.where(F.col("action") == "UPDATE")
                .join(deleted, key, "left")
                .where(F.col("_deleted_at").isNull() | (F.col("version") < F.col("_deleted_at")))
                .groupBy(key, "_field", "version")
@@ -83,6 +112,7 @@ def field_updates_history(base: DataFrame, key: str, edits: DataFrame,
                .where(F.col("_kind") == 1))
     wide = carried.groupBy(key, FROM).pivot("_field", list(names)).agg(F.first("_s"))
     wide = wide.select(key, FROM, *[F.col(f"`{low}`").alias(f"_u_{low}") for low in names])
+    changed_keys = log.select(key).distinct()
     states = (points.join(wide, [key, FROM], "left")
               .join(deleted, key, "left")
               .join(base, key))
@@ -93,9 +123,32 @@ def field_updates_history(base: DataFrame, key: str, edits: DataFrame,
     changed = states.select(
         key, FROM, *cols,
         (F.col("_deleted_at").isNull() | (F.col(FROM) < F.col("_deleted_at"))).alias("_present"))
-    original = base.select(key, F.lit(BASE_VERSION).alias(FROM), *[F.col(c) for c in field_types],
-                           F.lit(True).alias("_present"))
-    return _close_stretches(original.unionByName(changed), [key])
+    return _assemble(base, key, list(field_types), changed, changed_keys)
+
+
+def field_updates_as_of(base: DataFrame, key: str, edits: DataFrame, field_types: dict[str, str],
+                        version: int) -> DataFrame:
+    """The field-edited table at one ``version`` (same rules as
+    :func:`field_updates_history`), without building the history: the last
+    update per (key, field) up to ``version``, pivoted to one row per edited
+    key and joined to the base; deleted keys are dropped. No window, and the
+    base is only joined with tables the size of the edited keys."""
+    names = {c.lower(): c for c in field_types}
+    log = (edits.where(F.col("version") <= F.lit(version))
+           .select(key, "version", "edit_id", "action", F.lower(F.trim(F.col("field"))).alias("_field"),
+                   "new_value"))
+    deleted = log.where(F.col("action") == "DELETE").select(key).distinct()
+    last = (log.where((F.col("action") == "UPDATE") & F.col("_field").isin(list(names)))
+            .groupBy(key, "_field")
+            .agg(F.max_by(F.struct(F.col("new_value").alias("v")), F.struct("version", "edit_id")).alias("_s")))
+    wide = last.groupBy(key).pivot("_field", list(names)).agg(F.first("_s"))
+    wide = wide.select(key, *[F.col(f"`{low}`").alias(f"_u_{low}") for low in names])
+    kept = base.join(deleted, key, "left_anti").join(wide, key, "left")
+    cols = []
+    for low, col in names.items():
+        typed = F.col(f"_u_{low}")["v"].try_cast(field_types[col])
+        cols.append(F.when(F.col(f"_u_{low}").isNotNull(), typed).otherwise(F.col(f"`{col}`")).alias(col))
+    return kept.select(key, *cols)
 
 
 # ------------------------------------------------------------------ deals
@@ -108,9 +161,16 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     ``log`` has ``key, version, order_col, action`` and ``value_cols``.
     INSERT adds the row or replaces a present one; UPDATE sets the values of
     a present row (and does nothing to an absent one); DELETE removes the
-    row. Within a version, rows apply in ``order_col`` order.
+    row. Within a version, rows apply in ``order_col`` order. Base rows of
+    keys the log never names pass through without a shuffle.
     """
-    ops = log.distinct().join(base.select(key, F.lit(True).alias("_in_base")), key, "left")
+    from stagecraft.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(base.sparkSession)
+    ops = log.select(key, "version", order_col, "action", *value_cols).distinct().checkpoint(eager=True)
+    changed_keys = ops.select(key).distinct()
+    in_base = base.select(key).join(changed_keys, key, "left_semi").withColumn("_in_base", F.lit(True))
+    ops = ops.join(in_base, key, "left")
     before = Window.partitionBy(key).orderBy("version", order_col).rowsBetween(Window.unboundedPreceding, -1)
     presence_flag = F.when(F.col("action") != "UPDATE", F.col("action") == "INSERT")
     ops = ops.withColumn("_was_present",
@@ -122,9 +182,7 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     per_version = (effective.groupBy(key, "version").agg(F.max_by(state, F.col(order_col)).alias("_st"))
                    .select(key, F.col("version").alias(FROM), F.col("_st._present").alias("_present"),
                            *[F.col(f"_st.{c}").alias(c) for c in value_cols]))
-    original = base.select(key, F.lit(BASE_VERSION).alias(FROM), F.lit(True).alias("_present"),
-                           *[F.col(c) for c in value_cols])
-    return _close_stretches(original.unionByName(per_version), [key])
+    return _assemble(base, key, value_cols, per_version, changed_keys)
 
 
 # ------------------------------------------------------------- differences
@@ -159,22 +217,27 @@ def _pair_changes(old: DataFrame, new: DataFrame, keys: list[str], compare: list
 
 
 def changes_between(history: DataFrame, keys: list[str], compare: list[str], a: int, b: int,
-                    out_cols: list[str] | None = None) -> DataFrame:
+                    out_cols: list[str] | None = None, reuse: bool = True) -> DataFrame:
     """Net changes from version ``a`` to ``b``: DELETE rows carry old values,
     INSERT rows new values; a key present at both with a ``compare`` column
-    different gives both rows with ``is_update`` true. Adds ``row_id``."""
+    different gives both rows with ``is_update`` true. Adds ``row_id``.
+    The history is read twice, so it is materialized first unless ``reuse``
+    is false (the caller already did)."""
     out_cols = out_cols or [c for c in history.columns if c not in (FROM, TO)]
+    history = materialize(history) if reuse else history
     old = history.where((F.col(FROM) <= a) & F.col(TO).isNotNull() & (F.col(TO) > a) & (F.col(TO) <= b))
     new = history.where((F.col(FROM) > a) & (F.col(FROM) <= b) & (F.col(TO).isNull() | (F.col(TO) > b)))
     return _pair_changes(old, new, keys, compare, out_cols).withColumn("row_id", row_id(*keys))
 
 
 def change_feed(history: DataFrame, keys: list[str], compare: list[str],
-                out_cols: list[str] | None = None) -> DataFrame:
+                out_cols: list[str] | None = None, reuse: bool = True) -> DataFrame:
     """Changes of every version against the one before it, in one pass:
     stretches ending at v meet stretches starting at v. Adds ``version``
-    and ``row_id``."""
+    and ``row_id``. Materializes the history first unless ``reuse`` is
+    false."""
     out_cols = out_cols or [c for c in history.columns if c not in (FROM, TO)]
+    history = materialize(history) if reuse else history
     ends = history.where(F.col(TO).isNotNull()).withColumn("version", F.col(TO))
     starts = history.where(F.col(FROM) > F.lit(BASE_VERSION)).withColumn("version", F.col(FROM))
     # a stretch starting at version 0 is part of the table as given, not a change

@@ -49,8 +49,12 @@ def deals_as_of(deals: DataFrame, changes: DataFrame, version: int) -> DataFrame
 def view_history(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
     """History of ``id, deal_id, name, department, sale_amount``: the join of
     employees and deals on employee_id, valid where both rows are."""
-    sh = S.staff_history(staff, edits).select(S.KEY, "first_name", "last_name", "dept", H.FROM, H.TO)
-    dh = deal_history(deals, changes)
+    return _join_view(S.staff_history(staff, edits), deal_history(deals, changes))
+
+
+def _join_view(staff_hist: DataFrame, deal_hist: DataFrame) -> DataFrame:
+    sh = staff_hist.select(S.KEY, "first_name", "last_name", "dept", H.FROM, H.TO)
+    dh = deal_hist
     return H.join_histories(
         sh, dh, sh[S.KEY] == dh["employee_id"],
         [sh[S.KEY].alias("id"), dh[DEAL_KEY],
@@ -79,9 +83,9 @@ def view_changes(spark: SparkSession, tables_dir: str, a: int, b: int) -> DataFr
         *VIEW_COLUMNS, "action", "is_update", "row_id")
 
 
-def view_change_feed(hist: DataFrame) -> DataFrame:
+def view_change_feed(hist: DataFrame, reuse: bool = True) -> DataFrame:
     """Changes of every version v against v - 1, with ``version``."""
-    return H.change_feed(hist, VIEW_KEYS, VIEW_VALUES, out_cols=VIEW_COLUMNS).select(
+    return H.change_feed(hist, VIEW_KEYS, VIEW_VALUES, out_cols=VIEW_COLUMNS, reuse=reuse).select(
         *VIEW_COLUMNS, "action", "is_update", "row_id", "version")
 
 
@@ -131,13 +135,16 @@ def reconciliation(spark: SparkSession, tables_dir: str, v: int, c: int) -> Data
     employees, deals, view rows, pending changes (net changes c -> v) and
     archived deletes."""
     staff, edits, deals, changes = _tables(spark, tables_dir)
-    hist = view_history(staff, edits, deals, changes)
-    feed = view_change_feed(hist)
+    # each history is read by several counts: compute each once
+    sh = H.materialize(S.staff_history(staff, edits))
+    dh = H.materialize(deal_history(deals, changes))
+    hist = H.materialize(_join_view(sh, dh))
+    feed = view_change_feed(hist, reuse=False)
     parts = [
-        (H.as_of(S.staff_history(staff, edits), v), "staff table"),
-        (H.as_of(deal_history(deals, changes), v), "sales table"),
+        (H.as_of(sh, v), "staff table"),
+        (H.as_of(dh, v), "sales table"),
         (H.as_of(hist, v), "view"),
-        (H.changes_between(hist, VIEW_KEYS, VIEW_VALUES, c, v), "pending changes"),
+        (H.changes_between(hist, VIEW_KEYS, VIEW_VALUES, c, v, reuse=False), "pending changes"),
         (feed.where((F.col("action") == "DELETE") & (F.col("version") <= c)), "deleted table"),
     ]
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("source", F.lit(label))

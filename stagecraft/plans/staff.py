@@ -40,7 +40,8 @@ def staff_history(staff: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def staff_as_of(staff: DataFrame, edits: DataFrame, version: int) -> DataFrame:
-    return H.as_of(staff_history(staff, edits), version)
+    """The employee table at ``version``."""
+    return H.field_updates_as_of(staff, KEY, edits, field_types(staff), version).select(*staff.columns)
 
 
 def schema_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
