@@ -265,3 +265,18 @@ def icecream_star_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def icecream_price_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return icecream.coerced_insert(spark, read_table(spark, tables_dir, "icecream_products"))
+
+
+# ---------------------------------------------------------------- histories
+
+
+def staff_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee row with the versions it was valid for (valid_to NULL
+    = current): the table behind every as-of and change job."""
+    return staff.staff_history(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir))
+
+
+def view_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee-sales view row with the versions it was valid for."""
+    return deals.view_history(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir),
+                              deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))

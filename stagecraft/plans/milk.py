@@ -142,13 +142,15 @@ def typed_readings(spark: SparkSession, sf_dir: str, out_path: str | None = None
               "centrifuge_processing_time": "centrifuge_processing_time"}
     failed = F.array_compact(F.array(*[
         F.when(text[src].isNotNull() & typed[name].isNull(), F.lit(src)) for name, src in source.items()]))
-    rows = df.select(*ROW_KEY, *[v.alias(k) for k, v in typed.items()], failed.alias("_failed"))
+    # one pass: typed values, the raw row for quarantine, and the failing
+    # fields; materialized once because both outputs read it
+    rows = df.select(*ROW_KEY, *[v.alias(k) for k, v in typed.items()], failed.alias("_failed"),
+                     F.struct(*[F.col(c) for c in MILK_COLUMNS]).alias("_raw")).checkpoint(eager=True)
     base = out_path or new_work_path(spark, "milk-typed")
-    bad = rows.where(F.size("_failed") > 0)
-    (df.join(bad.select(*ROW_KEY, "_failed"), ROW_KEY)
-     .select(*MILK_COLUMNS, F.array_join("_failed", ",").alias("failing_fields"))
+    (rows.where(F.size("_failed") > 0)
+     .select("_raw.*", F.array_join("_failed", ",").alias("failing_fields"))
      .write.mode("errorifexists").parquet(f"{base}/quarantine"))
-    return save_table(rows.where(F.size("_failed") == 0).drop("_failed"), f"{base}/readings")
+    return save_table(rows.where(F.size("_failed") == 0).drop("_failed", "_raw"), f"{base}/readings")
 
 
 def repeated_lines(df: DataFrame) -> DataFrame:
