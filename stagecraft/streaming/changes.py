@@ -100,8 +100,14 @@ def consume_view_changes(spark: SparkSession, tables_dir: str, job_dir: str,
             part = batch.where(F.col("_source") == name).select("_row.*")
             _log_batch(part, f"{job_dir}/log/{name}", batch_id)
             logged[name] = _logged(spark, f"{job_dir}/log/{name}", schemas[name], batch_id)
-        done_before = max(H.max_version(df.where(F.col("_batch") < batch_id)) for df in logged.values())
-        upto = max(H.max_version(df) for df in logged.values())
+        # versions logged before this batch and up to it, over both logs: one small job
+        marks = None
+        for df in logged.values():
+            m = df.select("version", "_batch")
+            marks = m if marks is None else marks.unionByName(m)
+        row = marks.agg(F.max(F.when(F.col("_batch") < batch_id, F.col("version"))).alias("before"),
+                        F.max("version").alias("upto")).first()
+        done_before, upto = int(row.before or 0), int(row.upto or 0)
         edits, changes = (logged["staff_edits"].drop("_batch"), logged["deal_changes"].drop("_batch"))
         feed = D.view_change_feed(D.view_history(staff, edits, deals, changes))
         (feed.where((F.col("version") > done_before) & (F.col("version") <= upto))
