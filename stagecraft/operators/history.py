@@ -161,27 +161,38 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     ``log`` has ``key, version, order_col, action`` and ``value_cols``.
     INSERT adds the row or replaces a present one; UPDATE sets the values of
     a present row (and does nothing to an absent one); DELETE removes the
-    row. Within a version, rows apply in ``order_col`` order. Base rows of
-    keys the log never names pass through without a shuffle.
+    row. Within a version, rows apply in ``order_col`` order.
+
+    Each (key, version) is first reduced to its net effect with a grouped
+    aggregate (partial aggregation, so a key with a huge share of the log is
+    reduced by many tasks): the last INSERT / DELETE decides presence, and the
+    values are those of the last row when an INSERT came last among them;
+    a version of UPDATEs only is a conditional update. The per-key window
+    that resolves conditional updates then sees one row per version. Base
+    rows of keys the log never names pass through without a shuffle.
     """
     from stagecraft.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(base.sparkSession)
-    ops = log.select(key, "version", order_col, "action", *value_cols).distinct().checkpoint(eager=True)
-    changed_keys = ops.select(key).distinct()
+    ops = log.select(key, "version", order_col, "action", *value_cols).distinct()
+    decisive = F.when(F.col("action") != "UPDATE", F.struct(F.col(order_col).alias("o"), F.col("action").alias("a")))
+    values = F.struct(*[F.col(c) for c in value_cols])
+    net = (ops.groupBy(key, "version")
+           .agg(F.max_by(decisive, F.when(decisive.isNotNull(), F.col(order_col))).alias("_last_set"),
+                F.max_by(values, F.col(order_col)).alias("_vals"))
+           .checkpoint(eager=True))
+    changed_keys = net.select(key).distinct()
     in_base = base.select(key).join(changed_keys, key, "left_semi").withColumn("_in_base", F.lit(True))
-    ops = ops.join(in_base, key, "left")
-    before = Window.partitionBy(key).orderBy("version", order_col).rowsBetween(Window.unboundedPreceding, -1)
-    presence_flag = F.when(F.col("action") != "UPDATE", F.col("action") == "INSERT")
-    ops = ops.withColumn("_was_present",
-                         F.coalesce(F.last(presence_flag, ignorenulls=True).over(before),
-                                    F.coalesce(F.col("_in_base"), F.lit(False))))
-    effective = ops.where((F.col("action") != "UPDATE") | F.col("_was_present"))
-    state = F.struct(F.col(order_col).alias("_o"), (F.col("action") != "DELETE").alias("_present"),
-                     *[F.col(c) for c in value_cols])
-    per_version = (effective.groupBy(key, "version").agg(F.max_by(state, F.col(order_col)).alias("_st"))
-                   .select(key, F.col("version").alias(FROM), F.col("_st._present").alias("_present"),
-                           *[F.col(f"_st.{c}").alias(c) for c in value_cols]))
+    before = Window.partitionBy(key).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    sets_presence = F.when(F.col("_last_set").isNotNull(), F.col("_last_set.a") == "INSERT")
+    resolved = (net.join(in_base, key, "left")
+                .withColumn("_was_present", F.coalesce(F.last(sets_presence, ignorenulls=True).over(before),
+                                                       F.coalesce(F.col("_in_base"), F.lit(False))))
+                # a version of UPDATEs only changes a present row and nothing else
+                .where(F.col("_last_set").isNotNull() | F.col("_was_present"))
+                .withColumn("_present", F.coalesce(sets_presence, F.lit(True))))
+    per_version = resolved.select(key, F.col("version").alias(FROM), "_present",
+                                  *[F.when(F.col("_present"), F.col(f"_vals.{c}")).alias(c) for c in value_cols])
     return _assemble(base, key, value_cols, per_version, changed_keys)
 
 
