@@ -96,3 +96,38 @@ def current_state(spark: SparkSession, tables_dir: str, out_path: str | None = N
 # Reference SQL (DuckDB dialect): the by-name load selects the declared
 # target columns from the file, whose names already match.
 LOAD_BY_NAME_SQL = "SELECT " + ", ".join(TARGET_COLUMNS) + " FROM staff"
+
+# Columns of the employee table in file order.
+STAFF_COLUMNS = ["employee_id", "first_name", "last_name", "title", "dept", "job_title", "email", "street_num",
+                 "street_name", "city", "postcode", "country", "country_code", "time_zone", "education",
+                 "payroll_iban", "hr_batch"]
+_BIGINT_FIELDS = {"street_num"}
+
+
+def _as_of_sql(version_sql: str) -> str:
+    """Reference SQL for the table at a version: base row, minus deleted
+    employees, with each field's last update (by version, edit id) applied.
+    Built per column from the column list."""
+    def field(c: str) -> str:
+        value = f"TRY_CAST(u_{c}.val.v AS BIGINT)" if c in _BIGINT_FIELDS else f"u_{c}.val.v"
+        return f"CASE WHEN u_{c}.val IS NOT NULL THEN {value} ELSE s.{c} END AS {c}"
+
+    fields = [c for c in STAFF_COLUMNS if c != KEY]
+    joins = "\n".join(f"LEFT JOIN u AS u_{c} ON u_{c}.employee_id = s.employee_id AND u_{c}.f = '{c}'"
+                      for c in fields)
+    return f"""
+WITH v AS (SELECT {version_sql} AS v),
+e AS (SELECT DISTINCT employee_id, version, edit_id, action, lower(trim(field)) AS f, new_value
+      FROM staff_edits, v WHERE version <= v.v),
+gone AS (SELECT DISTINCT employee_id FROM e WHERE action = 'DELETE'),
+u AS (SELECT employee_id, f, arg_max({{'v': new_value}}, (version, edit_id)) AS val
+      FROM e WHERE action = 'UPDATE' GROUP BY employee_id, f)
+SELECT s.employee_id, {", ".join(field(c) for c in fields)}
+FROM staff s
+{joins}
+WHERE s.employee_id NOT IN (SELECT employee_id FROM gone)
+"""
+
+
+STAFF_AT_MIDPOINT_SQL = _as_of_sql("coalesce((SELECT max(version) FROM staff_edits), 0) // 2")
+STAFF_CURRENT_SQL = _as_of_sql("coalesce((SELECT max(version) FROM staff_edits), 0)")

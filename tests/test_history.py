@@ -178,3 +178,12 @@ def test_versions_past_the_log_equal_the_latest(spark):
     b = S.staff_as_of(staff, edits, latest + 50).collect()
     assert as_bag(a) == as_bag(b)
     assert as_bag(S.staff_as_of(staff, edits, 0).collect()) == as_bag(staff.collect())
+
+
+def test_as_of_matches_reference_sql(spark):
+    from .conftest import duckdb_rows
+    d = data_dir("sf0.01")
+    staff, edits = S.read_staff(spark, d), S.read_edits(spark, d)
+    latest = H.max_version(edits)
+    assert as_bag(S.staff_as_of(staff, edits, latest // 2).collect()) == as_bag(duckdb_rows(S.STAFF_AT_MIDPOINT_SQL, d))
+    assert as_bag(S.staff_as_of(staff, edits, latest).collect()) == as_bag(duckdb_rows(S.STAFF_CURRENT_SQL, d))
