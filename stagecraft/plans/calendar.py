@@ -83,7 +83,7 @@ def date_parse_errors(log: DataFrame) -> DataFrame:
             .select("entry_id", "version", "pair_id", "start_date", "end_date", "bad_field"))
 
 
-# Reference SQL (DuckDB dialect). Dates parse only in the two accepted forms.
+# Result SQL (DuckDB dialect). Dates parse only in the two accepted forms.
 _PARSE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
           "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
           "WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "

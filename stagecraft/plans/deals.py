@@ -155,5 +155,5 @@ def reconciliation(spark: SparkSession, tables_dir: str, v: int, c: int) -> Data
     return out.select("row_count", "source")
 
 
-# Reference SQL (DuckDB dialect) for the log clean-up job.
+# Result SQL (DuckDB dialect) for the log clean-up job.
 DEDUP_CHANGES_SQL = "SELECT DISTINCT * FROM deal_changes"

@@ -36,7 +36,7 @@ def coerced_insert(spark: SparkSession, products: DataFrame, out_path: str | Non
     return save_table(checked.where(F.size("_too_long") == 0).drop("_too_long"), f"{base}/products")
 
 
-# Reference SQL (DuckDB dialect).
+# Result SQL (DuckDB dialect).
 STAR_SELECT_SQL = ("SELECT * EXCLUDE (milktype) RENAME (icecreambrandowner AS ice_cream_brand_owner) "
                    "FROM icecream_products")
 COERCED_INSERT_SQL = (

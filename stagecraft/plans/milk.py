@@ -234,7 +234,7 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     return kept.dropDuplicates(ROW_KEY)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Result SQL (DuckDB dialect, tables as views under their names) stating
 # what some of the jobs above return; the tests compare the jobs with it.
 
 REPEATED_LINES_SQL = """

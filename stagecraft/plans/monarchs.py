@@ -101,7 +101,7 @@ def house_summary(monarchs: DataFrame) -> DataFrame:
         F.avg("age_at_the_time_of_death_years").cast("double").alias("avg_age"))
 
 
-# Reference SQL (DuckDB dialect) for the quarantine.
+# Result SQL (DuckDB dialect) for the quarantine.
 BAD_DOCS_SQL = """
 SELECT doc_id, file_name, CASE WHEN NOT json_valid(body) THEN 'invalid_json' ELSE 'not_array' END AS reason
 FROM royal_docs WHERE NOT json_valid(body) OR json_type(body) <> 'ARRAY'

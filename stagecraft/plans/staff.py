@@ -93,7 +93,7 @@ def current_state(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return save_table(latest, out_path or new_work_path(spark, "staff-current"))
 
 
-# Reference SQL (DuckDB dialect): the by-name load selects the declared
+# Result SQL (DuckDB dialect): the by-name load selects the declared
 # target columns from the file, whose names already match.
 LOAD_BY_NAME_SQL = "SELECT " + ", ".join(TARGET_COLUMNS) + " FROM staff"
 
@@ -105,7 +105,7 @@ _BIGINT_FIELDS = {"street_num"}
 
 
 def _as_of_sql(version_sql: str) -> str:
-    """Reference SQL for the table at a version: base row, minus deleted
+    """Result SQL for the table at a version: base row, minus deleted
     employees, with each field's last update (by version, edit id) applied.
     Built per column from the column list."""
     def field(c: str) -> str:

@@ -51,7 +51,7 @@ def generate_like(df: DataFrame, key: str = "row_id", columns: int = 100, seed:
                             for i in range(1, columns + 1)])
 
 
-# Reference SQL (DuckDB dialect). The 98 key and 100 total columns follow
+# Result SQL (DuckDB dialect). The 98 key and 100 total columns follow
 # from the column-numbering rule, so the text is built, not listed.
 ROLLUP_THREE_KEYS_SQL = """
 SELECT c1, c2, c3, CAST(sum(c100) AS DECIMAL(38,0)) AS sum_c100 FROM wide_readings GROUP BY c1, c2, c3

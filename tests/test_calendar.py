@@ -46,7 +46,7 @@ def test_day_counts_example_and_numpy(spark):
         assert r.w == want
 
 
-def test_date_dimension_first_row_and_reference_sql(spark):
+def test_date_dimension_first_row_and_result_sql(spark):
     dim = calendar.date_dimension(spark)
     first = dim.orderBy("date").first()
     assert tuple(first) == (dt.date(2020, 1, 1), 2020, "Jan", "January", 1, 3, 1, 1)
@@ -54,7 +54,7 @@ def test_date_dimension_first_row_and_reference_sql(spark):
 
 
 @pytest.mark.parametrize("name", ["DATE_PARSE_ERRORS_SQL", "PAIRS_AT_MIDPOINT_SQL", "BUSINESS_DAYS_AT_MIDPOINT_SQL"])
-def test_pair_jobs_match_reference_sql(spark, name):
+def test_pair_jobs_match_result_sql(spark, name):
     from stagecraft.operators.history import max_version
     d = data_dir("sf0.01")
     log = calendar.read_range_log(spark, d)

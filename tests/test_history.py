@@ -17,6 +17,7 @@ EDIT_DDL = ("edit_id bigint, version bigint, employee_id bigint, action string,
             "new_value string, edited_at timestamp")
 T = dt.datetime(2024, 1, 1)
 
+# made-up employees, edits and deals for the tests
 STAFF = [(1, "Ann", "Lee", "Ops", 10, "Dev"), (2, "Bob", None, "Ops", None, None), (3, "Cy", "Dee", "IT", 5, "Lead")]
 EDITS = [
     (1, 1, 1, "UPDATE", " Dept ", "Sales", T), (1, 1, 1, "UPDATE", " Dept ", "Sales", T),  # replayed row
@@ -180,7 +181,7 @@ def test_versions_past_the_log_equal_the_latest(spark):
     assert as_bag(S.staff_as_of(staff, edits, 0).collect()) == as_bag(staff.collect())
 
 
-def test_as_of_matches_reference_sql(spark):
+def test_as_of_matches_result_sql(spark):
     from .conftest import duckdb_rows
     d = data_dir("sf0.01")
     staff, edits = S.read_staff(spark, d), S.read_edits(spark, d)

@@ -62,7 +62,7 @@ def test_leaves_match_a_python_walk(spark):
     assert as_bag(got) == as_bag(want)
 
 
-def test_quarantine_matches_reference_sql(spark):
+def test_quarantine_matches_result_sql(spark):
     d = data_dir("sf0.01")
     got = monarchs.bad_docs(monarchs.read_docs(spark, d)).collect()
     assert as_bag(got) == as_bag(duckdb_rows(monarchs.BAD_DOCS_SQL, d))

@@ -1,4 +1,5 @@
 """Milk log jobs: rules, typed casts, late readings, sketches, sample, model."""
+# made-up readings and log rows for the tests
 
 import math
 
@@ -51,14 +52,14 @@ def test_typed_readings_quarantine(spark, tmp_path, monkeypatch):
         2: "fat_percentage", 4: "fat_percentage", 5: "centrifuge_start_time", 7: "centrifuge_processing_time"}
 
 
-def test_late_readings_match_reference_sql(spark):
+def test_late_readings_match_result_sql(spark):
     d = data_dir("sf0.01")
     got = milk.late_readings(milk.read_milk(spark, d)).collect()
     assert as_bag(got) == as_bag(duckdb_rows(milk.LATE_READINGS_SQL, d))
 
 
 @pytest.mark.parametrize("name", ["REPEATED_LINES_SQL", "TOP_FARMS_SQL", "COW_STATS_SQL"])
-def test_jobs_match_reference_sql(spark, name):
+def test_jobs_match_result_sql(spark, name):
     d = data_dir("sf0.01")
     df = milk.read_milk(spark, d)
     job = {"REPEATED_LINES_SQL": milk.repeated_lines, "TOP_FARMS_SQL": milk.top_farms,

@@ -57,7 +57,7 @@ def test_numbering_helpers(spark):
 
 
 @pytest.mark.parametrize("name", ["ROLLUP_THREE_KEYS_SQL", "ROLLUP_ALL_BUT_SQL", "COLUMN_TOTALS_SQL"])
-def test_wide_jobs_match_reference_sql(spark, name):
+def test_wide_jobs_match_result_sql(spark, name):
     d = data_dir("sf0.01")
     df = read_table(spark, d, "wide_readings")
     job = {"ROLLUP_THREE_KEYS_SQL": lambda: wide.rollup(df, ["c1", "c2", "c3"]),
@@ -66,7 +66,7 @@ def test_wide_jobs_match_reference_sql(spark, name):
     assert as_bag(job().collect()) == as_bag(duckdb_rows(getattr(wide, name), d))
 
 
-def test_product_jobs_match_reference_sql(spark, tmp_path):
+def test_product_jobs_match_result_sql(spark, tmp_path):
     d = data_dir("sf0.01")
     products = read_table(spark, d, "icecream_products")
     assert as_bag(icecream.star_select(products).collect()) == as_bag(duckdb_rows(icecream.STAR_SELECT_SQL, d))
@@ -74,7 +74,7 @@ def test_product_jobs_match_reference_sql(spark, tmp_path):
     assert as_bag(inserted.collect()) == as_bag(duckdb_rows(icecream.COERCED_INSERT_SQL, d))
 
 
-def test_staff_and_deal_jobs_match_reference_sql(spark, tmp_path):
+def test_staff_and_deal_jobs_match_result_sql(spark, tmp_path):
     d = data_dir("sf0.01")
     loaded = staff.load_by_name(spark, d, out_path=str(tmp_path / "s"))
     assert loaded.columns == staff.TARGET_COLUMNS
