@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.functions.numbers import is_integer_text
 from stagecraft.session import new_work_path
-from stagecraft.sources.files import quoted_field_count, read_csv_records
+from stagecraft.sources.files import quoted_field_count, read_csv_records, read_lines
 from stagecraft.sources.tables import append_rows, declare_table, save_table
 
 CONTACT_TABLE = ("id decimal(38,0) NOT NULL, first_name string, last_name string, "
@@ -42,14 +42,14 @@ def _target_rows(recs: DataFrame) -> DataFrame:
                        F.col("f4").alias("email"))
 
 
-def file_report(recs: DataFrame) -> DataFrame:
-    """One row per file: ``file_name, status, records, rows_loaded,
-    first_error_line``. A record errs when its id is missing or not an
-    integer; one such record skips the whole file."""
+def file_report(lines: DataFrame, recs: DataFrame) -> DataFrame:
+    """One row per file (header-only files included): ``file_name, status,
+    records, rows_loaded, first_error_line``. A record errs when its id is
+    missing or not an integer; one such record skips the whole file."""
     err = F.col("id_missing") | F.col("id_not_integer")
-    per_file = recs.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min(F.when(err, F.col("line_no"))).alias("first_error_line"))
+    records = lines.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("records"))
+    errors = recs.where(err).groupBy("file_name").agg(F.min("line_no").alias("first_error_line"))
+    per_file = records.join(errors, "file_name", "left")
     loaded = F.col("first_error_line").isNull()
     return per_file.select(
         "file_name", F.when(loaded, F.lit("LOADED")).otherwise(F.lit("SKIPPED")).alias("status"),
@@ -64,7 +64,8 @@ def bulk_load(spark: SparkSession, stage_root: str, glob: str = LOAD_GLOB,
     report is written beside the table."""
     path = table_path or new_work_path(spark, "contacts")
     recs = contact_records(spark, stage_root, glob)
-    report = save_table(file_report(recs), f"{path}/load_report")
+    lines = read_lines(spark, stage_root, glob=glob, prefix=PREFIX)
+    report = save_table(file_report(lines, recs), f"{path}/load_report")
     skipped = report.where(F.col("status") == "SKIPPED").select("file_name")
     accepted = recs.join(skipped, "file_name", "left_anti")
     declare_table(spark, f"{path}/contacts", CONTACT_TABLE)

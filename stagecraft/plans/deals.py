@@ -121,11 +121,11 @@ def department_summary(view: DataFrame) -> DataFrame:
 
 def amount_quantiles(staff: DataFrame, deals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per department of the selling employee: exact count and approximate
-    50th / 90th / 99th percentile of non-NULL deal amounts."""
-    joined = deals.where(F.col("sale_amount").isNotNull()).join(
-        staff.select(S.KEY, "dept"), S.KEY)
+    50th / 90th / 99th percentile of non-NULL deal amounts (a department
+    whose amounts are all NULL has n = 0 and NULL percentiles)."""
+    joined = deals.select(S.KEY, "sale_amount").join(staff.select(S.KEY, "dept"), S.KEY)
     return joined.groupBy("dept").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("sale_amount").alias("n"),
         *[F.percentile_approx("sale_amount", q, accuracy).cast("decimal(10,2)").alias(name)
           for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))])
 

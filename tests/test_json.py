@@ -13,7 +13,7 @@ DOC = [{"Era": "Old", "Houses": [
         {"Name": "A", "Nickname": ["x", "y"], "Birth": "3/4/1500", "Consort/Queen Consort": ["c1", "c2", "c3", "c4"],
          "Age at Time of Death": "70 YEARS ", "Start of Reign": "1520-01-01"},
         {"Name": "B", "Nickname": [], "Birth": "1490-13-01", "Consort/Queen Consort": "solo",
-         "Age at Time of Death": "n/a", "Place of Death": "P"}]},
+         "Age at Time of Death": "n/a", "Place of Death": "P", "Extra": {"n": None, "t": True, "k": 12, "o": {}}}]},
     {"House": "H1", "Monarchs": [{"Name": "C", "Birth": "1400-02-29"}]}]}]
 
 
@@ -55,7 +55,8 @@ def test_leaves_match_a_python_walk(spark):
             for k, c in x.items():
                 walk(c, f'{path}["{k}"]', depth + 1)
         else:
-            kind = {list: "empty_array", dict: "empty_object", str: "string"}.get(type(x), "number")
+            kind = {list: "empty_array", dict: "empty_object", str: "string", bool: "boolean",
+                    type(None): "null"}.get(type(x), "number")
             want.append((1, path, depth, kind, x if isinstance(x, str) else json.dumps(x)))
 
     walk(DOC, "$", 0)

@@ -31,6 +31,7 @@ def stage(tmp_path):
         "contacts/p/contact_batch_2-1.csv": ["id,first_name,last_name,email,gender,ip_address",
                                              "3,C,D,c@x.org,M,3.3.3.3", "x4,E,F,e@x.org,M,4.4.4.4",
                                              ",G,H,g@x.org,F,5.5.5.5"],
+        "contacts/p/contact_batch_4-1.csv": ["id,first_name,last_name,email,gender,ip_address"],
         "contacts/p/contact_batch_3-2.csv": ["id,first_name,last_name,email,gender,ip_address",
                                              "7,I,J,i@x.org,F,6.6.6.6,extra", "8,K,L,k@x.org"],
     })
@@ -81,7 +82,8 @@ def test_contact_load_skips_whole_files(spark, stage, tmp_path):
     table, report = contacts.bulk_load(spark, stage, table_path=str(tmp_path / "contacts"))
     rep = {r.file_name: (r.status, r.records, r.rows_loaded, r.first_error_line) for r in report.collect()}
     assert rep == {"contacts/p/contact_batch_1-1.csv": ("LOADED", 3, 3, None),
-                   "contacts/p/contact_batch_2-1.csv": ("SKIPPED", 3, 0, 3)}
+                   "contacts/p/contact_batch_2-1.csv": ("SKIPPED", 3, 0, 3),
+                   "contacts/p/contact_batch_4-1.csv": ("LOADED", 0, 0, None)}
     rows = sorted((int(r.id), r.first_name, r.email2, r.gender) for r in table.collect())
     assert rows == [(1, "Ann", "Ann@Example.com", "F"), (1, "Ann", "ann@example.COM ", "F"), (2, "B, Jr", "", None)]
     domains = {r.domain: (r.contacts, r.distinct_emails) for r in contacts.email_domains(table).collect()}
