@@ -70,11 +70,13 @@ def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
     reader = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root)
+    # a folder prefix narrows the listing itself: other folders are never read
+    folder = prefix[: prefix.rfind("/") + 1] if prefix else ""
+    raw = reader.text(f"{root.rstrip('/')}/{folder}" if folder else root)
     df = raw.select(relative_name(F.col("_metadata.file_path"), root, encoded=True).alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.col("value").alias("line"))
-    if prefix is not None:
+    if prefix is not None and prefix != folder:
         df = df.where(F.startswith(F.col("file_name"), F.lit(prefix)))
     if path_regex is not None:
         df = df.where(F.col("file_name").rlike(f"^(?:{path_regex})$"))
