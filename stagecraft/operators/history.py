@@ -87,7 +87,9 @@ def field_updates_history(base: DataFrame, key: str, edits: DataFrame,
 
     ensure_checkpoint_dir(base.sparkSession)
     names = {c.lower(): c for c in field_types}
-    log = (edits.select(key, "version", "edit_id", "action", "field", "new_value").distinct()
+    # replayed rows need no separate pass: every step below is a min or a
+    # max_by, which repeated rows cannot change
+    log = (edits.select(key, "version", "edit_id", "action", "field", "new_value")
            .withColumn("_field", F.lower(F.trim(F.col("field"))))
            .where((F.col("action") == "DELETE") | ((F.col("action") == "UPDATE") & F.col("_field").isin(list(names))))
            .join(base.select(key), key, "left_semi")
@@ -174,7 +176,8 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     from stagecraft.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(base.sparkSession)
-    ops = log.select(key, "version", order_col, "action", *value_cols).distinct()
+    # repeated rows cannot change the max_by aggregates below: no distinct pass
+    ops = log.select(key, "version", order_col, "action", *value_cols)
     decisive = F.when(F.col("action") != "UPDATE", F.struct(F.col(order_col).alias("o"), F.col("action").alias("a")))
     values = F.struct(*[F.col(c) for c in value_cols])
     net = (ops.groupBy(key, "version")
