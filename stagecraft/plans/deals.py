@@ -157,3 +157,49 @@ def reconciliation(spark: SparkSession, tables_dir: str, v: int, c: int) -> Data
 
 # Result SQL (DuckDB dialect) for the log clean-up job.
 DEDUP_CHANGES_SQL = "SELECT DISTINCT * FROM deal_changes"
+
+
+def _deals_as_of_sql(version_sql: str) -> str:
+    """Deals at a version: each (deal, version) reduced to its net effect,
+    conditional updates resolved by the presence before them."""
+    return f"""
+WITH v AS (SELECT {version_sql} AS v),
+c AS (SELECT DISTINCT deal_changes.* FROM deal_changes, v WHERE version <= v.v),
+net AS (SELECT deal_id, version,
+               arg_max(action, change_id) FILTER (WHERE action <> 'UPDATE') AS last_set,
+               arg_max({{'e': employee_id, 'a': sale_amount}}, change_id) AS vals
+        FROM c GROUP BY deal_id, version),
+seq AS (SELECT net.*, coalesce(last_value(CASE WHEN last_set IS NOT NULL THEN last_set = 'INSERT' END IGNORE NULLS)
+                                   OVER (PARTITION BY net.deal_id ORDER BY version
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                               d.deal_id IS NOT NULL) AS was_present
+        FROM net LEFT JOIN deals d ON d.deal_id = net.deal_id),
+fin AS (SELECT deal_id, arg_max({{'p': coalesce(last_set = 'INSERT', true), 'v': vals}}, version) AS st
+        FROM seq WHERE last_set IS NOT NULL OR was_present GROUP BY deal_id)
+SELECT deal_id, st.v.e AS employee_id, st.v.a AS sale_amount FROM fin WHERE st.p
+UNION ALL
+SELECT deal_id, employee_id, sale_amount FROM deals WHERE deal_id NOT IN (SELECT deal_id FROM c)
+"""
+
+
+def _view_sql(version_sql: str) -> str:
+    return f"""
+SELECT s.employee_id AS id, d.deal_id, s.first_name || ' ' || s.last_name AS name, s.dept AS department,
+       d.sale_amount
+FROM ({S._as_of_sql(version_sql)}) s JOIN ({_deals_as_of_sql(version_sql)}) d ON d.employee_id = s.employee_id
+"""
+
+
+_LATEST = ("greatest(coalesce((SELECT max(version) FROM staff_edits), 0), "
+           "coalesce((SELECT max(version) FROM deal_changes), 0))")
+DEALS_CURRENT_SQL = _deals_as_of_sql("coalesce((SELECT max(version) FROM deal_changes), 0)")
+VIEW_AT_MIDPOINT_SQL = _view_sql(f"{_LATEST} // 2")
+EMPLOYEE_TOTALS_SQL = f"""
+SELECT id, name, department, count(*) AS deals, CAST(sum(sale_amount) AS DECIMAL(38,2)) AS total_amount
+FROM ({_view_sql(_LATEST)}) GROUP BY id, name, department
+"""
+DEPARTMENT_SUMMARY_SQL = f"""
+SELECT department, count(DISTINCT id) AS employees, count(*) AS deals,
+       CAST(sum(sale_amount) AS DECIMAL(38,2)) AS total_amount
+FROM ({_view_sql(_LATEST)}) GROUP BY department
+"""

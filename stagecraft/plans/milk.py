@@ -275,3 +275,26 @@ SELECT r.file_name, r.file_row_number, r.milking_at,
 FROM r JOIN l USING (file_name)
 WHERE r.milking_at IS NOT NULL AND l.latest IS NOT NULL AND r.milking_at < l.latest - INTERVAL 48 HOUR
 """
+
+FARM_DAILY_ENERGY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM milk_readings),
+m AS (
+  SELECT trim(farm_code) AS farm_code,
+         CAST(try_strptime(milking_datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS milking_date,
+         TRY_CAST(trim(fat_percentage) AS DECIMAL(38,10)) AS fat,
+         date_diff('minute',
+                   date_trunc('minute', try_strptime(centrifuge_start_time, '%Y-%m-%d %H:%M:%S')),
+                   date_trunc('minute', try_strptime(centrifuge_end_time, '%Y-%m-%d %H:%M:%S'))) AS minutes,
+         TRY_CAST(centrifuge_kwph AS DECIMAL(24,8)) AS kwph
+  FROM r),
+e AS (
+  -- hours to 6 places, halves away from zero, in whole micro-hours: exact
+  SELECT *, fat IS NOT NULL AND fat <> 3 AS skim,
+         round(CAST(sign(minutes) * ((abs(minutes) * 2000000 + 60) // 120) AS DECIMAL(18,0)) * kwph
+               * CAST(0.000001 AS DECIMAL(7,6)), 2) AS kwh
+  FROM m)
+SELECT farm_code, milking_date, count(*) AS readings, count(*) FILTER (WHERE skim) AS skim_readings,
+       CAST(sum(minutes) FILTER (WHERE skim) AS BIGINT) AS processing_minutes,
+       CAST(sum(kwh) FILTER (WHERE skim) AS DECIMAL(38,2)) AS electricity_kwh
+FROM e GROUP BY farm_code, milking_date
+"""

@@ -188,3 +188,16 @@ def test_as_of_matches_result_sql(spark):
     latest = H.max_version(edits)
     assert as_bag(S.staff_as_of(staff, edits, latest // 2).collect()) == as_bag(duckdb_rows(S.STAFF_AT_MIDPOINT_SQL, d))
     assert as_bag(S.staff_as_of(staff, edits, latest).collect()) == as_bag(duckdb_rows(S.STAFF_CURRENT_SQL, d))
+
+
+def test_deal_and_view_jobs_match_result_sql(spark):
+    from .conftest import duckdb_rows
+    d = data_dir("sf0.01")
+    deals, changes = D.read_deals(spark, d), D.read_changes(spark, d)
+    assert as_bag(D.deals_as_of(deals, changes, H.max_version(changes)).collect()) == as_bag(
+        duckdb_rows(D.DEALS_CURRENT_SQL, d))
+    latest = D.latest_version(spark, d)
+    assert as_bag(D.view_as_of(spark, d, latest // 2).collect()) == as_bag(duckdb_rows(D.VIEW_AT_MIDPOINT_SQL, d))
+    view = D.view_as_of(spark, d, latest)
+    assert as_bag(D.employee_totals(view).collect()) == as_bag(duckdb_rows(D.EMPLOYEE_TOTALS_SQL, d))
+    assert as_bag(D.department_summary(view).collect()) == as_bag(duckdb_rows(D.DEPARTMENT_SUMMARY_SQL, d))

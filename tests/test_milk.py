@@ -58,12 +58,12 @@ def test_late_readings_match_result_sql(spark):
     assert as_bag(got) == as_bag(duckdb_rows(milk.LATE_READINGS_SQL, d))
 
 
-@pytest.mark.parametrize("name", ["REPEATED_LINES_SQL", "TOP_FARMS_SQL", "COW_STATS_SQL"])
+@pytest.mark.parametrize("name", ["REPEATED_LINES_SQL", "TOP_FARMS_SQL", "COW_STATS_SQL", "FARM_DAILY_ENERGY_SQL"])
 def test_jobs_match_result_sql(spark, name):
     d = data_dir("sf0.01")
     df = milk.read_milk(spark, d)
     job = {"REPEATED_LINES_SQL": milk.repeated_lines, "TOP_FARMS_SQL": milk.top_farms,
-           "COW_STATS_SQL": milk.cow_centrifuge_stats}[name]
+           "COW_STATS_SQL": milk.cow_centrifuge_stats, "FARM_DAILY_ENERGY_SQL": milk.farm_daily_energy}[name]
     assert as_bag(job(df).collect()) == as_bag(duckdb_rows(getattr(milk, name), d))
 
 
