@@ -203,3 +203,5 @@ SELECT department, count(DISTINCT id) AS employees, count(*) AS deals,
        CAST(sum(sale_amount) AS DECIMAL(38,2)) AS total_amount
 FROM ({_view_sql(_LATEST)}) GROUP BY department
 """
+VIEW_CHANGES_SQL = S._changes_sql(_view_sql(f"{_LATEST} // 2"), _view_sql(_LATEST), VIEW_KEYS, VIEW_COLUMNS,
+                                  VIEW_VALUES)

@@ -131,3 +131,32 @@ WHERE s.employee_id NOT IN (SELECT employee_id FROM gone)
 
 STAFF_AT_MIDPOINT_SQL = _as_of_sql("coalesce((SELECT max(version) FROM staff_edits), 0) // 2")
 STAFF_CURRENT_SQL = _as_of_sql("coalesce((SELECT max(version) FROM staff_edits), 0)")
+
+
+def _changes_sql(old_sql: str, new_sql: str, keys: list[str], columns: list[str], compare: list[str]) -> str:
+    """Net changes between two states as SQL: rows only in the old state are
+    DELETEs, only in the new INSERTs; rows in both with a compared column
+    different give both, flagged as updates. The row id hashes the key's
+    JSON text."""
+    on = " AND ".join(f"o.{k} = n.{k}" for k in keys)
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in compare)
+    rid = "sha256(json_object(" + ", ".join(f"'{k}', {{t}}.{k}" for k in keys) + ")::VARCHAR)"
+    old_cols = ", ".join(f"o.{c}" for c in columns)
+    new_cols = ", ".join(f"n.{c}" for c in columns)
+    both = f"o.{keys[0]} IS NOT NULL AND n.{keys[0]} IS NOT NULL"
+    return f"""
+WITH o AS ({old_sql}), n AS ({new_sql})
+SELECT {old_cols}, 'DELETE' AS action, ({both}) AS is_update, {rid.format(t='o')} AS row_id
+FROM o LEFT JOIN n ON {on} WHERE n.{keys[0]} IS NULL OR ({differs})
+UNION ALL
+SELECT {new_cols}, 'INSERT' AS action, ({both}) AS is_update, {rid.format(t='n')} AS row_id
+FROM n LEFT JOIN o ON {on} WHERE o.{keys[0]} IS NULL OR ({differs})
+"""
+
+
+_LATEST_EDIT = "coalesce((SELECT max(version) FROM staff_edits), 0)"
+NET_CHANGES_SQL = _changes_sql(_as_of_sql(f"{_LATEST_EDIT} // 2"), _as_of_sql(_LATEST_EDIT), [KEY], STAFF_COLUMNS,
+                               [c for c in STAFF_COLUMNS if c != KEY])
+TRACKED_CHANGES_SQL = _changes_sql(
+    f"SELECT {KEY}, dept, job_title FROM ({_as_of_sql('0')})",
+    f"SELECT {KEY}, dept, job_title FROM ({_as_of_sql(_LATEST_EDIT)})", [KEY], [KEY, *TRACKED], TRACKED)

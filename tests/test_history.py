@@ -201,3 +201,17 @@ def test_deal_and_view_jobs_match_result_sql(spark):
     view = D.view_as_of(spark, d, latest)
     assert as_bag(D.employee_totals(view).collect()) == as_bag(duckdb_rows(D.EMPLOYEE_TOTALS_SQL, d))
     assert as_bag(D.department_summary(view).collect()) == as_bag(duckdb_rows(D.DEPARTMENT_SUMMARY_SQL, d))
+
+
+def test_change_jobs_match_result_sql(spark):
+    from .conftest import duckdb_rows
+    d = data_dir("sf0.01")
+    staff, edits = S.read_staff(spark, d), S.read_edits(spark, d)
+    latest = H.max_version(edits)
+    assert as_bag(S.net_changes(staff, edits, latest // 2, latest).collect()) == as_bag(
+        duckdb_rows(S.NET_CHANGES_SQL, d))
+    tracked = S.tracked_changes(staff, edits, 0, latest).select(
+        "employee_id", "dept", "job_title", "action", "is_update", "row_id")
+    assert as_bag(tracked.collect()) == as_bag(duckdb_rows(S.TRACKED_CHANGES_SQL, d))
+    both = D.latest_version(spark, d)
+    assert as_bag(D.view_changes(spark, d, both // 2, both).collect()) == as_bag(duckdb_rows(D.VIEW_CHANGES_SQL, d))
