@@ -28,9 +28,15 @@ def parse_date(c: Column) -> Column:
     return F.coalesce(iso, us)
 
 
+# Shape of the one accepted timestamp text, YYYY-MM-DD HH:MM:SS.
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_timestamp(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text in ``fmt`` as a timestamp, NULL when it does not parse."""
-    return F.try_to_timestamp(c, F.lit(fmt))
+    """Text in ``fmt`` as a timestamp, NULL when it does not parse. The
+    default format is checked for its exact shape first (two-digit fields)."""
+    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    return F.when(c.rlike(TIMESTAMP_TEXT), parsed) if fmt == "yyyy-MM-dd HH:mm:ss" else parsed
 
 
 def day_of_week_sunday0(d: Column) -> Column:

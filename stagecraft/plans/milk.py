@@ -298,3 +298,31 @@ SELECT farm_code, milking_date, count(*) AS readings, count(*) FILTER (WHERE ski
        CAST(sum(kwh) FILTER (WHERE skim) AS DECIMAL(38,2)) AS electricity_kwh
 FROM e GROUP BY farm_code, milking_date
 """
+
+_TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+       "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+_DEC = "TRY_CAST({c} AS DECIMAL(38,10))"
+_TEXT_FIELDS = [c for c in MILK_COLUMNS if c not in ROW_KEY]
+TYPED_READINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM milk_readings),
+t AS (SELECT file_name, file_row_number, {", ".join(f"nullif(trim({c}), '') AS {c}" for c in _TEXT_FIELDS)} FROM r),
+p AS (SELECT *,
+        {_TS.format(c='milking_datetime')} AS milking_at,
+        CASE WHEN {_DEC.format(c='fat_percentage')} = floor({_DEC.format(c='fat_percentage')})
+             THEN TRY_CAST({_DEC.format(c='fat_percentage')} AS INTEGER) END AS fat,
+        {_TS.format(c='centrifuge_start_time')} AS cs, {_TS.format(c='centrifuge_end_time')} AS ce,
+        TRY_CAST(round({_DEC.format(c='centrifuge_kwph')}, 2) AS DECIMAL(10,2)) AS kwph,
+        TRY_CAST(round({_DEC.format(c='centrifuge_electricity_used')}, 2) AS DECIMAL(10,2)) AS used,
+        CASE WHEN regexp_full_match(centrifuge_processing_time, '[+-]?[0-9]+')
+             THEN TRY_CAST(centrifuge_processing_time AS INTEGER) END AS minutes
+      FROM t)
+SELECT file_name, file_row_number, milking_at, cow_number, fat AS fat_percentage, farm_code,
+       cs AS centrifuge_start, ce AS centrifuge_end, kwph AS centrifuge_kwph, used AS centrifuge_electricity_used,
+       minutes AS centrifuge_processing_time, task_used
+FROM p
+WHERE NOT ((milking_datetime IS NOT NULL AND milking_at IS NULL) OR (fat_percentage IS NOT NULL AND fat IS NULL)
+        OR (centrifuge_start_time IS NOT NULL AND cs IS NULL) OR (centrifuge_end_time IS NOT NULL AND ce IS NULL)
+        OR (centrifuge_kwph IS NOT NULL AND kwph IS NULL)
+        OR (centrifuge_electricity_used IS NOT NULL AND used IS NULL)
+        OR (centrifuge_processing_time IS NOT NULL AND minutes IS NULL))
+"""

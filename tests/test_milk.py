@@ -103,3 +103,9 @@ def test_model_accuracy_on_held_out_rows(spark):
     assert acc.heldout_rows > 100 and acc.heldout_accuracy >= 0.85
     s = scores.agg(F.min("p_whole"), F.max("p_whole")).first()
     assert 0.0 <= s[0] <= s[1] <= 1.0
+
+
+def test_typed_readings_match_result_sql(spark, tmp_path):
+    d = data_dir("sf0.01")
+    got = milk.typed_readings(spark, d, out_path=str(tmp_path / "typed"))
+    assert as_bag(got.collect()) == as_bag(duckdb_rows(milk.TYPED_READINGS_SQL, d))
