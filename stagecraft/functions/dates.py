@@ -32,11 +32,12 @@ def parse_date(c: Column) -> Column:
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def parse_timestamp(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text in ``fmt`` as a timestamp, NULL when it does not parse. The
-    default format is checked for its exact shape first (two-digit fields)."""
-    parsed = F.try_to_timestamp(c, F.lit(fmt))
-    return F.when(c.rlike(TIMESTAMP_TEXT), parsed) if fmt == "yyyy-MM-dd HH:mm:ss" else parsed
+def parse_timestamp(c: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` text as a zone-less wall-clock timestamp
+    (``timestamp_ntz``); NULL for any other shape or an impossible date.
+    Wall-clock values keep minute and hour differences independent of the
+    session time zone and its daylight-saving changes."""
+    return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
 def day_of_week_sunday0(d: Column) -> Column:

@@ -123,12 +123,12 @@ def typed_readings(spark: SparkSession, sf_dir: str, out_path: str | None = None
     kwph = to_decimal(text["centrifuge_kwph"])
     used = to_decimal(text["centrifuge_electricity_used"])
     typed = {
-        "milking_at": parse_timestamp(text["milking_datetime"]),
+        "milking_at": parse_timestamp(text["milking_datetime"]).cast("timestamp"),
         "cow_number": text["cow_number"],
         "fat_percentage": F.when(fat_num == F.floor(fat_num), fat_num.try_cast("int")),
         "farm_code": text["farm_code"],
-        "centrifuge_start": parse_timestamp(text["centrifuge_start_time"]),
-        "centrifuge_end": parse_timestamp(text["centrifuge_end_time"]),
+        "centrifuge_start": parse_timestamp(text["centrifuge_start_time"]).cast("timestamp"),
+        "centrifuge_end": parse_timestamp(text["centrifuge_end_time"]).cast("timestamp"),
         "centrifuge_kwph": F.round(kwph, 2).try_cast("decimal(10,2)"),
         "centrifuge_electricity_used": F.round(used, 2).try_cast("decimal(10,2)"),
         "centrifuge_processing_time": F.when(is_integer_text(text["centrifuge_processing_time"]),
@@ -200,7 +200,7 @@ def late_readings(df: DataFrame, hours: int = 48) -> DataFrame:
     joined = rows.join(latest, "file_name")
     late = joined.where(F.col("milking_at").isNotNull() & F.col("_latest").isNotNull()
                         & (F.col("milking_at") < F.col("_latest") - F.expr(f"INTERVAL {hours} HOURS")))
-    return late.select(*ROW_KEY, "milking_at",
+    return late.select(*ROW_KEY, F.col("milking_at").cast("timestamp").alias("milking_at"),
                        F.timestamp_diff("HOUR", F.col("milking_at"), F.col("_latest")).alias("hours_late"))
 
 

@@ -23,7 +23,9 @@ def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
 
 def batch_clock() -> F.Column:
     """The micro-batch time on the rules' clock, as ``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(F.from_utc_timestamp(F.current_timestamp(), RUN_CLOCK_ZONE), "yyyy-MM-dd HH:mm:ss")
+    # the batch instant as session-zone wall clock, moved to the rules' zone
+    local = F.current_timestamp().cast("timestamp_ntz")
+    return F.date_format(F.convert_timezone(None, F.lit(RUN_CLOCK_ZONE), local), "yyyy-MM-dd HH:mm:ss")
 
 
 def rules_incremental(spark: SparkSession, source: str, out_path: str, checkpoint: str,
@@ -57,7 +59,8 @@ def hourly_energy(spark: SparkSession, source: str, out_path: str, checkpoint: s
                 F.count(F.when(skim, F.lit(1))).alias("skim_readings"),
                 F.sum(F.when(skim, F.col("_minutes"))).cast("bigint").alias("processing_minutes"),
                 F.sum(F.when(skim, F.col("_kwh"))).cast("decimal(38,2)").alias("electricity_kwh"))
-           .select("farm_code", F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
+           .select("farm_code", F.col("window.start").cast("timestamp").alias("hour_start"),
+                   F.col("window.end").cast("timestamp").alias("hour_end"),
                    "readings", "skim_readings", "processing_minutes", "electricity_kwh"))
     query = (agg.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(out_path))
