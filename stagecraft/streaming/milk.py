@@ -49,7 +49,7 @@ def hourly_energy(spark: SparkSession, source: str, out_path: str, checkpoint: s
     """
     src = _source(spark, source, max_files).select(*MILK_COLUMNS)
     rows = (with_measures(src)
-            .withColumn("milking_at", parse_timestamp(F.col("milking_datetime")))
+            .withColumn("milking_at", parse_timestamp(F.col("milking_datetime")).cast("timestamp"))
             .where(F.col("milking_at").isNotNull())
             .withWatermark("milking_at", lateness)
             .dropDuplicatesWithinWatermark(ROW_KEY))
@@ -59,8 +59,7 @@ def hourly_energy(spark: SparkSession, source: str, out_path: str, checkpoint: s
                 F.count(F.when(skim, F.lit(1))).alias("skim_readings"),
                 F.sum(F.when(skim, F.col("_minutes"))).cast("bigint").alias("processing_minutes"),
                 F.sum(F.when(skim, F.col("_kwh"))).cast("decimal(38,2)").alias("electricity_kwh"))
-           .select("farm_code", F.col("window.start").cast("timestamp").alias("hour_start"),
-                   F.col("window.end").cast("timestamp").alias("hour_end"),
+           .select("farm_code", F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
                    "readings", "skim_readings", "processing_minutes", "electricity_kwh"))
     query = (agg.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(out_path))
