@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import parse_date
-from stagecraft.operators.nested import as_array, element, field, flatten_leaves, spread
+from stagecraft.operators.nested import as_array, field, flatten_leaves, spread
 from stagecraft.operators.numbering import global_row_number
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table

@@ -6,7 +6,6 @@ from stagecraft.operators import history as H
 from stagecraft.plans import deals as D
 from stagecraft.plans import milk
 from stagecraft.plans import staff as S
-from stagecraft.sources.tables import read_table
 from stagecraft.streaming import changes as C
 from stagecraft.streaming import milk as MS
 
