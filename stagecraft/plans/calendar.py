@@ -35,8 +35,26 @@ def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, days: i
                     F.weekofyear("date").alias("week_of_year"), F.dayofyear("date").alias("date_of_year")))
 
 
-def write_date_dimension(spark: SparkSession, out_path: str | None = None) -> DataFrame:
-    return save_table(date_dimension(spark), out_path or new_work_path(spark, "calendar"))
+def calendar_coverage(log: DataFrame, start: dt.date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+    """How the logged pair dates sit against the calendar's range: one row
+    per position ('before', 'inside', 'after', 'unreadable') with a count."""
+    dates = log.where(F.col("action") == "INSERT").select(
+        F.explode(F.array(F.col("start_date"), F.col("end_date"))).alias("text")).where(F.col("text").isNotNull())
+    d = parse_date(F.col("text"))
+    where = (F.when(d.isNull(), F.lit("unreadable")).when(d < F.lit(start), F.lit("before"))
+             .when(d > F.lit(calendar_end(start, days)), F.lit("after")).otherwise(F.lit("inside")))
+    return dates.groupBy(where.alias("position")).agg(F.count(F.lit(1)).alias("dates"))
+
+
+def write_date_dimension(spark: SparkSession, log: DataFrame | None = None,
+                         out_path: str | None = None) -> DataFrame:
+    """Write the calendar table; with the pair log, also write how the
+    logged dates fall against it (``coverage``). The calendar's rows do not
+    depend on the log."""
+    base = out_path or new_work_path(spark, "calendar")
+    if log is not None:
+        calendar_coverage(log).write.mode("errorifexists").parquet(f"{base}/coverage")
+    return save_table(date_dimension(spark), f"{base}/calendar")
 
 
 def read_range_log(spark: SparkSession, tables_dir: str) -> DataFrame:

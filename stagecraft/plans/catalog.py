@@ -201,7 +201,7 @@ def house_reign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return calendar.write_date_dimension(spark)
+    return calendar.write_date_dimension(spark, calendar.read_range_log(spark, tables_dir))
 
 
 def range_pairs_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,14 @@ def test_pairs_past_the_log_equal_the_latest(spark):
     v = max_version(log)
     assert as_bag(calendar.pairs_as_of(log, v).collect()) == as_bag(calendar.pairs_as_of(log, v + 10).collect())
     assert calendar.pairs_as_of(log, 0).count() == 0
+
+
+def test_calendar_coverage_counts_every_logged_date(spark):
+    log = calendar.read_range_log(spark, data_dir("sf0.01"))
+    got = {r.position: r.dates for r in calendar.calendar_coverage(log).collect()}
+    texts = [t for r in log.where("action = 'INSERT'").collect() for t in (r.start_date, r.end_date) if t is not None]
+    assert sum(got.values()) == len(texts)
+    assert got.get("unreadable", 0) == sum(
+        1 for r in calendar.date_parse_errors(log).collect()
+        for t, bad in ((r.start_date, r.bad_field in ("start", "both")), (r.end_date, r.bad_field in ("end", "both")))
+        if bad)
