@@ -8,8 +8,10 @@ pandas UDF (vectorized, one call per batch rather than per row).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
@@ -23,6 +25,10 @@ def register_times_three(spark: SparkSession, name: str = "times_three") -> str:
     return name
 
 
+# Functions below run in Python workers; ship them by value so executors do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 @pandas_udf(LongType())
 def times_three_vectorized(i: pd.Series) -> pd.Series:
     return i * 3

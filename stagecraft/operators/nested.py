@@ -7,6 +7,9 @@ Paths follow JSONPath: ``$`` then ``[i]`` for array elements (0-based) and
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,3 +98,62 @@ def flatten_leaves(docs: DataFrame, id_col: str, v_col: str, max_depth: int = 10
     for part in leaves[1:]:
         out = out.unionByName(part)
     return out.withColumnRenamed("_id", id_col).withColumn("depth", F.col("depth").cast("int"))
+
+
+# Functions below run in Python workers; ship them by value so executors do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEAF_SCHEMA = "doc_id bigint, path string, depth int, kind string, value string"
+
+
+class _Number(str):
+    """A JSON number kept as its document text."""
+
+
+def _walk(value, path: str, depth: int, out: list) -> None:
+    if isinstance(value, list) and value:
+        for i, child in enumerate(value):
+            _walk(child, f"{path}[{i}]", depth + 1, out)
+    elif isinstance(value, dict) and value:
+        for key, child in value.items():
+            _walk(child, f'{path}["{key}"]', depth + 1, out)
+    elif isinstance(value, _Number):
+        out.append((path, depth, "number", str(value)))
+    elif isinstance(value, str):
+        out.append((path, depth, "string", value))
+    elif isinstance(value, bool):
+        out.append((path, depth, "boolean", "true" if value else "false"))
+    elif value is None:
+        out.append((path, depth, "null", "null"))
+    else:
+        out.append((path, depth, "empty_array" if isinstance(value, list) else "empty_object",
+                    "[]" if isinstance(value, list) else "{}"))
+
+
+def _leaf_batches(batches):
+    import json
+
+    import pandas as pd
+
+    for batch in batches:
+        rows = []
+        for doc_id, body in zip(batch["doc_id"], batch["body"]):
+            parsed = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+            leaves: list = []
+            _walk(parsed, "$", 0, leaves)
+            rows.extend((doc_id, *leaf) for leaf in leaves)
+        yield pd.DataFrame(rows, columns=["doc_id", "path", "depth", "kind", "value"]).astype(
+            {"doc_id": "int64", "depth": "int32"})
+
+
+def flatten_leaf_text(docs: DataFrame, id_col: str, body_col: str) -> DataFrame:
+    """One row per leaf of every JSON text in ``body_col``:
+    ``doc_id, path, depth, kind, value``, numbers as written in the document.
+
+    One pass per document inside Arrow-batched ``mapInPandas`` tasks (a
+    recursive walk cannot be written with built-in column functions); Spark
+    spreads the documents over tasks. Bodies must be valid JSON.
+    """
+    src = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(body_col).alias("body"))
+    return src.mapInPandas(_leaf_batches, LEAF_SCHEMA).withColumnRenamed("doc_id", id_col)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import parse_date
-from stagecraft.operators.nested import as_array, field, flatten_leaves, spread
+from stagecraft.operators.nested import as_array, field, flatten_leaf_text, spread
 from stagecraft.operators.numbering import global_row_number
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
@@ -87,9 +87,10 @@ def monarch_table(spark: SparkSession, docs: DataFrame, out_path: str | None = N
 
 
 def leaves(docs: DataFrame) -> DataFrame:
-    """Every leaf of every valid document with its path."""
-    good = parsed(docs).where(F.col("reason").isNull()).select("doc_id", "v")
-    return flatten_leaves(good, "doc_id", "v").select("doc_id", "path", "depth", "kind", "value")
+    """Every leaf of every valid document with its path; numbers keep their
+    document text."""
+    good = parsed(docs).where(F.col("reason").isNull()).select("doc_id", "body")
+    return flatten_leaf_text(good, "doc_id", "body").select("doc_id", "path", "depth", "kind", "value")
 
 
 def house_summary(monarchs: DataFrame) -> DataFrame:

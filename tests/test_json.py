@@ -13,12 +13,12 @@ DOC = [{"Era": "Old", "Houses": [
         {"Name": "A", "Nickname": ["x", "y"], "Birth": "3/4/1500", "Consort/Queen Consort": ["c1", "c2", "c3", "c4"],
          "Age at Time of Death": "70 YEARS ", "Start of Reign": "1520-01-01"},
         {"Name": "B", "Nickname": [], "Birth": "1490-13-01", "Consort/Queen Consort": "solo",
-         "Age at Time of Death": "n/a", "Place of Death": "P", "Extra": {"n": None, "t": True, "k": 12, "o": {}}}]},
+         "Age at Time of Death": "n/a", "Place of Death": "P", "Extra": {"n": None, "t": True, "k": 12, "o": {}, "f": 2.50}}]},
     {"House": "H1", "Monarchs": [{"Name": "C", "Birth": "1400-02-29"}]}]}]
 
 
 def docs(spark):
-    rows = [(1, "a.json", json.dumps(DOC)), (2, "b.json", '[{"Era": "x"'), (3, "c.json", '{"Era": "x"}'),
+    rows = [(1, "a.json", json.dumps(DOC).replace("2.5", "2.50")), (2, "b.json", '[{"Era": "x"'), (3, "c.json", '{"Era": "x"}'),
             (4, "d.json", json.dumps([{"Era": "New", "Houses": [{"House": "H1", "Monarchs": [{"Name": "D"}]}]}]))]
     return spark.createDataFrame(rows, "doc_id bigint, file_name string, body string")
 
@@ -57,7 +57,8 @@ def test_leaves_match_a_python_walk(spark):
         else:
             kind = {list: "empty_array", dict: "empty_object", str: "string", bool: "boolean",
                     type(None): "null"}.get(type(x), "number")
-            want.append((1, path, depth, kind, x if isinstance(x, str) else json.dumps(x)))
+            text = "2.50" if x == 2.5 and kind == "number" else json.dumps(x)  # document text kept
+            want.append((1, path, depth, kind, x if isinstance(x, str) else text))
 
     walk(DOC, "$", 0)
     assert as_bag(got) == as_bag(want)
@@ -67,3 +68,11 @@ def test_quarantine_matches_result_sql(spark):
     d = data_dir("sf0.01")
     got = monarchs.bad_docs(monarchs.read_docs(spark, d)).collect()
     assert as_bag(got) == as_bag(duckdb_rows(monarchs.BAD_DOCS_SQL, d))
+
+
+def test_variant_walk_agrees_apart_from_number_text(spark):
+    from stagecraft.operators.nested import flatten_leaves
+    good = monarchs.parsed(docs(spark)).where("reason IS NULL AND doc_id = 1").select("doc_id", "v")
+    by_variant = {(r.path, r.kind) for r in flatten_leaves(good, "doc_id", "v").collect()}
+    by_text = {(r.path, r.kind) for r in monarchs.leaves(docs(spark)).where("doc_id = 1").collect()}
+    assert by_variant == by_text
