@@ -263,9 +263,12 @@ def change_feed(history: DataFrame, keys: list[str], compare: list[str],
 
 def join_histories(left: DataFrame, right: DataFrame, on: Column, cols: list[Column]) -> DataFrame:
     """History of the join of two histories: pairs of rows that match ``on``
-    and whose stretches overlap, valid over the overlap."""
-    lf, lt, rf, rt = left[FROM], left[TO], right[FROM], right[TO]
+    and whose stretches overlap, valid over the overlap. The inputs are
+    aliased ``l`` and ``r``; ``on`` and ``cols`` refer to ``l.<col>`` and
+    ``r.<col>``."""
+    lf, lt, rf, rt = (F.col(f"l.{FROM}"), F.col(f"l.{TO}"), F.col(f"r.{FROM}"), F.col(f"r.{TO}"))
     start = F.greatest(lf, rf)
     end = F.least(lt, rt)  # least skips NULL (open) ends
     overlap = F.when(lt.isNull() & rt.isNull(), F.lit(True)).otherwise(start < end)
-    return left.join(right, on & overlap).select(*cols, start.alias(FROM), end.alias(TO))
+    return (left.alias("l").join(right.alias("r"), on & overlap)
+            .select(*cols, start.alias(FROM), end.alias(TO)))

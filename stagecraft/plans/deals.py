@@ -54,12 +54,11 @@ def view_history(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes:
 
 def _join_view(staff_hist: DataFrame, deal_hist: DataFrame) -> DataFrame:
     sh = staff_hist.select(S.KEY, "first_name", "last_name", "dept", H.FROM, H.TO)
-    dh = deal_hist
     return H.join_histories(
-        sh, dh, sh[S.KEY] == dh["employee_id"],
-        [sh[S.KEY].alias("id"), dh[DEAL_KEY],
-         F.concat(sh["first_name"], F.lit(" "), sh["last_name"]).alias("name"),
-         sh["dept"].alias("department"), dh["sale_amount"]])
+        sh, deal_hist, F.col(f"l.{S.KEY}") == F.col("r.employee_id"),
+        [F.col(f"l.{S.KEY}").alias("id"), F.col(f"r.{DEAL_KEY}").alias(DEAL_KEY),
+         F.concat(F.col("l.first_name"), F.lit(" "), F.col("l.last_name")).alias("name"),
+         F.col("l.dept").alias("department"), F.col("r.sale_amount").alias("sale_amount")])
 
 
 def _tables(spark: SparkSession, tables_dir: str):
@@ -89,6 +88,30 @@ def view_change_feed(hist: DataFrame, reuse: bool = True) -> DataFrame:
         *VIEW_COLUMNS, "action", "is_update", "row_id", "version")
 
 
+def view_change_feed_between(staff_hist: DataFrame, deal_hist: DataFrame, lo: int, hi: int) -> DataFrame:
+    """The view's change feed for versions in (lo, hi] only.
+
+    A view row changes only at a version where its employee's or its deal's
+    stretch starts or ends, so the join is limited to employees and deals
+    with such a boundary in (lo, hi], plus the deals of those employees and
+    the employees of those deals - work grows with what changed, not with
+    the size of the tables.
+    """
+    def touched(h: DataFrame, key: str) -> DataFrame:
+        starts = F.col(H.FROM).between(lo + 1, hi)
+        ends = F.col(H.TO).isNotNull() & F.col(H.TO).between(lo + 1, hi)
+        return h.where(starts | ends).select(key).distinct()
+
+    emps = touched(staff_hist, S.KEY).withColumnRenamed(S.KEY, "_e")
+    deals_touched = touched(deal_hist, DEAL_KEY)
+    by_employee = deal_hist.alias("d").join(emps.alias("e"), F.col("d.employee_id") == F.col("e._e"), "left_semi")
+    related_deals = deal_hist.join(deals_touched, DEAL_KEY, "left_semi").unionByName(by_employee).distinct()
+    related_emps = (related_deals.select(F.col("employee_id").alias(S.KEY))
+                    .unionByName(emps.select(F.col("_e").alias(S.KEY))).distinct())
+    view = _join_view(staff_hist.join(related_emps, S.KEY, "left_semi"), related_deals)
+    return view_change_feed(view).where(F.col("version").between(lo + 1, hi))
+
+
 def archive_rows(feed: DataFrame, deleted_at) -> DataFrame:
     """Archive rows for the DELETE changes of a feed: amounts rounded half
     away from zero to whole numbers, stamped with ``deleted_at``."""
