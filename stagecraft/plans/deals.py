@@ -88,28 +88,29 @@ def view_change_feed(hist: DataFrame, reuse: bool = True) -> DataFrame:
         *VIEW_COLUMNS, "action", "is_update", "row_id", "version")
 
 
-def view_change_feed_between(staff_hist: DataFrame, deal_hist: DataFrame, lo: int, hi: int) -> DataFrame:
+def view_change_feed_between(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame,
+                             lo: int, hi: int) -> DataFrame:
     """The view's change feed for versions in (lo, hi] only.
 
-    A view row changes only at a version where its employee's or its deal's
-    stretch starts or ends, so the join is limited to employees and deals
-    with such a boundary in (lo, hi], plus the deals of those employees and
-    the employees of those deals - work grows with what changed, not with
-    the size of the tables.
+    A view row changes only at a version where its employee or its deal has
+    a log row, so the join is limited to employees edited and deals changed
+    in (lo, hi], plus the deals of those employees and the employees of
+    those deals. Each history is read once, filtered against these small key
+    sets; work grows with what changed, not with the size of the tables.
     """
-    def touched(h: DataFrame, key: str) -> DataFrame:
-        starts = F.col(H.FROM).between(lo + 1, hi)
-        ends = F.col(H.TO).isNotNull() & F.col(H.TO).between(lo + 1, hi)
-        return h.where(starts | ends).select(key).distinct()
-
-    emps = touched(staff_hist, S.KEY).withColumnRenamed(S.KEY, "_e")
-    deals_touched = touched(deal_hist, DEAL_KEY)
-    by_employee = deal_hist.alias("d").join(emps.alias("e"), F.col("d.employee_id") == F.col("e._e"), "left_semi")
-    related_deals = deal_hist.join(deals_touched, DEAL_KEY, "left_semi").unionByName(by_employee).distinct()
+    in_window = F.col("version").between(lo + 1, hi)
+    emps = edits.where(in_window).select(F.col(S.KEY).alias("_e"), F.lit(True).alias("_by_emp")).distinct()
+    dls = changes.where(in_window).select(F.col(DEAL_KEY).alias("_d"), F.lit(True).alias("_by_deal")).distinct()
+    dh = deal_history(deals, changes)
+    related_deals = H.materialize(
+        dh.join(dls, dh[DEAL_KEY] == dls["_d"], "left").join(emps, dh["employee_id"] == emps["_e"], "left")
+        .where(F.col("_by_deal").isNotNull() | F.col("_by_emp").isNotNull())
+        .drop("_d", "_by_deal", "_e", "_by_emp"))
     related_emps = (related_deals.select(F.col("employee_id").alias(S.KEY))
                     .unionByName(emps.select(F.col("_e").alias(S.KEY))).distinct())
-    view = _join_view(staff_hist.join(related_emps, S.KEY, "left_semi"), related_deals)
-    return view_change_feed(view).where(F.col("version").between(lo + 1, hi))
+    sh = S.staff_history(staff, edits).join(related_emps, S.KEY, "left_semi")
+    view = _join_view(sh, related_deals)
+    return view_change_feed(view).where(in_window)
 
 
 def archive_rows(feed: DataFrame, deleted_at) -> DataFrame:

@@ -109,8 +109,7 @@ def consume_view_changes(spark: SparkSession, tables_dir: str, job_dir: str,
                         F.max("version").alias("upto")).first()
         done_before, upto = int(row.before or 0), int(row.upto or 0)
         edits, changes = (logged["staff_edits"].drop("_batch"), logged["deal_changes"].drop("_batch"))
-        feed = D.view_change_feed_between(S.staff_history(staff, edits), D.deal_history(deals, changes),
-                                          done_before, upto)
+        feed = D.view_change_feed_between(staff, edits, deals, changes, done_before, upto)
         feed.write.mode("overwrite").parquet(_batch_dir(f"{job_dir}/feed", batch_id))
 
     both = None

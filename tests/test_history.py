@@ -156,8 +156,7 @@ def test_deals_and_view_match_replay(spark, tables, seed):
         assert as_bag(got) == as_bag([(d, e, a) for d, (e, a) in replay_deals(deals_rows, log, v).items()])
         assert as_bag(H.as_of(hist, v).select(*D.VIEW_COLUMNS).collect()) == as_bag(view(v))
     feed = D.view_change_feed(hist).collect()
-    sh, dh = S.staff_history(staff, edits), D.deal_history(deals, changes)
-    partial = D.view_change_feed_between(sh, dh, 4, 9).collect()
+    partial = D.view_change_feed_between(staff, edits, deals, changes, 4, 9).collect()
     assert as_bag(partial) == as_bag([r for r in feed if 4 < r.version <= 9])
     for v in range(1, 14):
         old, new = {(r[0], r[1]): r for r in view(v - 1)}, {(r[0], r[1]): r for r in view(v)}
