@@ -1,9 +1,9 @@
 """Keyword matching between a table of texts and a table of keywords.
 
 Both are semi-joins: a row is kept once however many keywords it matches.
-The join condition is not an equality, so Spark plans a nested-loop join;
-callers should reduce the text side first (for example to one row per file)
-so the loop sees few rows.
+Literal matching is an equality hash join on substrings. LIKE patterns have
+no equality form, so Spark plans a nested-loop join; callers reduce the text
+side first (for example to one row per file) so the loop sees few rows.
 """
 
 from __future__ import annotations
@@ -14,9 +14,30 @@ from pyspark.sql import functions as F
 
 def contains_any(df: DataFrame, column: str, keywords: DataFrame, keyword_col: str = "keyword") -> DataFrame:
     """Rows of ``df`` whose ``column`` contains a keyword as a literal,
-    case-sensitive substring. NULL keywords match nothing."""
-    kw = keywords.select(F.col(keyword_col).alias("_kw")).where(F.col("_kw").isNotNull())
-    return df.join(kw, F.contains(df[column], kw["_kw"]), "left_semi")
+    case-sensitive substring. NULL and empty keywords match nothing.
+
+    Planned as a hash semi-join, not a nested loop: each text emits its
+    substrings of every distinct keyword length and those are joined to the
+    keywords on equality. The set of lengths (collected to the driver) is
+    bounded by the longest text, and a text of n characters emits at most n
+    substrings per length.
+    """
+    kw = (keywords.select(F.col(keyword_col).alias("_kw"))
+          .where(F.col("_kw").isNotNull() & (F.length("_kw") > 0)).distinct())
+    lengths = sorted(r[0] for r in kw.select(F.length("_kw")).distinct().collect())
+    if not lengths:
+        return df.limit(0)
+    text = F.col(column)
+
+    def substrings(n: int):
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, n))
+
+    pieces = F.flatten(F.array(*[substrings(n) for n in lengths]))
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    hits = (keyed.select("_row", F.explode(F.array_distinct(pieces)).alias("_kw"))
+            .join(kw, "_kw", "left_semi").select("_row").distinct())
+    return keyed.join(hits, "_row", "left_semi").drop("_row")
 
 
 def like_any(df: DataFrame, column: str, keywords: DataFrame, keyword_col: str = "keyword") -> DataFrame:

@@ -53,3 +53,17 @@ def test_listing_reports_sizes_without_reading_content(spark, tmp_path):
     root = write_files(tmp_path, {"a/x.csv": ["héllo", ""], "b.csv": ["1"]})
     got = sorted((r.file_name, r.size_bytes) for r in list_files(spark, root).collect())
     assert got == [("a/x.csv", len("héllo".encode()) + 2), ("b.csv", 2)]
+
+
+def test_contains_any_matches_python_substring_search(spark):
+    from stagecraft.operators.matching import contains_any, like_any
+
+    texts = ["guest_data1_late_upload.csv", "guest_data2_late-upload.csv", "a%b", "x", None, "extra_extra", "DATA7"]
+    words = ["late_upload", "extra", "%", "much-longer-than-any-text-here", None, "", "data7", "a"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    kw = spark.createDataFrame([(w,) for w in words], "keyword string")
+    got = sorted(r.i for r in contains_any(df, "t", kw).collect())
+    want = sorted(i for i, t in enumerate(texts) if t is not None and any(w and w in t for w in words))
+    assert got == want
+    liked = sorted(r.i for r in like_any(df, "t", kw).collect())
+    assert 1 in liked and 0 in liked  # '_' is one character under LIKE
