@@ -34,10 +34,11 @@ def contains_any(df: DataFrame, column: str, keywords: DataFrame, keyword_col: s
         return F.transform(starts, lambda i: F.substring(text, i, n))
 
     pieces = F.flatten(F.array(*[substrings(n) for n in lengths]))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    hits = (keyed.select("_row", F.explode(F.array_distinct(pieces)).alias("_kw"))
-            .join(kw, "_kw", "left_semi").select("_row").distinct())
-    return keyed.join(hits, "_row", "left_semi").drop("_row")
+    # a match depends only on the text: find matching texts, then keep rows by text
+    matched = (df.select(column).distinct()
+               .select(column, F.explode(F.array_distinct(pieces)).alias("_kw"))
+               .join(kw, "_kw", "left_semi").select(column).distinct())
+    return df.join(matched, column, "left_semi")
 
 
 def like_any(df: DataFrame, column: str, keywords: DataFrame, keyword_col: str = "keyword") -> DataFrame:
