@@ -111,13 +111,15 @@ def quoted_field_count(line: Column) -> Column:
 
 def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: bool = False,
                      glob: str | None = None, path_regex: str | None = None,
-                     prefix: str | None = None, skip_blank: bool = False, sep: str = ",") -> DataFrame:
-    """CSV records after one header line per file, queried in place.
+                     prefix: str | None = None, skip_blank: bool = False, sep: str = ",",
+                     header_lines: int = 1) -> DataFrame:
+    """CSV records after ``header_lines`` (0 or 1) header lines per file,
+    queried in place.
 
     Returns ``file_name, line_no, file_row_number, line, f1..fn`` where
-    ``file_row_number`` counts records from 1 (the header is record 0) and
-    ``line_no`` is the physical line. With ``skip_blank`` empty lines are not
-    records and are not counted.
+    ``file_row_number`` counts records from 1 and ``line_no`` is the
+    physical line. With ``skip_blank`` empty lines are neither records nor
+    headers and are not counted.
     """
     keep = (F.col("line") != F.lit("")) if skip_blank else None
     lines = read_lines(spark, root, glob=glob, path_regex=path_regex, prefix=prefix,
@@ -127,8 +129,8 @@ def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: b
         lines = lines.withColumn("line_no", F.lit(None).cast(T.LongType()))
     else:
         lines = lines.withColumn("line_no", F.col("_rec"))
-    records = (lines.where(F.col("_rec") > 1)
-               .withColumn("file_row_number", F.col("_rec") - 1).drop("_rec"))
+    records = (lines.where(F.col("_rec") > header_lines)
+               .withColumn("file_row_number", F.col("_rec") - header_lines).drop("_rec"))
     if quoted:
         parsed = quoted_fields(F.col("line"), n_fields)
         cols = [parsed[f"f{i + 1}"].alias(f"f{i + 1}") for i in range(n_fields)]

@@ -150,3 +150,18 @@ def archive_deletes(spark: SparkSession, job_dir: str, archive_dir: str) -> Data
              .outputMode("append").trigger(availableNow=True).start(f"{archive_dir}/rows"))
     query.awaitTermination()
     return spark.read.parquet(f"{archive_dir}/rows")
+
+
+def pending_changes(spark: SparkSession, tables_dir: str, job_dir: str) -> DataFrame:
+    """Peek at the view changes not yet delivered by the consumer in
+    ``job_dir``: versions after the last delivered one, up to the latest in
+    the logs. Reading them consumes nothing; the next stream run delivers
+    them."""
+    try:
+        done = int(read_feed(spark, job_dir).agg(F.max("version")).first()[0] or 0)
+    except AnalysisException:  # nothing delivered yet
+        done = 0
+    staff, deals = S.read_staff(spark, tables_dir), D.read_deals(spark, tables_dir)
+    edits, changes = S.read_edits(spark, tables_dir), D.read_changes(spark, tables_dir)
+    latest = max(H.max_version(edits), H.max_version(changes))
+    return D.view_change_feed_between(staff, edits, deals, changes, done, latest)

@@ -67,3 +67,9 @@ def test_contains_any_matches_python_substring_search(spark):
     assert got == want
     liked = sorted(r.i for r in like_any(df, "t", kw).collect())
     assert 1 in liked and 0 in liked  # '_' is one character under LIKE
+
+
+def test_records_without_a_header_line(spark, tmp_path):
+    root = write_files(tmp_path, {"n.csv": ["a,1", "b,2"]})
+    recs = read_csv_records(spark, root, 2, header_lines=0)
+    assert sorted((r.file_row_number, r.f1, r.f2) for r in recs.collect()) == [(1, "a", "1"), (2, "b", "2")]

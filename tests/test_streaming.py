@@ -55,16 +55,20 @@ def test_staff_replay_and_view_feed_survive_restarts(spark, tmp_path):
     C.replay_staff_edits(spark, str(tables), job, max_files=1)
     C.consume_view_changes(spark, str(tables), feed_job, max_files=1)
     before = C.read_feed(spark, feed_job).count()
+    assert C.pending_changes(spark, str(tables), feed_job).count() == 0  # everything logged is delivered
     C.consume_view_changes(spark, str(tables), feed_job, max_files=1)  # nothing new: nothing delivered
     assert C.read_feed(spark, feed_job).count() == before
     # the rest of both logs arrives, then the jobs restart from their checkpoints
     edits.where(F.col("version") > latest // 3).write.mode("append").parquet(str(tables / "staff_edits.parquet"))
     changes.where(F.col("version") > latest // 3).write.mode("append").parquet(str(tables / "deal_changes.parquet"))
+    pending = C.pending_changes(spark, str(tables), feed_job)
+    assert pending.agg(F.min("version")).first()[0] > latest // 3  # peeking consumes nothing
     table = C.replay_staff_edits(spark, str(tables), job, max_files=1)
     assert as_bag(table.collect()) == as_bag(S.staff_as_of(staff, edits, latest).collect())
     feed = C.consume_view_changes(spark, str(tables), feed_job, max_files=1)
     want = D.view_change_feed(D.view_history(staff, edits, deals, changes))
     assert as_bag(feed.collect()) == as_bag(want.collect())
+    assert as_bag(pending.collect()) == as_bag(want.where(F.col("version") > latest // 3).collect())
     archive = C.archive_deletes(spark, feed_job, str(tmp_path / "archive"))
     again = C.archive_deletes(spark, feed_job, str(tmp_path / "archive"))
     assert archive.count() == again.count() == want.where("action = 'DELETE'").count()
