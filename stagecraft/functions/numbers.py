@@ -14,8 +14,3 @@ def is_integer_text(c: Column) -> Column:
 def to_decimal(c: Column, precision: int = 38, scale: int = 10) -> Column:
     """Text read as a decimal number, NULL when it is not one."""
     return c.try_cast(f"decimal({precision},{scale})")
-
-
-def round_half_up(c: Column, scale: int = 0) -> Column:
-    """Decimal rounding, halves away from zero (2.5 -> 3, -0.125 -> -0.13)."""
-    return F.round(c, scale)

@@ -52,7 +52,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
