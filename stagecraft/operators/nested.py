@@ -17,29 +17,30 @@ from stagecraft.session import ensure_checkpoint_dir
 
 
 def _quote(key: str) -> str:
-    return key.replace("\\", "\\\\").replace("'", "\\'")
+    """A member name for a JSON path in double quotes."""
+    return key.replace("\\", "\\\\").replace('"', '\\"')
 
 
 def field(v: Column, key: str, type_: str = "string") -> Column:
     """Member ``key`` of object ``v`` (case-sensitive), cast to ``type_``;
     NULL when absent or not castable."""
-    return F.expr(f"try_variant_get({_col_sql(v)}, '$[\"{_quote(key)}\"]', '{type_}')")
+    return F.try_variant_get(v, f'$["{_quote(key)}"]', type_)
 
 
 def element(v: Column, key: str, index: int, type_: str = "string") -> Column:
     """Element ``index`` of the array in member ``key``; NULL past the end
     or when the member is not an array."""
-    return F.expr(f"try_variant_get({_col_sql(v)}, '$[\"{_quote(key)}\"][{index}]', '{type_}')")
+    return F.try_variant_get(v, f'$["{_quote(key)}"][{index}]', type_)
 
 
 def as_array(v: Column, path: str = "$") -> Column:
     """The array at ``path`` as ``array<variant>``; NULL if it is not one."""
-    return F.expr(f"try_variant_get({_col_sql(v)}, '{path}', 'array<variant>')")
+    return F.try_variant_get(v, path, "array<variant>")
 
 
 def as_object(v: Column) -> Column:
     """The object ``v`` as ``map<string, variant>``; NULL if it is not one."""
-    return F.expr(f"try_variant_get({_col_sql(v)}, '$', 'map<string,variant>')")
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
 
 def spread(v: Column, key: str, n: int, scalar_fallback: bool = False) -> list[Column]:
@@ -52,11 +53,6 @@ def spread(v: Column, key: str, n: int, scalar_fallback: bool = False) -> list[C
     return cols
 
 
-def _col_sql(c: Column) -> str:
-    # a Column built from a name: reuse its SQL text inside expressions
-    return c._jc.toString()
-
-
 def flatten_leaves(docs: DataFrame, id_col: str, v_col: str, max_depth: int = 10_000) -> DataFrame:
     """One row per leaf of every document: ``id, path, depth, kind, value``.
 
@@ -74,13 +70,13 @@ def flatten_leaves(docs: DataFrame, id_col: str, v_col: str, max_depth: int = 10
         typed = typed.checkpoint(eager=True)
         kind = (F.when(F.col("_arr").isNotNull(), F.when(F.size("_arr") == 0, F.lit("empty_array")))
                 .when(F.col("_obj").isNotNull(), F.when(F.size("_obj") == 0, F.lit("empty_object")))
-                .otherwise(F.lower(F.expr("schema_of_variant(_v)"))))
+                .otherwise(F.lower(F.schema_of_variant(F.col("_v")))))
         scalar_kind = (F.when(F.col("_k") == "string", "string").when(F.col("_k") == "boolean", "boolean")
                        .when(F.col("_k") == "void", "null").otherwise("number"))
         done = (typed.withColumn("_k", kind).where(F.col("_k").isNotNull())
                 .select("_id", "path", "depth",
                         F.when(F.col("_k").startswith("empty_"), F.col("_k")).otherwise(scalar_kind).alias("kind"),
-                        F.when(F.col("_k") == "string", F.expr("variant_get(_v, '$', 'string')"))
+                        F.when(F.col("_k") == "string", F.variant_get(F.col("_v"), "$", "string"))
                         .otherwise(F.to_json(F.col("_v"))).alias("value")))
         leaves.append(done)
         arrays = typed.where(F.size("_arr") > 0).select(
