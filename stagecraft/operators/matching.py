@@ -45,5 +45,6 @@ def like_any(df: DataFrame, column: str, keywords: DataFrame, keyword_col: str =
     """Rows of ``df`` whose whole ``column`` matches ``'%' || keyword || '%'``
     as a LIKE pattern ('_' one character, '%' any run; no escape character)."""
     kw = keywords.select(F.col(keyword_col).alias("_kw")).where(F.col("_kw").isNotNull())
-    cond = F.expr(f"`{column}` LIKE concat('%', _kw, '%') ESCAPE '\u0001'")
+    # no escape character: every character but '%' and '_' matches itself
+    cond = F.like(df[column], F.concat(F.lit("%"), kw["_kw"], F.lit("%")), F.lit("\u0001"))
     return df.join(kw, cond, "left_semi")

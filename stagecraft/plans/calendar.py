@@ -84,10 +84,9 @@ def business_day_report(spark: SparkSession, log: DataFrame, version: int) -> Da
     pairs = pairs_as_of(log, version)
     return pairs.select(
         "id", "start_date", "end_date",
-        F.expr("calendar_days(start_date, end_date, true)").alias("including1"),
-        F.expr("calendar_days(start_date, end_date, false)").alias("excluding1"),
-        F.expr("business_days(start_date, end_date, true)").alias("including2"),
-        F.expr("business_days(start_date, end_date, false)").alias("excluding2"))
+        *[F.call_function(fn, F.col("start_date"), F.col("end_date"), F.lit(inclusive)).alias(name)
+          for fn, inclusive, name in (("calendar_days", True, "including1"), ("calendar_days", False, "excluding1"),
+                                      ("business_days", True, "including2"), ("business_days", False, "excluding2"))])
 
 
 def date_parse_errors(log: DataFrame) -> DataFrame:

@@ -247,12 +247,12 @@ def wide_column_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def times_three_sql_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = udfs.register_times_three(spark)
-    return _wide(spark, tables_dir).select("row_id", "c2", F.expr(f"{name}(c2)").alias("tripled"))
+    return _wide(spark, tables_dir).select("row_id", "c2", F.call_function(name, F.col("c2")).alias("tripled"))
 
 
 def times_three_python_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = udfs.register_times_three_python(spark)
-    return _wide(spark, tables_dir).select("row_id", "c2", F.expr(f"{name}(c2)").alias("tripled"))
+    return _wide(spark, tables_dir).select("row_id", "c2", F.call_function(name, F.col("c2")).alias("tripled"))
 
 
 # ----------------------------------------------------------------- products
