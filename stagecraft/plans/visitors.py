@@ -60,7 +60,7 @@ def typed_load(spark: SparkSession, stage_root: str, path_regex: str = DATA_FILE
 def keywords(spark: SparkSession, stage_root: str, keyword_file: str = KEYWORD_FILE) -> DataFrame:
     """Field 1 of every line after the header of the keyword file; an empty
     field is NULL."""
-    recs = read_csv_records(spark, stage_root, 1, prefix=keyword_file,
+    recs = read_csv_records(spark, stage_root, 1, prefix=keyword_file, glob=keyword_file.rsplit("/", 1)[-1],
                             path_regex=keyword_file.replace(".", "[.]"))
     return recs.select(F.col("f1").alias("keyword"))
 
