@@ -11,9 +11,11 @@ logged change. With a history:
 * the change feed of every version at once (v-1 -> v, for all v) is one join
   of stretch ends with stretch starts on (key, version).
 
-Histories are built with grouped aggregates and per-key windows over the log
-only (never over the whole base table), plus one join back to the base rows.
-Repeated log rows (identical in every column) count once.
+Histories are built from grouped aggregates over the log, per-key windows
+over the keys the log names (at most one row per key and version), and
+semi / anti joins against those keys: base rows the log never names pass
+through without a shuffle. Repeated log rows (identical in every column)
+count once.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagecraft.session import ensure_checkpoint_dir
+
 BASE_VERSION = -1  # valid_from of rows taken unchanged from the base table
 FROM, TO = "valid_from", "valid_to"
 
@@ -57,8 +61,6 @@ def as_of(history: DataFrame, version: int | Column) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, for histories
     that several steps read."""
-    from stagecraft.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -83,8 +85,6 @@ def field_updates_history(base: DataFrame, key: str, edits: DataFrame,
     order. Only keys named by the log are shuffled; the prepared log is
     checkpointed once because every step below reads it.
     """
-    from stagecraft.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(base.sparkSession)
     names = {c.lower(): c for c in field_types}
     # replayed rows need no separate pass: every step below is a min or a
@@ -173,8 +173,6 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     that resolves conditional updates then sees one row per version. Base
     rows of keys the log never names pass through without a shuffle.
     """
-    from stagecraft.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(base.sparkSession)
     # repeated rows cannot change the max_by aggregates below: no distinct pass
     ops = log.select(key, "version", order_col, "action", *value_cols)
