@@ -6,6 +6,8 @@ path relative to the stage root, e.g. ``visitors/part00/guest_data1.csv``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,8 +90,6 @@ def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
 def plain_fields(line: Column, n: int, sep: str = ",") -> list[Column]:
     """Fields 1..n of an unquoted delimited line: split at every ``sep``;
     a missing or empty field is NULL."""
-    import re
-
     parts = F.split(line, re.escape(sep), -1)
     return [F.nullif(F.get(parts, i), F.lit("")) for i in range(n)]
 
