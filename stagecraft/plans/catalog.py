@@ -27,7 +27,8 @@ def milk_update_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def milk_task_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return milk.task_counts(milk.update_rules_job(spark, tables_dir))
+    # counts the rules' output directly: one pass, no table written
+    return milk.task_counts(milk.update_rules(milk.read_milk(spark, tables_dir), milk.run_time_text()))
 
 
 def milk_typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
