@@ -57,6 +57,15 @@ def file_report(lines: DataFrame, recs: DataFrame) -> DataFrame:
         "first_error_line")
 
 
+def accepted_rows(spark: SparkSession, stage_root: str, glob: str = LOAD_GLOB) -> DataFrame:
+    """The rows the bulk load appends, as a plan: every record of each
+    selected file that has no erring record, in the target's columns."""
+    recs = contact_records(spark, stage_root, glob)
+    err = F.col("id_missing") | F.col("id_not_integer")
+    bad_files = recs.where(err).select("file_name").distinct()
+    return _target_rows(recs.join(bad_files, "file_name", "left_anti"))
+
+
 def bulk_load(spark: SparkSession, stage_root: str, glob: str = LOAD_GLOB,
               table_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load the files chosen by ``glob`` into a declared table, skipping every

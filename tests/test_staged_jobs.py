@@ -86,6 +86,8 @@ def test_contact_load_skips_whole_files(spark, stage, tmp_path):
                    "contacts/p/contact_batch_4-1.csv": ("LOADED", 0, 0, None)}
     rows = sorted((int(r.id), r.first_name, r.email2, r.gender) for r in table.collect())
     assert rows == [(1, "Ann", "Ann@Example.com", "F"), (1, "Ann", "ann@example.COM ", "F"), (2, "B, Jr", "", None)]
+    assert sorted(tuple(r) for r in contacts.accepted_rows(spark, stage).collect()) == sorted(
+        tuple(r) for r in table.collect())
     domains = {r.domain: (r.contacts, r.distinct_emails) for r in contacts.email_domains(table).collect()}
     assert domains == {"example.com": (2, 1), None: (1, 1)}
     top = contacts.preview_top(table, 2).collect()
