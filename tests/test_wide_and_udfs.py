@@ -81,3 +81,21 @@ def test_staff_and_deal_jobs_match_result_sql(spark, tmp_path):
     assert as_bag(loaded.collect()) == as_bag(duckdb_rows(staff.LOAD_BY_NAME_SQL, d))
     got = deals.dedup_changes(deals.read_changes(spark, d)).collect()
     assert as_bag(got) == as_bag(duckdb_rows(deals.DEDUP_CHANGES_SQL, d))
+
+
+def test_ordered_concat_joins_chunks_in_order(spark):
+    from stagecraft.operators.reshape import ordered_concat
+
+    rows = [("f", i, None if i % 4 == 0 else f"v{i}") for i in range(1, 30)] + [("g", 1, None)]
+    df = spark.createDataFrame(rows, "k string, n bigint, v string")
+    got = {r.k: r.text for r in ordered_concat(df, ["k"], "n", "v", chunk_rows=3).collect()}
+    assert got == {"f": " ".join(v for _, _, v in rows[:-1] if v is not None), "g": ""}
+
+
+def test_global_numbering_with_one_hot_leading_value(spark):
+    # every row shares the first sort key: the tie-breaker still spreads and orders them
+    df = spark.range(0, 2000).select(F.lit(None).cast("int").alias("g"), (F.col("id") * 7 % 2000).alias("k"))
+    got = global_row_number(df, [F.col("g").asc_nulls_last(), F.col("k")], "n", partitions=8)
+    rows = got.collect()
+    assert sorted(r.n for r in rows) == list(range(1, 2001))
+    assert all(r.n == r.k + 1 for r in rows)
