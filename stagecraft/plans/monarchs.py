@@ -107,3 +107,26 @@ BAD_DOCS_SQL = """
 SELECT doc_id, file_name, CASE WHEN NOT json_valid(body) THEN 'invalid_json' ELSE 'not_array' END AS reason
 FROM royal_docs WHERE NOT json_valid(body) OR json_type(body) <> 'ARRAY'
 """
+
+# Dates as the table reads them: ISO or month/day/year, otherwise NULL.
+_DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+             "WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+             "THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END")
+HOUSE_SUMMARY_SQL = f"""
+WITH d AS (SELECT doc_id, body FROM royal_docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (SELECT unnest(json_extract(body, '$[*]')) AS era FROM d),
+h AS (SELECT json_extract_string(era, '$.Era') AS era_name,
+             unnest(json_extract(era, '$.Houses[*]')) AS house FROM e),
+m AS (SELECT era_name, json_extract_string(house, '$.House') AS house_name,
+             unnest(json_extract(house, '$.Monarchs[*]')) AS mon FROM h),
+v AS (SELECT era_name, house_name,
+             json_extract_string(mon, '$."Start of Reign"') AS s, json_extract_string(mon, '$."End of Reign"') AS e,
+             TRY_CAST(trim(replace(lower(json_extract_string(mon, '$."Age at Time of Death"')), 'years', ''))
+                      AS BIGINT) AS age
+      FROM m)
+SELECT era_name AS era, house_name AS house, count(*) AS monarchs,
+       min({_DATE_SQL.format(c='s')}) AS first_reign_start, max({_DATE_SQL.format(c='e')}) AS last_reign_end,
+       CAST(avg(age) AS DOUBLE) AS avg_age
+FROM v GROUP BY era_name, house_name
+"""

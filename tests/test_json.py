@@ -76,3 +76,9 @@ def test_variant_walk_agrees_apart_from_number_text(spark):
     by_variant = {(r.path, r.kind) for r in flatten_leaves(good, "doc_id", "v").collect()}
     by_text = {(r.path, r.kind) for r in monarchs.leaves(docs(spark)).where("doc_id = 1").collect()}
     assert by_variant == by_text
+
+
+def test_house_summary_matches_result_sql(spark):
+    for d in (data_dir("sf0.01"), data_dir("odd")):
+        got = monarchs.house_summary(monarchs.monarch_rows(monarchs.read_docs(spark, d))).collect()
+        assert as_bag(got) == as_bag(duckdb_rows(monarchs.HOUSE_SUMMARY_SQL, d))
