@@ -130,3 +130,45 @@ SELECT era_name AS era, house_name AS house, count(*) AS monarchs,
        CAST(avg(age) AS DOUBLE) AS avg_age
 FROM v GROUP BY era_name, house_name
 """
+
+_START = """json_extract_string(mon, '$."Start of Reign"')"""
+_END = """json_extract_string(mon, '$."End of Reign"')"""
+MONARCH_TABLE_SQL = f"""
+WITH d AS (SELECT doc_id, body FROM royal_docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (SELECT doc_id, i AS era_pos, json_extract(body, '$[' || i || ']') AS era
+      FROM d, range(CAST(json_array_length(body) AS BIGINT)) t(i)),
+h AS (SELECT doc_id, era_pos, era, i AS house_pos, json_extract(era, '$.Houses[' || i || ']') AS house
+      FROM e, range(CAST(coalesce(json_array_length(era, '$.Houses'), 0) AS BIGINT)) t(i)),
+m AS (SELECT doc_id, era_pos, house_pos, era, house, i AS mon_pos,
+             json_extract(house, '$.Monarchs[' || i || ']') AS mon
+      FROM h, range(CAST(coalesce(json_array_length(house, '$.Monarchs'), 0) AS BIGINT)) t(i)),
+v AS (
+  SELECT doc_id, era_pos, house_pos, mon_pos,
+         json_extract_string(era, '$.Era') AS era, json_extract_string(house, '$.House') AS house,
+         json_extract_string(mon, '$.Name') AS name,
+         json_extract_string(mon, '$.Nickname[0]') AS nickname_1,
+         json_extract_string(mon, '$.Nickname[1]') AS nickname_2,
+         json_extract_string(mon, '$.Nickname[2]') AS nickname_3,
+         {_DATE_SQL.format(c="json_extract_string(mon, '$.Birth')")} AS birth,
+         json_extract_string(mon, '$."Place of Birth"') AS place_of_birth,
+         {_DATE_SQL.format(c=_START)} AS start_of_reign,
+         CASE WHEN json_type(mon, '$."Consort/Queen Consort"') = 'ARRAY'
+              THEN json_extract_string(mon, '$."Consort/Queen Consort"[0]')
+              ELSE json_extract_string(mon, '$."Consort/Queen Consort"') END AS queen_or_queen_consort_1,
+         json_extract_string(mon, '$."Consort/Queen Consort"[1]') AS queen_or_queen_consort_2,
+         json_extract_string(mon, '$."Consort/Queen Consort"[2]') AS queen_or_queen_consort_3,
+         {_DATE_SQL.format(c=_END)} AS end_of_reign,
+         json_extract_string(mon, '$.Duration') AS duration,
+         {_DATE_SQL.format(c="json_extract_string(mon, '$.Death')")} AS death,
+         TRY_CAST(trim(replace(lower(json_extract_string(mon, '$."Age at Time of Death"')), 'years', ''))
+                  AS BIGINT) AS age_at_the_time_of_death_years,
+         json_extract_string(mon, '$."Place of Death"') AS place_of_death,
+         json_extract_string(mon, '$."Burial Place"') AS burial_place
+  FROM m)
+SELECT row_number() OVER (ORDER BY birth NULLS LAST, doc_id, era_pos, house_pos, mon_pos) AS id,
+       row_number() OVER (PARTITION BY house ORDER BY doc_id, era_pos, house_pos, mon_pos) AS inter_house_id,
+       era, house, name, nickname_1, nickname_2, nickname_3, birth, place_of_birth, start_of_reign,
+       queen_or_queen_consort_1, queen_or_queen_consort_2, queen_or_queen_consort_3, end_of_reign, duration,
+       death, age_at_the_time_of_death_years, place_of_death, burial_place
+FROM v
+"""

@@ -82,3 +82,9 @@ def test_house_summary_matches_result_sql(spark):
     for d in (data_dir("sf0.01"), data_dir("odd")):
         got = monarchs.house_summary(monarchs.monarch_rows(monarchs.read_docs(spark, d))).collect()
         assert as_bag(got) == as_bag(duckdb_rows(monarchs.HOUSE_SUMMARY_SQL, d))
+
+
+def test_monarch_table_matches_result_sql(spark, tmp_path):
+    for i, d in enumerate((data_dir("sf0.01"), data_dir("odd"))):
+        got = monarchs.monarch_table(spark, monarchs.read_docs(spark, d), out_path=str(tmp_path / f"m{i}")).collect()
+        assert as_bag(got) == as_bag(duckdb_rows(monarchs.MONARCH_TABLE_SQL, d))
