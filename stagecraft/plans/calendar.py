@@ -125,11 +125,10 @@ WHERE bs OR be
 
 PAIRS_AT_MIDPOINT_SQL = f"""
 WITH v AS (SELECT max(version) // 2 AS v FROM range_loads),
-last AS (SELECT pair_id, arg_max(action, (version, entry_id)) AS action,
-                arg_max(start_date, (version, entry_id)) AS s, arg_max(end_date, (version, entry_id)) AS e
+last AS (SELECT pair_id, arg_max({{'a': action, 's': start_date, 'e': end_date}}, (version, entry_id)) AS r
          FROM range_loads, v WHERE version <= v.v GROUP BY pair_id)
-SELECT pair_id AS id, {_PARSE.format(c='s')} AS start_date, {_PARSE.format(c='e')} AS end_date
-FROM last WHERE action = 'INSERT'
+SELECT pair_id AS id, {_PARSE.format(c='r.s')} AS start_date, {_PARSE.format(c='r.e')} AS end_date
+FROM last WHERE r.a = 'INSERT'
 """
 
 BUSINESS_DAYS_AT_MIDPOINT_SQL = f"""
