@@ -160,3 +160,10 @@ NET_CHANGES_SQL = _changes_sql(_as_of_sql(f"{_LATEST_EDIT} // 2"), _as_of_sql(_L
 TRACKED_CHANGES_SQL = _changes_sql(
     f"SELECT {KEY}, dept, job_title FROM ({_as_of_sql('0')})",
     f"SELECT {KEY}, dept, job_title FROM ({_as_of_sql(_LATEST_EDIT)})", [KEY], [KEY, *TRACKED], TRACKED)
+
+SCHEMA_ROWS_SQL = """
+SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                                   ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns WHERE table_name = 'staff'
+"""

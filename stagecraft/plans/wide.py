@@ -64,3 +64,4 @@ COLUMN_TOTALS_SQL = (
     + ", ".join(f"CAST(sum(c{i}) AS DECIMAL(38,0))" for i in range(1, 101))
     + "] AS column_totals FROM wide_readings")
 TIMES_THREE_SQL = "SELECT row_id, c2, c2 * 3 AS tripled FROM wide_readings"
+STAR_RENAME_SQL = "SELECT c1, c2, * RENAME (c1 AS rename_c1, c2 AS rename_c2) FROM wide_readings"

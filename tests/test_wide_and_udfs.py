@@ -99,3 +99,11 @@ def test_global_numbering_with_one_hot_leading_value(spark):
     rows = got.collect()
     assert sorted(r.n for r in rows) == list(range(1, 2001))
     assert all(r.n == r.k + 1 for r in rows)
+
+
+def test_schema_rows_and_star_rename_match_result_sql(spark):
+    d = data_dir("sf0.01")
+    assert as_bag(staff.schema_rows(spark, d).collect()) == as_bag(duckdb_rows(staff.SCHEMA_ROWS_SQL, d))
+    renamed = wide.star_rename(read_table(spark, d, "wide_readings"), {"c1": "rename_c1", "c2": "rename_c2"})
+    assert renamed.columns[:5] == ["c1", "c2", "row_id", "rename_c1", "rename_c2"]
+    assert as_bag(renamed.collect()) == as_bag(duckdb_rows(wide.STAR_RENAME_SQL, d))
