@@ -12,6 +12,8 @@ from stagecraft.plans import monarchs
 from stagecraft.sources.files import read_json_documents
 from stagecraft.sources.tables import session_table
 
+from .conftest import data_dir
+
 
 def test_update_sees_old_row_and_skips_null_predicates(spark):
     df = spark.createDataFrame([(1, 10, "a"), (2, None, "b"), (3, 30, "c")], "k int, v int, s string")
@@ -52,3 +54,13 @@ def test_json_documents_and_session_table(spark, tmp_path):
     assert names == ["N"]
     held = session_table(bodies, "docs_for_test")
     assert spark.sql("SELECT count(*) AS n FROM docs_for_test").first().n == held.count() == 2
+
+
+def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
+    from stagecraft.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    assert "join_view_changes" in capsys.readouterr().out.split()
+    assert main(["wide_rollup_three_keys", data_dir("sf0.001"), str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["c1", "c2", "c3", "sum_c100"]
+    assert len(jobs()) == 51  # every job over a tables folder; staged-file jobs take a stage folder
