@@ -167,3 +167,10 @@ SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' TH
        CAST(ordinal_position AS INTEGER) AS position
 FROM information_schema.columns WHERE table_name = 'staff'
 """
+
+# Each record as JSON text in column order, NULL members left out.
+RECORDS_AS_OBJECTS_SQL = (
+    "SELECT employee_id, '{' || concat_ws(',', "
+    + ", ".join(f"CASE WHEN {c} IS NOT NULL THEN '\"{c}\":' || CAST(to_json({c}) AS VARCHAR) END"
+                for c in STAFF_COLUMNS)
+    + ") || '}' AS record FROM staff")

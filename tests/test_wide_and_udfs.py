@@ -107,3 +107,9 @@ def test_schema_rows_and_star_rename_match_result_sql(spark):
     renamed = wide.star_rename(read_table(spark, d, "wide_readings"), {"c1": "rename_c1", "c2": "rename_c2"})
     assert renamed.columns[:5] == ["c1", "c2", "row_id", "rename_c1", "rename_c2"]
     assert as_bag(renamed.collect()) == as_bag(duckdb_rows(wide.STAR_RENAME_SQL, d))
+
+
+def test_records_as_objects_match_result_sql(spark):
+    for d in (data_dir("sf0.01"), data_dir("odd")):
+        got = staff.records_as_objects(staff.read_staff(spark, d)).collect()
+        assert as_bag(got) == as_bag(duckdb_rows(staff.RECORDS_AS_OBJECTS_SQL, d))
