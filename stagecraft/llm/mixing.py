@@ -9,8 +9,8 @@ documents can carry a small source far off its target, so every source tries
 several seeds and keeps the one that comes nearest.
 
 Only sums per source are shuffled, with partial sums first, so a source with
-a third of all rows costs no more than others. The table of sources is joined
-back as Spark sees fit; nothing is collected but three sums at a time.
+a third of all rows costs no more than others. The table of targets is broadcast
+while it is short, and joined with skewed sources split beyond that.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from stagecraft.llm.words import text_of
 from stagecraft.operators.numbering import global_row_number
 from stagecraft.session import ensure_checkpoint_dir
 
+#: Up to so many sources, the table of targets is sent to every task.
+BROADCAST_SOURCES = 50_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -73,14 +76,16 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_rate: flo
     targets = source_targets(sizes, weights, max_rate).select(
         F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target")).checkpoint()
+    few = targets.count() <= BROADCAST_SOURCES
+    spread = F.broadcast if few else (lambda table: table)  # else skewed sources are split by the join
     same = F.col("source").eqNullSafe(F.col("mix_source"))
-    taken = sizes.join(targets, same).groupBy("mix_source", "mix_target").agg(
+    taken = sizes.join(spread(targets), same).groupBy("mix_source", "mix_target").agg(
         *[F.sum(F.col("size") * _copies(F.lit(k))).alias(f"_{k}") for k in range(seeds)])
     tries = F.array(*[F.struct(F.abs(F.col(f"_{k}") - F.col("mix_target")).alias("off"), F.lit(k).alias("seed"))
                       for k in range(seeds)])
     best = taken.select(F.col("mix_source").alias("_source"), F.array_min(tries)["seed"].alias("_seed"))
     sources = targets.join(best, F.col("mix_source").eqNullSafe(F.col("_source"))).drop("_source")
-    return (docs.withColumn("mix_size", word_count(F.col("text"))).join(sources, same)
+    return (docs.withColumn("mix_size", word_count(F.col("text"))).join(spread(sources), same)
             .withColumn("mix_copies", _copies(F.col("_seed"))).drop("mix_source", "_seed"))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.llm import decontaminate, line_runs, mixing, near_duplicates, secrets, toxicity
+from stagecraft.llm import decontaminate, language_model, line_runs, mixing, near_duplicates, neighbours, repeated_strings, secrets, toxicity, wrappers
 from stagecraft.sources.tables import read_table
 
 
@@ -40,3 +40,24 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), n=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    docs = read_table(spark, root, "documents")
+    held = F.coalesce(held_out(7, 2), F.lit(False))
+    model, words = language_model.fit_language_model(docs.where(~held))
+    return language_model.text_scores(docs, model, words).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    return wrappers.page_texts(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_strings.string_report(read_table(spark, root, "documents"))

@@ -113,6 +113,14 @@ def word_slices(texts: pa.Array, word_bytes: np.ndarray, size: int = SLICE_BYTES
                     start, end, SubstringHashes(data)(start, end), row_word)
 
 
+def pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The substrings of ``data`` as a binary column."""
+    offsets = np.zeros(len(start) + 1, np.int32)
+    np.cumsum(end - start, out=offsets[1:])
+    at = np.repeat(start - offsets[:-1], end - start) + np.arange(offsets[-1])
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
+
+
 def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` neighbouring hashes, by first position."""
     n = max(0, len(hashes) - length + 1)
