@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagecraft.llm.words import NOT_SPACE, mixed, runs_of, text_of, word_slices
@@ -96,16 +96,36 @@ def _outlines(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> Data
         outlined, "doc_id bigint, n_shingles bigint, set_hash bigint, prefix array<bigint>, signature binary")
 
 
-def _full_sets(docs: DataFrame, n: int) -> DataFrame:
+def _id_filter(ids: DataFrame, most_bits: int = 1 << 27) -> np.ndarray:
+    """A bitmap of hashed ids: about sixteen bits for each, within a bound. It
+    may let others pass, never the other way round."""
+    n = ids.count()
+    bits = min(most_bits, max(1 << 12, 1 << (16 * n).bit_length()))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = ids.groupBy((bit / 32).cast("long").alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("word")).toPandas()
+    out = np.zeros(bits // 32, np.uint32)
+    out[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64)
+    return out
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """The sets of the given documents, and perhaps a few others. Texts are not moved."""
+    passes = _id_filter(ids)
+    bits = 32 * len(passes)
+
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((passes[bit // 32] >> (bit % 32).astype(np.uint32) & 1).astype(bool)))
             for at in range(0, batch.num_rows, 500):
                 sets = list(shingle_sets(batch.column("text")[at:at + 500], n))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[at:at + 500].cast(pa.int64()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(made, "doc_id bigint, shingles array<bigint>")
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("bit")).mapInArrow(
+        made, "doc_id bigint, shingles array<bigint>")
 
 
 def _bits(signatures: pa.Array) -> np.ndarray:
@@ -246,8 +266,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sketches = distinct.select("doc_id", "n_shingles", "signature")
 
     postings = distinct.select(F.explode("prefix").alias("shingle"), "doc_id")
-    groups = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = postings.join(groups.select("shingle", "first"), "shingle").checkpoint()
+    # one row per document and n-gram: even an n-gram of every document is a small part of them
+    group = Window.partitionBy("shingle")
+    shared = (postings.withColumn("first", F.min("doc_id").over(group)).withColumn("last", F.max("doc_id").over(group))
+              .where("first < last").select("shingle", "doc_id", "first").checkpoint())
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -286,7 +308,7 @@ def _checked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     """The true links among ``pairs``, by the full sets of their documents only."""
     pairs = pairs.checkpoint()
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = _full_sets(docs.join(ends, "doc_id", "left_semi"), n).checkpoint()
+    sets = _full_sets(docs, ends, n).checkpoint()
     return _true_links(pairs, sets, percent).checkpoint()
 
 
