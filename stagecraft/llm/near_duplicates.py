@@ -27,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagecraft.llm.words import NOT_SPACE, mixed, runs_of, text_of, word_slices
+from stagecraft.llm.words import NOT_SPACE, mixed, runs_of, some_rows, text_of, word_slices
 from stagecraft.operators.components import connected_components
 from stagecraft.session import ensure_checkpoint_dir
 
+#: Least width of a set's bitmap; larger sets have at least twice as many bits as n-grams.
 SIGNATURE_BITS = 1024
 BLOCK = 1000
 LEAF = 32
@@ -59,15 +60,15 @@ def common_shingles(docs: DataFrame, n: int, sample_rows: int = 4000, most: int
                 shingle, seen = np.unique(np.concatenate(sets), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(seen)], ["shingle", "n"])
 
-    sample = docs.select("text").where(F.length("text") < 20_000).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = (sample.mapInArrow(counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = (some_rows(docs.select("doc_id", "text"), "doc_id", sample_rows).select("text").mapInArrow(counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
             .where("n > 2").orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE_BITS, np.uint8)
-    bits[shingles & np.uint64(SIGNATURE_BITS - 1)] = 1
+    width = max(SIGNATURE_BITS, 1 << (2 * len(shingles)).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[shingles & np.uint64(width - 1)] = 1
     return np.packbits(bits).tobytes()
 
 
@@ -128,23 +129,55 @@ def _full_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
         made, "doc_id bigint, shingles array<bigint>")
 
 
-def _bits(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(-1, SIGNATURE_BITS // 64)
+class Bitmaps:
+    """Bitmaps of different widths (powers of two), by place."""
 
+    def __init__(self, signatures: list[bytes]):
+        size = np.array([len(x) // 8 for x in signatures], np.int64)
+        self.width, self.place, self.rows = size, np.zeros(len(size), np.int64), {}
+        for width in np.unique(size).tolist():
+            own = np.flatnonzero(size == width)
+            self.place[own] = np.arange(len(own))
+            self.rows[width] = np.frombuffer(b"".join(signatures[i] for i in own), np.uint64).reshape(-1, width)
 
-def _may_agree(size_x, size_y, bits_x, bits_y, percent: int) -> np.ndarray:
+    def folded(self, at: np.ndarray, width: int, to: int) -> np.ndarray:
+        """Rows of one width, narrowed: places that differ by ``to`` become one."""
+        rows = self.rows[width][self.place[at]]
+        return rows if width == to else np.bitwise_or.reduce(rows.reshape(len(at), -1, to), axis=1)
+
+    def least(self) -> np.ndarray:
+        """All bitmaps in the least width."""
+        out = np.zeros((len(self.width), SIGNATURE_BITS // 64), np.uint64)
+        for width in self.rows:
+            own = np.flatnonzero(self.width == width)
+            out[own] = self.folded(own, width, SIGNATURE_BITS // 64)
+        return out
+
+
+def _may_agree(size_x: np.ndarray, size_y: np.ndarray, bits_x: Bitmaps, x: np.ndarray, bits_y: Bitmaps, y: np.ndarray,
+               percent: int) -> np.ndarray:
     """An n-gram whose bit the other set lacks isn't in it."""
-    lost_x = np.bitwise_count(bits_x & ~bits_y).sum(axis=1, dtype=np.int64)
-    lost_y = np.bitwise_count(bits_y & ~bits_x).sum(axis=1, dtype=np.int64)
-    both = np.minimum(size_x - lost_x, size_y - lost_y)
-    return 100 * both >= percent * (size_x + size_y - both)
+    keep = 100 * np.minimum(size_x, size_y) >= percent * np.maximum(size_x, size_y)
+    both = bits_x.width[x] * (1 << 32) + bits_y.width[y]
+    for widths in np.unique(both[keep]).tolist():
+        own = np.flatnonzero(keep & (both == widths))
+        wide_x, wide_y = widths >> 32, widths & 0xFFFFFFFF
+        for at in range(0, len(own), 1024):
+            part = own[at:at + 1024]
+            a = bits_x.folded(x[part], wide_x, min(wide_x, wide_y))
+            b = bits_y.folded(y[part], wide_y, min(wide_x, wide_y))
+            most = np.minimum(size_x[part] - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                              size_y[part] - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+            keep[part] = 100 * most >= percent * (size_x[part] + size_y[part] - most)
+    return keep
 
 
 class SignatureTree:
     """A binary tree over sets in order of size."""
 
-    def __init__(self, sizes: np.ndarray, classes: np.ndarray, bits: np.ndarray):
-        self.sizes, self.classes, self.bits = sizes, classes, bits
+    def __init__(self, sizes: np.ndarray, classes: np.ndarray, signatures: list[bytes]):
+        self.sizes, self.classes, self.bitmaps = sizes, classes, Bitmaps(signatures)
+        bits = self.bits = self.bitmaps.least()
         # n-grams beyond one for each bit
         self.extra = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self._nodes: dict[tuple[int, int], tuple] = {}
@@ -185,7 +218,7 @@ def tree_pairs(one: SignatureTree, two: SignatureTree, percent: int) -> Iterator
             if one is two:
                 new &= x < y
             x, y = x[new], y[new]
-            keep = _may_agree(one.sizes[x], two.sizes[y], one.bits[x], two.bits[y], percent)
+            keep = _may_agree(one.sizes[x], two.sizes[y], one.bitmaps, x, two.bitmaps, y, percent)
             yield x[keep], y[keep]
         else:
             first = [(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > LEAF else [(a, b)]
@@ -208,14 +241,14 @@ def _searched(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         if last:
             ids, sizes, classes, block = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "class", "block"))
             done = int(new[last]) if last < len(new) else table.num_rows
-            bits = _bits(table["signature"][:done])
+            signatures = table["signature"][:done].to_pylist()
             found = []
             for start, stop in zip(new[:last], np.append(new[1:], table.num_rows)[:last], strict=True):
                 sides = []
                 for b in dict.fromkeys((int(key[1, start]), int(key[2, start]))):
                     at = start + np.flatnonzero(block[start:stop] == b)
                     at = at[np.argsort(sizes[at], kind="stable")]
-                    sides.append((at, SignatureTree(sizes[at], classes[at], bits[at])) if len(at) else None)
+                    sides.append((at, SignatureTree(sizes[at], classes[at], [signatures[i] for i in at])) if len(at) else None)
                 if None not in sides:
                     (at_x, one), (at_y, two) = sides[0], sides[-1]
                     found += [(at_x[x], at_y[y]) for x, y in tree_pairs(one, two, percent)]
@@ -273,8 +306,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = np.arange(batch.num_rows)
             keep = _may_agree(*(batch.column(c).to_numpy() for c in ("size_a", "size_b")),
-                              *(_bits(batch.column(c)) for c in ("bits_a", "bits_b")), percent)
+                              Bitmaps(batch.column("bits_a").to_pylist()), place,
+                              Bitmaps(batch.column("bits_b").to_pylist()), place, percent)
             yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
     stars = (shared.where("first < doc_id").select(F.col("first").alias("src"), F.col("doc_id").alias("dst")).distinct()

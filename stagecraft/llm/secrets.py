@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecraft.llm.words import text_of
+from stagecraft.llm.words import some_rows, text_of
 from stagecraft.session import ensure_checkpoint_dir
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -106,9 +106,9 @@ def secret_spans(docs: DataFrame, least_ratio: float = 1.5, sample_rows: int = 2
 
     ``base`` are the patterns' matches; ``added`` are tokens whose mean ratio
     is at least ``least_ratio`` and that touch no span of ``base``. NULL and
-    empty texts have none. The ``sample_rows`` documents with the smallest hash
-    of their id give the ordinary words, and the secrets of as many documents
-    the random strings; without any of either, nothing is added.
+    empty texts have none. About ``sample_rows`` documents, chosen by a hash of
+    their id, give the ordinary words, and the secrets of as many the random
+    strings; without any of either, nothing is added.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = text_of()
@@ -117,10 +117,10 @@ def secret_spans(docs: DataFrame, least_ratio: float = 1.5, sample_rows: int = 2
         "doc_id", pattern_spans(text, ASSIGN, 0, 6, 1).alias("_0"), pattern_spans(text, ACCESS, 1).alias("_1"),
         pattern_spans(text, HEX, 2).alias("_2"), pattern_spans(text, TOKEN, 3).alias("_3")).select(
         "doc_id", F.concat("_0", "_1", "_2").alias("base"), F.col("_3").alias("added")).checkpoint()
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    random = found.where(F.size("base") > 0).orderBy(*by_hash).limit(sample_rows).select(F.explode("base.value").alias("value"))
-    ordinary = docs.select("doc_id", "text").orderBy(*by_hash).limit(sample_rows).select(
-        F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]*"), F.lit(0))).alias("value"))
+    random = some_rows(found.where(F.size("base") > 0), "doc_id", sample_rows).select(F.explode("base.value").alias("value"))
+    ordinary = some_rows(docs.select("doc_id", "text"), "doc_id", sample_rows).select(
+        F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]*"), F.lit(0))).alias("value")).where(
+        F.length("value") < 20)  # what is judged doesn't train
     ratio = fit_spelling(random, ordinary)
     new = F.filter("added", lambda x: (ratio.score(x["value"]) >= least_ratio) & ~F.exists(
         "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -133,3 +133,9 @@ def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
 def text_of(name: str = "text") -> Column:
     """The text with NULL read as empty."""
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def some_rows(table: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by a hash of ``key``: the same ones each time."""
+    share = min(1.0, rows / max(1, table.count()))
+    return table.where(F.pmod(F.xxhash64(F.lit(5), key), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
