@@ -10,7 +10,7 @@ connect. No link is lost:
    that share such an n-gram are compared.
 3. Among those, each is first compared with the group's first document. True
    links join most copies into classes at once, without looking at pairs.
-4. Groups that still span several classes are searched by signature trees. A
+4. Groups of similar size that still span several classes are searched by signature trees. A
    node holds the range of its sets' sizes and the union of their bitmaps. Two
    nodes are followed down together only while some pair below them could still
    agree enough and isn't in one class yet. Large groups are cut into blocks,
@@ -20,6 +20,7 @@ connect. No link is lost:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -319,7 +320,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     classes = _classes(links)
 
     # groups of several classes; those with the same documents are searched once
-    open_ = shared.select("shingle", "doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    # sets that can agree have sizes in one band or in neighbouring ones
+    band = F.floor(F.ln("n_shingles") / F.lit(math.log(100 / percent)))
+    open_ = (shared.select("shingle", "doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+             .join(sketches.select("doc_id", "n_shingles"), "doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
+             .select(F.xxhash64("shingle", "band").alias("shingle"), "doc_id", "class"))
     several = (open_.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"),
                                             F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("a < b")
                .groupBy("who", "n").agg(F.min("shingle").alias("shingle")).select("shingle", "n"))
