@@ -1,8 +1,8 @@
 """Scalar functions registered for SQL use.
 
 SQL functions with an expression body are inlined by the optimizer and run
-inside whole-stage code generation; the Python variant is an Arrow-batched
-pandas UDF (vectorized, one call per batch rather than per row).
+inside whole-stage code generation; the Python variant is an Arrow UDF
+(vectorized, one call per batch rather than per row).
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import sys
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
 from stagecraft.functions.dates import _MONDAY
@@ -29,12 +30,14 @@ def register_times_three(spark: SparkSession, name: str = "times_three") -> str:
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-@pandas_udf(LongType())
-def times_three_vectorized(i: pd.Series) -> pd.Series:
-    return i * 3
 
+@arrow_udf(LongType())
+def times_three_vectorized(i: pa.Array) -> pa.Array:
+    # Arrow keeps 64-bit integers exact beside NULLs
+    return pc.multiply(i, pa.scalar(3, pa.int64()))
 
-def register_times_three_python(spark: SparkSession, name: str = "times_three_python") -> str:
+
+def register_times_three_python(spark: SparkSession, name: str = "times_three") -> str:
     """Python implementation of ``times_three``, registered for SQL."""
     spark.udf.register(name, times_three_vectorized)
     return name

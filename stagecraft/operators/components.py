@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stagecraft.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Return ``node, component`` with ``component`` = smallest node of the
     component. ``nodes`` has column ``node``; ``edges`` has ``src, dst``
     (direction ignored). Nodes must be comparable and non-NULL."""
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     und = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (und.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_nl")))
         step = (labels.join(from_neighbours, "node", "left")
@@ -38,4 +38,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")

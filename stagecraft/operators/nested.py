@@ -53,7 +53,7 @@ def spread(v: Column, key: str, n: int, scalar_fallback: bool = False) -> list[C
     return cols
 
 
-def flatten_leaves(docs: DataFrame, id_col: str, v_col: str, max_depth: int = 10_000) -> DataFrame:
+def flatten_leaves(docs: DataFrame, id_col: str, v_col: str) -> DataFrame:
     """One row per leaf of every document: ``id, path, depth, kind, value``.
 
     A leaf is a string, number, boolean, null, empty array or empty object.
@@ -65,7 +65,7 @@ def flatten_leaves(docs: DataFrame, id_col: str, v_col: str, max_depth: int = 10
     frontier = docs.select(F.col(id_col).alias("_id"), F.lit("$").alias("path"), F.lit(0).alias("depth"),
                            F.col(v_col).alias("_v"))
     leaves = []
-    for _ in range(max_depth):
+    while True:
         typed = frontier.select("*", as_array(F.col("_v")).alias("_arr"), as_object(F.col("_v")).alias("_obj"))
         typed = typed.checkpoint(eager=True)
         kind = (F.when(F.col("_arr").isNotNull(), F.when(F.size("_arr") == 0, F.lit("empty_array")))
@@ -107,40 +107,48 @@ class _Number(str):
     """A JSON number kept as its document text."""
 
 
-def _walk(value, path: str, depth: int, out: list) -> None:
-    if isinstance(value, list) and value:
-        for i, child in enumerate(value):
-            _walk(child, f"{path}[{i}]", depth + 1, out)
-    elif isinstance(value, dict) and value:
-        for key, child in value.items():
-            _walk(child, f'{path}["{key}"]', depth + 1, out)
-    elif isinstance(value, _Number):
-        out.append((path, depth, "number", str(value)))
-    elif isinstance(value, str):
-        out.append((path, depth, "string", value))
-    elif isinstance(value, bool):
-        out.append((path, depth, "boolean", "true" if value else "false"))
-    elif value is None:
-        out.append((path, depth, "null", "null"))
-    else:
-        out.append((path, depth, "empty_array" if isinstance(value, list) else "empty_object",
-                    "[]" if isinstance(value, list) else "{}"))
-
-
-def _leaf_batches(batches):
+def _walk(value):
+    """Leaves in document order as (path, depth, kind, text). Open containers
+    wait on a stack of their own, so nesting has no limit here."""
+    waiting = [(value, "$", 0)]
+    while waiting:
+        value, path, depth = waiting.pop()
+        if isinstance(value, list) and value:
+            waiting += [(value[i], f"{path}[{i}]", depth + 1) for i in range(len(value) - 1, -1, -1)]
+        elif isinstance(value, dict) and value:
+            waiting += [(value[key], f'{path}["{key}"]', depth + 1) for key in reversed(value)]
+        elif isinstance(value, _Number):
+            yield path, depth, "number", str(value)
+        elif isinstance(value, str):
+            yield path, depth, "string", value
+        elif isinstance(value, bool):
+            yield path, depth, "boolean", "true" if value else "false"
+        elif value is None:
+            yield path, depth, "null", "null"
+        elif isinstance(value, list):
+            yield path, depth, "empty_array", "[]"
+        else:
+            yield path, depth, "empty_object", "{}"
+
+
+def _leaf_batches(batches, frame_rows=50_000):
     import json
 
     import pandas as pd
 
+    def frame(rows):
+        return pd.DataFrame(rows, columns=["doc_id", "path", "depth", "kind", "value"]).astype(
+            {"doc_id": "int64", "depth": "int32"})
+
     for batch in batches:
         rows = []
         for doc_id, body in zip(batch["doc_id"], batch["body"]):
-            parsed = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
-            leaves: list = []
-            _walk(parsed, "$", 0, leaves)
-            rows.extend((doc_id, *leaf) for leaf in leaves)
-        yield pd.DataFrame(rows, columns=["doc_id", "path", "depth", "kind", "value"]).astype(
-            {"doc_id": "int64", "depth": "int32"})
+            for leaf in _walk(json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_Number)):
+                rows.append((doc_id, *leaf))
+                if len(rows) == frame_rows:
+                    yield frame(rows)
+                    rows = []
+        yield frame(rows)
 
 
 def flatten_leaf_text(docs: DataFrame, id_col: str, body_col: str) -> DataFrame:

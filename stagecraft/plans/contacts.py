@@ -31,7 +31,8 @@ def contact_records(spark: SparkSession, stage_root: str, glob: str | None = LOA
     recs = read_csv_records(spark, stage_root, FIELDS, quoted=True, prefix=PREFIX, glob=glob)
     return (recs
             .withColumn("id_missing", F.col("f1").isNull())
-            .withColumn("id_not_integer", F.col("f1").isNotNull() & ~is_integer_text(F.col("f1")))
+            .withColumn("id_not_integer", F.col("f1").isNotNull() & (
+                ~is_integer_text(F.col("f1")) | F.col("f1").try_cast("decimal(38,0)").isNull()))
             .withColumn("field_count", quoted_field_count(F.col("line")) != F.lit(FIELDS)))
 
 

@@ -60,7 +60,8 @@ def electricity(mins: Column, kwph_text: Column) -> Column:
     """minutes / 60 rounded half-up to 6 places, times kWh per hour, rounded
     half-up to 2 places."""
     hours = F.round(mins.cast("decimal(20,0)") / F.lit(60).cast("decimal(2,0)"), 6)
-    return F.round(hours * to_decimal(kwph_text, 24, 8), 2).cast("decimal(38,2)")
+    # these types hold the exact product, so it is rounded once
+    return F.round(hours.cast("decimal(17,6)") * to_decimal(kwph_text, 20, 10), 2).cast("decimal(38,2)")
 
 
 def with_measures(df: DataFrame) -> DataFrame:
@@ -230,7 +231,7 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     sample, on 1% of the data."""
     u = (F.xxhash64(F.lit(seed), "file_name", "file_row_number").bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
-    kept = df.where(u < F.lit(fraction)).select(*ROW_KEY, F.trim("farm_code").alias("farm_code"))
+    kept = df.where(u < F.lit(fraction)).select(*ROW_KEY, "farm_code")
     return kept.dropDuplicates(ROW_KEY)
 
 

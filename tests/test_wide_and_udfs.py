@@ -35,10 +35,12 @@ def test_select_star_rejects_unknown_names(spark):
 
 def test_times_three_functions(spark):
     df = spark.range(1, 501).select(F.col("id").alias("i")).union(spark.createDataFrame([(None,)], "i bigint"))
-    sql_name, py_name = register_times_three(spark), register_times_three_python(spark)
+    sql_name, py_name = register_times_three(spark), register_times_three_python(spark, "times_three_py")
     got = df.select(F.expr(f"{sql_name}(i)").alias("a"), F.expr(f"{py_name}(i)").alias("b"))
     sums = got.agg(F.sum("a"), F.sum("b"), F.count("a"), F.count("b")).first()
     assert tuple(sums) == (375750, 375750, 500, 500)
+    big = spark.createDataFrame([(2**53 + 1,), (None,)], "i bigint").coalesce(1)
+    assert [r[0] for r in big.select(F.expr(f"{py_name}(i)")).collect()] == [3 * (2**53 + 1), None]
 
 
 def test_numbering_helpers(spark):
