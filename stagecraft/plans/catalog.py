@@ -151,12 +151,14 @@ def join_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consume_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return change_stream.consume_view_changes(spark, tables_dir, new_work_path(spark, "view-feed"))
+    return change_stream.consume_view_changes(spark, tables_dir, new_work_path(spark, "view-feed"),
+                                              closed=deals.latest_version(spark, tables_dir))
 
 
 def deleted_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = new_work_path(spark, "view-audit")
-    change_stream.consume_view_changes(spark, tables_dir, f"{job}/consumer")
+    change_stream.consume_view_changes(spark, tables_dir, f"{job}/consumer",
+                                       closed=deals.latest_version(spark, tables_dir))
     return change_stream.archive_deletes(spark, f"{job}/consumer", f"{job}/archive")
 
 

@@ -75,9 +75,31 @@ def latest_version(spark: SparkSession, tables_dir: str) -> int:
     return max(H.max_version(S.read_edits(spark, tables_dir)), H.max_version(read_changes(spark, tables_dir)))
 
 
+def _view_touched(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame,
+                  lo: int, hi: int) -> DataFrame:
+    """The view's history, limited to deals that may change in versions (lo, hi].
+
+    A view row changes only at a version where its employee or its deal has a
+    log row. So base tables and logs are first cut to the deals changed then,
+    the deals that ever belonged to an employee edited then, and the employees
+    of all these. Histories are built from what is left: work grows with what
+    changed, not with the tables.
+    """
+    in_window = F.col("version").between(lo + 1, hi)
+    edited = edits.where(in_window).select(S.KEY).distinct()
+    touched = H.materialize(
+        changes.where(in_window).select(DEAL_KEY)
+        .unionByName(deals.join(edited, S.KEY, "left_semi").select(DEAL_KEY))
+        .unionByName(changes.join(edited, S.KEY, "left_semi").select(DEAL_KEY)).distinct())
+    deals, changes = (df.join(touched, DEAL_KEY, "left_semi") for df in (deals, changes))
+    sellers = H.materialize(deals.select(S.KEY).unionByName(changes.select(S.KEY)).distinct())
+    staff, edits = (df.join(sellers, S.KEY, "left_semi") for df in (staff, edits))
+    return view_history(staff, edits, deals, changes)
+
+
 def view_changes(spark: SparkSession, tables_dir: str, a: int, b: int) -> DataFrame:
     """Net changes of the view from version ``a`` to ``b``."""
-    hist = view_history(*_tables(spark, tables_dir))
+    hist = _view_touched(*_tables(spark, tables_dir), a, b)
     return H.changes_between(hist, VIEW_KEYS, VIEW_VALUES, a, b, out_cols=VIEW_COLUMNS).select(
         *VIEW_COLUMNS, "action", "is_update", "row_id")
 
@@ -90,27 +112,9 @@ def view_change_feed(hist: DataFrame, reuse: bool = True) -> DataFrame:
 
 def view_change_feed_between(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame,
                              lo: int, hi: int) -> DataFrame:
-    """The view's change feed for versions in (lo, hi] only.
-
-    A view row changes only at a version where its employee or its deal has
-    a log row, so the join is limited to employees edited and deals changed
-    in (lo, hi], plus the deals of those employees and the employees of
-    those deals. Each history is read once, filtered against these small key
-    sets; work grows with what changed, not with the size of the tables.
-    """
-    in_window = F.col("version").between(lo + 1, hi)
-    emps = edits.where(in_window).select(F.col(S.KEY).alias("_e"), F.lit(True).alias("_by_emp")).distinct()
-    dls = changes.where(in_window).select(F.col(DEAL_KEY).alias("_d"), F.lit(True).alias("_by_deal")).distinct()
-    dh = deal_history(deals, changes)
-    related_deals = H.materialize(
-        dh.join(dls, dh[DEAL_KEY] == dls["_d"], "left").join(emps, dh["employee_id"] == emps["_e"], "left")
-        .where(F.col("_by_deal").isNotNull() | F.col("_by_emp").isNotNull())
-        .drop("_d", "_by_deal", "_e", "_by_emp"))
-    related_emps = (related_deals.select(F.col("employee_id").alias(S.KEY))
-                    .unionByName(emps.select(F.col("_e").alias(S.KEY))).distinct())
-    sh = S.staff_history(staff, edits).join(related_emps, S.KEY, "left_semi")
-    view = _join_view(sh, related_deals)
-    return view_change_feed(view).where(in_window)
+    """The view's change feed for versions in (lo, hi] only."""
+    return view_change_feed(_view_touched(staff, edits, deals, changes, lo, hi)).where(
+        F.col("version").between(lo + 1, hi))
 
 
 def archive_rows(feed: DataFrame, deleted_at) -> DataFrame:

@@ -1,167 +1,161 @@
 """Change logs consumed as streams, exactly once across runs and restarts.
 
-Each micro-batch first copies its log rows into a log table under the job
-folder (``log/<source>/b<batch>``, overwritten on replay), then derives its
-output from everything logged so far and writes it to ``b<batch>`` folders,
-again overwritten on replay. A batch that is re-run after a crash therefore
-rewrites exactly the same files, and the checkpoint's commit log decides
-which batches are done. Versions are assumed to arrive whole: all rows of a
-version, in both logs, land in the same or earlier batches than any row of a
-later version.
+Staff edits are merged into a small state: the last edit of each employee's
+field and the deletes. It gives the same table however the log is cut into
+batches.
+
+The view's change feed needs both logs, and one may arrive ahead of the other.
+So each log is first copied by a stream of its own, and only versions that the
+caller declares closed (complete in both logs) are delivered. What a run
+delivers is written to a folder named for the version it starts after, then
+marked as done. A run that crashes in between leaves no mark, and the next one
+overwrites the same folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from stagecraft.operators import history as H
 from stagecraft.plans import deals as D
 from stagecraft.plans import staff as S
 from stagecraft.sources.tables import stream_table, table_path
 
-
-def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, table_path(tables_dir, name), max_files)
+LOGS = ("staff_edits", "deal_changes")
+FEED_SCHEMA = ("id bigint, deal_id bigint, name string, department string, sale_amount decimal(10,2), "
+               "action string, is_update boolean, row_id string, version bigint")
+ARCHIVE_SCHEMA = ("id bigint, deal_id bigint, name string, department string, sale_amount decimal(38,0), "
+                  "row_id string, action string, is_update boolean, version bigint, deleted_at timestamp")
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base}/b{batch_id:010d}"
 
 
-def _logged(spark: SparkSession, folder: str, schema: StructType, upto_batch: int) -> DataFrame:
-    """Rows logged by batches up to ``upto_batch`` (inclusive)."""
-    with_batch = StructType([*schema.fields, StructField("_batch", LongType())])
-    return spark.read.schema(with_batch).parquet(f"{folder}/b*").where(F.col("_batch") <= upto_batch)
+def _mark(spark: SparkSession, folder: str, done: int) -> None:
+    spark.createDataFrame([(done,)], "done bigint").write.mode("overwrite").parquet(_batch_dir(folder, done))
 
 
-def _log_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
-    batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        _batch_dir(folder, batch_id))
+def _marked(spark: SparkSession, folder: str) -> int | None:
+    """The largest number marked as done, if any."""
+    try:
+        return spark.read.schema("done bigint").parquet(f"{folder}/b*").agg(F.max("done")).first()[0]
+    except AnalysisException:  # no mark yet
+        return None
 
 
-def _mark_written(spark: SparkSession, job_dir: str, batch_id: int) -> None:
-    """Record that batch ``batch_id`` wrote a complete table snapshot."""
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-        _batch_dir(f"{job_dir}/written", batch_id))
+def _consume(spark: SparkSession, tables_dir: str, name: str, checkpoint: str, max_files: int | None,
+             each: Callable[[DataFrame, int], None]) -> None:
+    """Hand every new file of a log to ``each``, batch by batch, then return."""
+    (stream_table(spark, table_path(tables_dir, name), max_files).writeStream.foreachBatch(each)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
-def _latest_snapshot(spark: SparkSession, job_dir: str) -> str | None:
-    """Folder of the newest complete table snapshot, if any."""
-    try:
-        newest = spark.read.parquet(f"{job_dir}/written/b*").agg(F.max("batch")).first()[0]
-    except AnalysisException:  # nothing written yet: the stream had no batch
-        return None
-    return None if newest is None else _batch_dir(f"{job_dir}/table", int(newest))
+def _last_edits(edits: DataFrame) -> DataFrame:
+    """The last edit of each employee's field and the last delete: all that a
+    later table depends on."""
+    row = F.struct(*[F.col(c) for c in edits.columns])
+    return (edits.groupBy(S.KEY, "action", F.lower(F.trim(F.col("field"))).alias("_field"))
+            .agg(F.max_by(row, F.struct("version", "edit_id")).alias("_row")).select("_row.*"))
 
 
 def replay_staff_edits(spark: SparkSession, tables_dir: str, job_dir: str,
                        max_files: int | None = None) -> DataFrame:
     """Keep a written staff table current from the edit log read as a stream.
 
-    After each batch the table as of the largest logged version is written
-    to ``job_dir/table/b<batch>``; the result is the newest such table.
+    Each batch is merged into the state of the batch before it. The table is
+    written once at the end of a run, to ``job_dir/table/b<batch>``.
     """
     staff = S.read_staff(spark, tables_dir)
-    edits_schema = spark.read.parquet(table_path(tables_dir, "staff_edits")).schema
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, f"{job_dir}/log/staff_edits", batch_id)
-        logged = _logged(spark, f"{job_dir}/log/staff_edits", edits_schema, batch_id).drop("_batch")
-        state = S.staff_as_of(staff, logged, H.max_version(logged))
-        state.write.mode("overwrite").parquet(_batch_dir(f"{job_dir}/table", batch_id))
-        _mark_written(spark, job_dir, batch_id)
-
-    query = (_stream(spark, tables_dir, "staff_edits", max_files).writeStream
-             .foreachBatch(apply).option("checkpointLocation", f"{job_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    latest = _latest_snapshot(spark, job_dir)
-    return spark.read.parquet(latest) if latest else staff
-
-
-def consume_view_changes(spark: SparkSession, tables_dir: str, job_dir: str,
+    state = f"{job_dir}/state"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            batch = batch.unionByName(spark.read.schema(batch.schema).parquet(_batch_dir(state, batch_id - 1)))
+        _last_edits(batch).write.mode("overwrite").parquet(_batch_dir(state, batch_id))
+        _mark(spark, f"{job_dir}/merged", batch_id)
+
+    _consume(spark, tables_dir, "staff_edits", f"{job_dir}/checkpoint", max_files, merge)
+    last = _marked(spark, f"{job_dir}/merged")
+    if last is None:  # the log has no files yet
+        return staff
+    if _marked(spark, f"{job_dir}/written") != last:
+        edits = spark.read.parquet(_batch_dir(state, last))
+        S.staff_as_of(staff, edits, H.max_version(edits)).write.mode("overwrite").parquet(
+            _batch_dir(f"{job_dir}/table", last))
+        _mark(spark, f"{job_dir}/written", last)
+    return spark.read.parquet(_batch_dir(f"{job_dir}/table", last))
+
+
+def consume_view_changes(spark: SparkSession, tables_dir: str, job_dir: str, closed: int,
                          max_files: int | None = None) -> DataFrame:
-    """Deliver the view's change feed one version at a time, each change once.
+    """Deliver the view's change feed up to version ``closed``, each change once.
 
-    Batch b delivers the changes of versions (largest logged before b,
-    largest logged up to b] into ``job_dir/feed/b<batch>``. Returns the whole
-    feed delivered so far.
+    ``closed`` is the largest version of which both logs hold every row; later
+    versions wait for a later run. Each version is a partition of the feed, to
+    be taken one at a time. A new log row of a version already delivered ends
+    the run with an error; repeats of known rows change nothing. Returns the
+    whole feed delivered so far.
     """
-    staff, deals = S.read_staff(spark, tables_dir), D.read_deals(spark, tables_dir)
-    schemas = {name: spark.read.parquet(table_path(tables_dir, name)).schema
-               for name in ("staff_edits", "deal_changes")}
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        logged = {}
-        for name in schemas:
-            part = batch.where(F.col("_source") == name).select("_row.*")
-            _log_batch(part, f"{job_dir}/log/{name}", batch_id)
-            logged[name] = _logged(spark, f"{job_dir}/log/{name}", schemas[name], batch_id)
-        # versions logged before this batch and up to it, over both logs: one small job
-        marks = None
-        for df in logged.values():
-            m = df.select("version", "_batch")
-            marks = m if marks is None else marks.unionByName(m)
-        row = marks.agg(F.max(F.when(F.col("_batch") < batch_id, F.col("version"))).alias("before"),
-                        F.max("version").alias("upto")).first()
-        done_before, upto = int(row.before or 0), int(row.upto or 0)
-        edits, changes = (logged["staff_edits"].drop("_batch"), logged["deal_changes"].drop("_batch"))
-        feed = D.view_change_feed_between(staff, edits, deals, changes, done_before, upto)
-        feed.write.mode("overwrite").parquet(_batch_dir(f"{job_dir}/feed", batch_id))
-
-    both = None
-    for name in schemas:
-        # carry each log's rows through the union as JSON, restored typed per batch
-        s = _stream(spark, tables_dir, name, max_files).select(
-            F.lit(name).alias("_source"), F.to_json(F.struct("*")).alias("_json"))
-        both = s if both is None else both.unionByName(s)
-
-    def deliver_typed(batch: DataFrame, batch_id: int) -> None:
-        typed = None
-        for name, schema in schemas.items():
-            rows = batch.where(F.col("_source") == name).select(
-                F.lit(name).alias("_source"), F.from_json("_json", schema).alias("_row"))
-            typed = rows if typed is None else typed.unionByName(rows, allowMissingColumns=True)
-        deliver(typed, batch_id)
-
-    query = (both.writeStream.foreachBatch(deliver_typed)
-             .option("checkpointLocation", f"{job_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    done = _marked(spark, f"{job_dir}/delivered") or 0
+    logged = {}
+    for name in LOGS:
+        schema, folder = spark.read.parquet(table_path(tables_dir, name)).schema, f"{job_dir}/log/{name}"
+
+        def keep(batch: DataFrame, batch_id: int, name: str = name, schema=schema, folder: str = folder) -> None:
+            late = batch.where(F.col("version") <= done)
+            if done and not late.isEmpty():
+                known = spark.read.schema(schema).parquet(f"{folder}/b*").where(F.col("version") <= done)
+                if not late.subtract(known).isEmpty():
+                    raise ValueError(f"{name} has new rows for versions up to {done}, which were delivered")
+            batch.write.mode("overwrite").parquet(_batch_dir(folder, batch_id))
+
+        _consume(spark, tables_dir, name, f"{job_dir}/checkpoint/{name}", max_files, keep)
+        logged[name] = spark.read.schema(schema).parquet(f"{folder}/b*")
+    if closed > done:
+        feed = D.view_change_feed_between(S.read_staff(spark, tables_dir), logged["staff_edits"],
+                                          D.read_deals(spark, tables_dir), logged["deal_changes"], done, closed)
+        feed.hint("rebalance", "version").write.mode("overwrite").partitionBy("version").parquet(
+            f"{job_dir}/feed/after={done}")
+        _mark(spark, f"{job_dir}/delivered", closed)
     return read_feed(spark, job_dir)
 
 
 def read_feed(spark: SparkSession, job_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{job_dir}/feed/b*")
+    """Every change delivered so far; a delivery that was cut off isn't part of it."""
+    done = _marked(spark, f"{job_dir}/delivered") or 0
+    if not done:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return (spark.read.schema(f"{FEED_SCHEMA}, after bigint").parquet(f"{job_dir}/feed")
+            .where(F.col("version") <= done).drop("after"))
 
 
 def archive_deletes(spark: SparkSession, job_dir: str, archive_dir: str) -> DataFrame:
-    """Append the DELETE rows of newly delivered feed batches to the
-    archive, stamped with the archive time. Runs only when feed batches are
-    pending: with nothing new the stream has no batch and appends nothing;
-    the file sink's commit log keeps every row to exactly one append."""
-    schema = spark.read.parquet(f"{job_dir}/feed/b*").schema
-    pending = spark.readStream.schema(schema).parquet(f"{job_dir}/feed/b*")
-    rows = D.archive_rows(pending, F.current_timestamp())
-    query = (rows.writeStream.format("parquet").option("checkpointLocation", f"{archive_dir}/_checkpoint")
-             .outputMode("append").trigger(availableNow=True).start(f"{archive_dir}/rows"))
-    query.awaitTermination()
-    return spark.read.parquet(f"{archive_dir}/rows")
+    """Append the DELETE rows of newly delivered versions to the archive,
+    stamped with the archive time. With nothing new, nothing is appended. As
+    for the feed, an append that was cut off is overwritten by the next run."""
+    delivered = _marked(spark, f"{job_dir}/delivered") or 0
+    done = _marked(spark, f"{archive_dir}/archived") or 0
+    if delivered > done:
+        pending = read_feed(spark, job_dir).where(F.col("version") > done)
+        D.archive_rows(pending, F.current_timestamp()).write.mode("overwrite").parquet(
+            f"{archive_dir}/rows/after={done}")
+        _mark(spark, f"{archive_dir}/archived", delivered)
+    elif not done:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return (spark.read.schema(f"{ARCHIVE_SCHEMA}, after bigint").parquet(f"{archive_dir}/rows")
+            .where(F.col("version") <= max(done, delivered)).drop("after"))
 
 
 def pending_changes(spark: SparkSession, tables_dir: str, job_dir: str) -> DataFrame:
     """Peek at the view changes not yet delivered by the consumer in
     ``job_dir``: versions after the last delivered one, up to the latest in
-    the logs. Reading them consumes nothing; the next stream run delivers
-    them."""
-    try:
-        done = int(read_feed(spark, job_dir).agg(F.max("version")).first()[0] or 0)
-    except AnalysisException:  # nothing delivered yet
-        done = 0
-    staff, deals = S.read_staff(spark, tables_dir), D.read_deals(spark, tables_dir)
-    edits, changes = S.read_edits(spark, tables_dir), D.read_changes(spark, tables_dir)
-    latest = max(H.max_version(edits), H.max_version(changes))
-    return D.view_change_feed_between(staff, edits, deals, changes, done, latest)
+    the logs. Reading them consumes nothing; the next run delivers them."""
+    done = _marked(spark, f"{job_dir}/delivered") or 0
+    return D.view_change_feed_between(
+        S.read_staff(spark, tables_dir), S.read_edits(spark, tables_dir), D.read_deals(spark, tables_dir),
+        D.read_changes(spark, tables_dir), done, D.latest_version(spark, tables_dir))

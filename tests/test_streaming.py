@@ -1,5 +1,7 @@
 """Streams: exactly-once output across runs, restarts and split input."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stagecraft.operators import history as H
@@ -53,10 +55,10 @@ def test_staff_replay_and_view_feed_survive_restarts(spark, tmp_path):
 
     job, feed_job = str(tmp_path / "replay"), str(tmp_path / "feed")
     C.replay_staff_edits(spark, str(tables), job, max_files=1)
-    C.consume_view_changes(spark, str(tables), feed_job, max_files=1)
+    C.consume_view_changes(spark, str(tables), feed_job, latest // 3, max_files=1)
     before = C.read_feed(spark, feed_job).count()
     assert C.pending_changes(spark, str(tables), feed_job).count() == 0  # everything logged is delivered
-    C.consume_view_changes(spark, str(tables), feed_job, max_files=1)  # nothing new: nothing delivered
+    C.consume_view_changes(spark, str(tables), feed_job, latest // 3, max_files=1)  # nothing new: nothing delivered
     assert C.read_feed(spark, feed_job).count() == before
     # the rest of both logs arrives, then the jobs restart from their checkpoints
     edits.where(F.col("version") > latest // 3).write.mode("append").parquet(str(tables / "staff_edits.parquet"))
@@ -65,7 +67,7 @@ def test_staff_replay_and_view_feed_survive_restarts(spark, tmp_path):
     assert pending.agg(F.min("version")).first()[0] > latest // 3  # peeking consumes nothing
     table = C.replay_staff_edits(spark, str(tables), job, max_files=1)
     assert as_bag(table.collect()) == as_bag(S.staff_as_of(staff, edits, latest).collect())
-    feed = C.consume_view_changes(spark, str(tables), feed_job, max_files=1)
+    feed = C.consume_view_changes(spark, str(tables), feed_job, latest, max_files=1)
     want = D.view_change_feed(D.view_history(staff, edits, deals, changes))
     assert as_bag(feed.collect()) == as_bag(want.collect())
     assert as_bag(pending.collect()) == as_bag(want.where(F.col("version") > latest // 3).collect())
@@ -73,3 +75,32 @@ def test_staff_replay_and_view_feed_survive_restarts(spark, tmp_path):
     again = C.archive_deletes(spark, feed_job, str(tmp_path / "archive"))
     assert archive.count() == again.count() == want.where("action = 'DELETE'").count()
     assert archive.select("id", "deal_id", "version").distinct().count() == archive.count()
+
+
+def test_view_feed_waits_for_the_slower_log(spark, tmp_path):
+    d, tables, job = data_dir("sf0.001"), tmp_path / "tables", str(tmp_path / "feed")
+    staff, deals = S.read_staff(spark, d), D.read_deals(spark, d)
+    edits, changes = S.read_edits(spark, d), D.read_changes(spark, d)
+    latest = max(H.max_version(edits), H.max_version(changes))
+    for name, df in (("staff", staff), ("deals", deals), ("staff_edits", edits)):
+        df.write.parquet(str(tables / f"{name}.parquet"))
+    log = str(tables / "deal_changes.parquet")
+    half = latest // 2
+    changes.where(F.col("version") <= half).write.parquet(log)
+    C.consume_view_changes(spark, str(tables), job, half)
+    C.archive_deletes(spark, job, str(tmp_path / "archive"))
+    changes.where(F.col("version") > half).write.mode("append").parquet(log)
+    # a delivery that ended before its mark: made-up leftovers under the folder the next run writes
+    C.read_feed(spark, job).drop("version").write.parquet(f"{job}/feed/after={half}/version={latest}")
+    feed = C.consume_view_changes(spark, str(tables), job, latest)
+    want = D.view_change_feed(D.view_history(staff, edits, deals, changes))
+    assert as_bag(feed.collect()) == as_bag(want.collect())
+    archive = C.archive_deletes(spark, job, str(tmp_path / "archive"))
+    assert as_bag(archive.select("id", "deal_id", "version").collect()) == as_bag(
+        want.where("action = 'DELETE'").select("id", "deal_id", "version").collect())
+
+    changes.limit(1).write.mode("append").parquet(log)  # a repeat of a known row
+    assert C.consume_view_changes(spark, str(tables), job, latest).count() == feed.count()
+    changes.limit(1).withColumn("change_id", F.lit(-1).cast("long")).write.mode("append").parquet(log)
+    with pytest.raises(StreamingQueryException, match="were delivered"):
+        C.consume_view_changes(spark, str(tables), job, latest)
