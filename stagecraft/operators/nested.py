@@ -1,5 +1,5 @@
-"""Nested JSON held as Spark variants: field access, array spreading and a
-flatten to one row per leaf at any depth.
+"""Nested JSON: which texts are valid, and a flatten to one row per leaf at any
+depth.
 
 Paths follow JSONPath: ``$`` then ``[i]`` for array elements (0-based) and
 ``["key"]`` for object members.
@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 from stagecraft.session import ensure_checkpoint_dir
 
 
-def _quote(key: str) -> str:
-    """A member name for a JSON path in double quotes."""
-    return key.replace("\\", "\\\\").replace('"', '\\"')
+#: Options for JSON text as the standard has it, however deep or long.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               **dict.fromkeys(("maxNestingDepth", "maxStringLen", "maxNumLen"), str(2**31 - 1))}
 
 
-def field(v: Column, key: str, type_: str = "string") -> Column:
-    """Member ``key`` of object ``v`` (case-sensitive), cast to ``type_``;
-    NULL when absent or not castable."""
-    return F.try_variant_get(v, f'$["{_quote(key)}"]', type_)
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else; false for NULL.
 
+    The text is put before a last member ``end``, once as a member's value and
+    once as an array's element. The parser gets to ``end`` both times only if
+    the text is a single value: after a comma, an object needs a name and an
+    array must not have one. Repeated keys are valid.
+    """
+    def reads(before: str, after: str) -> Column:
+        whole = F.concat(F.lit(before), text, F.lit(after))
+        return F.coalesce(F.from_json(whole, "end boolean", STRICT_JSON)["end"], F.lit(False))
 
-def element(v: Column, key: str, index: int, type_: str = "string") -> Column:
-    """Element ``index`` of the array in member ``key``; NULL past the end
-    or when the member is not an array."""
-    return F.try_variant_get(v, f'$["{_quote(key)}"][{index}]', type_)
+    return reads('{"v":', ',"end":true}') & reads('{"v":[', '],"end":true}')
 
 
 def as_array(v: Column, path: str = "$") -> Column:
@@ -43,16 +46,6 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def spread(v: Column, key: str, n: int, scalar_fallback: bool = False) -> list[Column]:
-    """Member ``key`` spread over ``n`` columns: elements 0..n-1 of an array.
-    With ``scalar_fallback`` a non-array value fills the first column."""
-    is_array = as_array(field(v, key, "variant")).isNotNull()
-    cols = [element(v, key, i) for i in range(n)]
-    if scalar_fallback:
-        cols[0] = F.when(is_array, cols[0]).otherwise(field(v, key))
-    return cols
-
-
 def flatten_leaves(docs: DataFrame, id_col: str, v_col: str) -> DataFrame:
     """One row per leaf of every document: ``id, path, depth, kind, value``.
 

@@ -4,11 +4,11 @@ numbers, a generic leaf flatten and a per-house reign summary."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import parse_date
-from stagecraft.operators.nested import as_array, field, flatten_leaf_text, spread
+from stagecraft.operators.nested import STRICT_JSON, as_array, flatten_leaf_text, is_json
 from stagecraft.operators.numbering import global_row_number
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
@@ -18,19 +18,22 @@ MONARCH_COLUMNS = ["id", "inter_house_id", "era", "house", "name", "nickname_1",
                    "queen_or_queen_consort_2", "queen_or_queen_consort_3", "end_of_reign", "duration",
                    "death", "age_at_the_time_of_death_years", "place_of_death", "burial_place"]
 
+#: The members that the table reads; all others are skipped. Values may be of any kind.
+MONARCH_KEYS = ["Name", "Nickname", "Birth", "Place of Birth", "Start of Reign", "Consort/Queen Consort",
+                "End of Reign", "Duration", "Death", "Age at Time of Death", "Place of Death", "Burial Place"]
+DOCUMENT_SCHEMA = ("array<struct<Era: variant, Houses: array<struct<House: variant, Monarchs: array<struct<"
+                   + ", ".join(f"`{key}`: variant" for key in MONARCH_KEYS) + ">>>>>>")
+
 
 def read_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "royal_docs")
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Documents with ``v`` = the body as a variant (NULL if not JSON) and
-    ``reason`` = 'invalid_json', 'not_array' or NULL for a usable document."""
-    v = F.try_parse_json("body")
-    with_v = docs.withColumn("v", v)
-    reason = (F.when(F.col("v").isNull(), F.lit("invalid_json"))
-              .when(as_array(F.col("v")).isNull(), F.lit("not_array")))
-    return with_v.withColumn("reason", reason)
+    """Documents with ``reason`` = 'invalid_json', 'not_array' or NULL for a
+    usable document."""
+    return docs.withColumn("reason", F.when(~is_json(F.col("body")), F.lit("invalid_json"))
+                           .when(~F.col("body").rlike(r"^[ \t\r\n]*\["), F.lit("not_array")))
 
 
 def bad_docs(docs: DataFrame) -> DataFrame:
@@ -38,32 +41,35 @@ def bad_docs(docs: DataFrame) -> DataFrame:
 
 
 def monarch_rows(docs: DataFrame) -> DataFrame:
-    """One row per monarch with its era, house and positions."""
+    """One row per monarch with its era, house and positions. Of a repeated
+    key the last value counts."""
     good = parsed(docs).where(F.col("reason").isNull())
-    eras = good.select("doc_id", F.posexplode(as_array(F.col("v"))).alias("era_pos", "e"))
-    houses = eras.select("doc_id", "era_pos", "e",
-                         F.posexplode(as_array(F.col("e"), '$["Houses"]')).alias("house_pos", "h"))
-    mon = houses.select("doc_id", "era_pos", "house_pos", "e", "h",
-                        F.posexplode(as_array(F.col("h"), '$["Monarchs"]')).alias("mon_pos", "m"))
+    eras = good.select("doc_id", F.posexplode(F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)).alias("era_pos", "e"))
+    houses = eras.select("doc_id", "era_pos", "e", F.posexplode("e.Houses").alias("house_pos", "h"))
+    mon = houses.select("doc_id", "era_pos", "house_pos", "e", "h", F.posexplode("h.Monarchs").alias("mon_pos", "m"))
+
+    def text(value: Column, path: str = "$") -> Column:
+        return F.try_variant_get(value, path, "string")
+
     m = F.col("m")
-    nick = spread(m, "Nickname", 3)
-    consort = spread(m, "Consort/Queen Consort", 3, scalar_fallback=True)
-    age = F.trim(F.replace(F.lower(field(m, "Age at Time of Death")), F.lit("years"), F.lit("")))
+    nick, consort = ([text(m[key], f"$[{i}]") for i in range(3)] for key in ("Nickname", "Consort/Queen Consort"))
+    consort[0] = F.when(as_array(m["Consort/Queen Consort"]).isNotNull(), consort[0]).otherwise(
+        text(m["Consort/Queen Consort"]))
+    age = F.trim(F.replace(F.lower(text(m["Age at Time of Death"])), F.lit("years"), F.lit("")))
     return mon.select(
         "doc_id", "era_pos", "house_pos", "mon_pos",
-        field(F.col("e"), "Era").alias("era"), field(F.col("h"), "House").alias("house"),
-        field(m, "Name").alias("name"),
+        text(F.col("e.Era")).alias("era"), text(F.col("h.House")).alias("house"), text(m["Name"]).alias("name"),
         *[c.alias(f"nickname_{i + 1}") for i, c in enumerate(nick)],
-        parse_date(field(m, "Birth")).alias("birth"),
-        field(m, "Place of Birth").alias("place_of_birth"),
-        parse_date(field(m, "Start of Reign")).alias("start_of_reign"),
+        parse_date(text(m["Birth"])).alias("birth"),
+        text(m["Place of Birth"]).alias("place_of_birth"),
+        parse_date(text(m["Start of Reign"])).alias("start_of_reign"),
         *[c.alias(f"queen_or_queen_consort_{i + 1}") for i, c in enumerate(consort)],
-        parse_date(field(m, "End of Reign")).alias("end_of_reign"),
-        field(m, "Duration").alias("duration"),
-        parse_date(field(m, "Death")).alias("death"),
+        parse_date(text(m["End of Reign"])).alias("end_of_reign"),
+        text(m["Duration"]).alias("duration"),
+        parse_date(text(m["Death"])).alias("death"),
         age.try_cast("bigint").alias("age_at_the_time_of_death_years"),
-        field(m, "Place of Death").alias("place_of_death"),
-        field(m, "Burial Place").alias("burial_place"))
+        text(m["Place of Death"]).alias("place_of_death"),
+        text(m["Burial Place"]).alias("burial_place"))
 
 
 def monarch_table(spark: SparkSession, docs: DataFrame, out_path: str | None = None) -> DataFrame:

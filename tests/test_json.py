@@ -28,6 +28,21 @@ def test_bad_docs(spark):
     assert got == {(2, "invalid_json"), (3, "not_array")}
 
 
+def test_only_whole_json_texts_are_valid(spark):
+    # made-up texts: broken ones, and valid ones that are unusual
+    broken = ['[{"a":1}] trailing', "[1][2]", "[1],[2]", '[1],"b":[2]', "[1]],[[2]", "[1],", "[1", "", " ", "[NaN]", "['a']",
+              "[01]", '[1],"end":true}', None]
+    valid = ['[{"Era":"x","Era":"y","Houses":[{"House":"h","Monarchs":[{"Name":"a","Name":"b"}]}]}]', " [1]\n", "[]",
+             "[" * 1100 + "]" * 1100, '["' + "x" * 30_000_000 + '"]', "[" + "1" * 2000 + "]"]
+    texts = spark.createDataFrame([(i, "f", t) for i, t in enumerate(broken + valid)],
+                                  "doc_id bigint, file_name string, body string")
+    bad = {(r.doc_id, r.reason) for r in monarchs.bad_docs(texts).collect()}
+    assert bad == {(i, "invalid_json") for i in range(len(broken))}
+    rows = monarchs.monarch_rows(texts).select("era", "house", "name").collect()
+    assert [tuple(r) for r in rows] == [("y", "h", "b")]
+    assert monarchs.leaves(texts).where("depth = 1099").count() == 1
+
+
 def test_monarch_table(spark, tmp_path):
     out = monarchs.monarch_table(spark, docs(spark), out_path=str(tmp_path / "m"))
     rows = {r.name: r for r in out.collect()}
@@ -72,7 +87,8 @@ def test_quarantine_matches_result_sql(spark):
 
 def test_variant_walk_agrees_apart_from_number_text(spark):
     from stagecraft.operators.nested import flatten_leaves
-    good = monarchs.parsed(docs(spark)).where("reason IS NULL AND doc_id = 1").select("doc_id", "v")
+    good = monarchs.parsed(docs(spark)).where("reason IS NULL AND doc_id = 1").selectExpr(
+        "doc_id", "parse_json(body) AS v")
     by_variant = {(r.path, r.kind) for r in flatten_leaves(good, "doc_id", "v").collect()}
     by_text = {(r.path, r.kind) for r in monarchs.leaves(docs(spark)).where("doc_id = 1").collect()}
     assert by_variant == by_text
