@@ -119,8 +119,8 @@ def staff_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracked_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base, edits, latest = _staff_inputs(spark, tables_dir)
-    return staff.tracked_changes(base, edits, 0, latest).select(
+    edits = staff.read_edits(spark, tables_dir)
+    return staff.tracked_changes(staff.load_by_name(spark, tables_dir), edits, 0, H.max_version(edits)).select(
         "employee_id", "dept", "job_title", "action", "is_update", "row_id")
 
 
