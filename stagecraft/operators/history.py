@@ -197,6 +197,25 @@ def upsert_log_history(base: DataFrame, key: str, value_cols: list[str], log: Da
     return _assemble(base, key, value_cols, per_version, changed_keys)
 
 
+def upsert_log_as_of(base: DataFrame, key: str, value_cols: list[str], log: DataFrame, order_col: str,
+                     version: int) -> DataFrame:
+    """The table of :func:`upsert_log_history` at one ``version``, without its
+    history: one grouped pass over the log.
+
+    A key's last INSERT or DELETE tells whether its row is there; without
+    either, the base table does. Its last log row holds the values. Base rows
+    that the log never names pass through.
+    """
+    at = F.struct("version", order_col)
+    last = log.where(F.col("version") <= F.lit(version)).groupBy(key).agg(
+        F.max_by("action", F.when(F.col("action") != "UPDATE", at)).alias("_set"),
+        F.max_by(F.struct(*value_cols), at).alias("_values"))
+    present = last.where(F.col("_set") == "INSERT").unionByName(
+        last.where(F.col("_set").isNull()).join(base.select(key), key, "left_semi"))
+    return (base.join(last.select(key), key, "left_anti").select(key, *value_cols)
+            .unionByName(present.select(key, *[F.col(f"_values.{c}") for c in value_cols])))
+
+
 # ------------------------------------------------------------- differences
 
 

@@ -1,16 +1,15 @@
 """Calendar table and the date-pair table: restore from its insert / delete
-log, day counts per pair, and date texts that do not parse."""
+log, day counts per pair, pairs per day, and date texts that do not parse."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import day_of_week_sunday0, parse_date
 from stagecraft.functions.udfs import register_day_counts
-from stagecraft.operators import history as H
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
 
@@ -61,19 +60,16 @@ def read_range_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "range_loads")
 
 
-def pairs_history(log: DataFrame) -> DataFrame:
-    """History of the pair table: INSERT sets a pair's date texts (replacing
-    it), DELETE removes it."""
-    ops = log.select(F.col("pair_id"), "version", "entry_id", "action", "start_date", "end_date")
-    base = log.sparkSession.createDataFrame([], "pair_id bigint, start_date string, end_date string")
-    return H.upsert_log_history(base, "pair_id", ["start_date", "end_date"], ops, "entry_id")
-
-
 def pairs_as_of(log: DataFrame, version: int) -> DataFrame:
-    """Pairs present at ``version`` with parsed dates: ``id, start_date, end_date``."""
-    rows = H.as_of(pairs_history(log), version)
-    return rows.select(F.col("pair_id").alias("id"), parse_date(F.col("start_date")).alias("start_date"),
-                       parse_date(F.col("end_date")).alias("end_date"))
+    """Pairs present at ``version`` with parsed dates: ``id, start_date, end_date``.
+
+    INSERT sets a pair (replacing it) and DELETE removes it, so a pair's last
+    log row tells all."""
+    last = log.where(F.col("version") <= F.lit(version)).groupBy(F.col("pair_id").alias("id")).agg(
+        F.max_by(F.struct("action", "start_date", "end_date"), F.struct("version", "entry_id")).alias("_last"))
+    return last.where(F.col("_last.action") == "INSERT").select(
+        "id", parse_date(F.col("_last.start_date")).alias("start_date"),
+        parse_date(F.col("_last.end_date")).alias("end_date"))
 
 
 def business_day_report(spark: SparkSession, log: DataFrame, version: int) -> DataFrame:
@@ -89,6 +85,24 @@ def business_day_report(spark: SparkSession, log: DataFrame, version: int) -> Da
                                       ("business_days", True, "including2"), ("business_days", False, "excluding2"))])
 
 
+def schedule_coverage(spark: SparkSession, log: DataFrame, version: int) -> DataFrame:
+    """Per calendar day: whether it is a business day and how many pairs at
+    ``version`` span it. Pairs with a missing date or in reverse span none.
+
+    Each pair adds one from its first day on and takes it back after its last;
+    a running sum over the days gives the counts."""
+    pairs = pairs_as_of(log, version).where(
+        (F.col("start_date") <= F.col("end_date")) & (F.col("end_date") >= F.lit(CALENDAR_START)))
+    steps = pairs.select(F.explode(F.array(
+        F.struct(F.greatest("start_date", F.lit(CALENDAR_START)).alias("date"), F.lit(1).alias("step")),
+        F.struct(F.date_add("end_date", 1).alias("date"), F.lit(-1).alias("step")))).alias("_s")).select("_s.*")
+    # the calendar bounds what this window holds, however many pairs there are
+    until_day = F.sum(F.coalesce("steps", F.lit(0))).over(Window.orderBy("date"))
+    return (date_dimension(spark).join(steps.groupBy("date").agg(F.sum("step").alias("steps")), "date", "left")
+            .select("date", F.col("day_of_week").between(1, 5).alias("business_day"),
+                    until_day.cast("bigint").alias("active_pairs")))
+
+
 def date_parse_errors(log: DataFrame) -> DataFrame:
     """Logged INSERT rows whose non-NULL date text does not parse."""
     bad_start = F.col("start_date").isNotNull() & parse_date(F.col("start_date")).isNull()
@@ -123,14 +137,19 @@ FROM (SELECT *, (start_date IS NOT NULL AND {_PARSE.format(c='start_date')} IS N
 WHERE bs OR be
 """
 
-PAIRS_AT_MIDPOINT_SQL = f"""
-WITH v AS (SELECT max(version) // 2 AS v FROM range_loads),
+
+def _pairs_sql(version_sql: str) -> str:
+    return f"""
+WITH v AS (SELECT {version_sql} AS v FROM range_loads),
 last AS (SELECT pair_id, arg_max({{'a': action, 's': start_date, 'e': end_date}}, (version, entry_id)) AS r
          FROM range_loads, v WHERE version <= v.v GROUP BY pair_id)
 SELECT pair_id AS id, {_PARSE.format(c='r.s')} AS start_date, {_PARSE.format(c='r.e')} AS end_date
 FROM last WHERE r.a = 'INSERT'
 """
 
+
+PAIRS_AT_MIDPOINT_SQL = _pairs_sql("max(version) // 2")
+
 BUSINESS_DAYS_AT_MIDPOINT_SQL = f"""
 WITH p AS ({PAIRS_AT_MIDPOINT_SQL}),
 cal AS (SELECT CAST(d AS DATE) AS d FROM generate_series(TIMESTAMP '2020-01-01',
@@ -143,3 +162,10 @@ SELECT p.id, p.start_date, p.end_date,
        CAST(w.n AS INTEGER) AS including2, CAST(w.n - 1 AS INTEGER) AS excluding2
 FROM p JOIN w USING (id)
 """
+
+SCHEDULE_COVERAGE_SQL = f"""
+SELECT CAST(d AS DATE) AS date, dayofweek(d) BETWEEN 1 AND 5 AS business_day, count(p.id) AS active_pairs
+FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2020-01-01' + INTERVAL 36599 DAY, INTERVAL 1 DAY) t(d)
+LEFT JOIN ({_pairs_sql("max(version)")}) p ON CAST(d AS DATE) BETWEEN p.start_date AND p.end_date
+GROUP BY d
+"""

@@ -15,7 +15,7 @@ from stagecraft.functions import udfs
 from stagecraft.operators import history as H
 from stagecraft.plans import calendar, deals, icecream, milk, milk_model, monarchs, staff, wide
 from stagecraft.session import new_work_path
-from stagecraft.sources.tables import read_table, table_path
+from stagecraft.sources.tables import declare_table, read_table, table_path
 from stagecraft.streaming import changes as change_stream
 from stagecraft.streaming import milk as milk_stream
 
@@ -168,13 +168,25 @@ def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def employee_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = deals.view_as_of(spark, tables_dir, deals.latest_version(spark, tables_dir))
-    return deals.employee_totals(view)
+    return deals.employee_totals(spark, tables_dir, deals.latest_version(spark, tables_dir))
 
 
 def department_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = deals.view_as_of(spark, tables_dir, deals.latest_version(spark, tables_dir))
-    return deals.department_summary(view)
+    return deals.department_summary(employee_sales_totals(spark, tables_dir))
+
+
+def pending_sales_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a consumer that has taken half the versions will still see change,
+    per department. Looking consumes nothing."""
+    job = new_work_path(spark, "view-pending")
+    change_stream.consume_view_changes(spark, tables_dir, job, closed=deals.latest_version(spark, tables_dir) // 2)
+    return deals.department_impact(change_stream.pending_net_changes(spark, tables_dir, job))
+
+
+def sales_table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = new_work_path(spark, "sales-tables")
+    return deals.reload_sales(spark, tables_dir, declare_table(spark, f"{base}/employees", deals.EMPLOYEES_SCHEMA),
+                              declare_table(spark, f"{base}/sales", deals.SALES_SCHEMA))
 
 
 def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +229,11 @@ def business_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.business_day_report(spark, log, H.max_version(log) // 2)
 
 
+def schedule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = calendar.read_range_log(spark, tables_dir)
+    return calendar.schedule_coverage(spark, log, H.max_version(log))
+
+
 def range_date_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.date_parse_errors(calendar.read_range_log(spark, tables_dir))
 

@@ -1,10 +1,10 @@
 """Deals and the employee-sales join view, at any version of both tables.
 
 Deals change through an INSERT / UPDATE / DELETE log; employees through the
-field edit log. Both become histories, and the view's history is their
-overlap join on employee_id, so the view at a version, the net changes
-between two versions and the per-version change feed are all filters and
-joins over histories.
+field edit log. A single version needs each log's last rows only. For changes
+both tables become histories, and the view's history is their overlap join on
+employee_id: net changes between two versions and the per-version change feed
+are filters and joins over it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.operators import history as H
+from stagecraft.operators import mutate as M
 from stagecraft.plans import staff as S
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
@@ -22,6 +23,11 @@ DEAL_VALUES = ["employee_id", "sale_amount"]
 VIEW_KEYS = ["id", "deal_id"]
 VIEW_VALUES = ["name", "department", "sale_amount"]
 VIEW_COLUMNS = ["id", "deal_id", "name", "department", "sale_amount"]
+EMPLOYEES_SCHEMA = "id bigint, name string, department string"
+SALES_SCHEMA = ("deal_id bigint, employee_id bigint, name string, department string, sale_amount decimal(10,2), "
+                "loaded_at timestamp")
+#: Stands in for employees that the employee table lacks.
+UNKNOWN_NAME = "Unknown"
 
 
 def read_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +49,7 @@ def deal_history(deals: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def deals_as_of(deals: DataFrame, changes: DataFrame, version: int) -> DataFrame:
-    return H.as_of(deal_history(deals, changes), version).select(DEAL_KEY, *DEAL_VALUES)
+    return H.upsert_log_as_of(deals, DEAL_KEY, DEAL_VALUES, changes, "change_id", version)
 
 
 def view_history(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,8 +72,17 @@ def _tables(spark: SparkSession, tables_dir: str):
             read_deals(spark, tables_dir), read_changes(spark, tables_dir))
 
 
+def employees_as_of(staff: DataFrame, edits: DataFrame, version: int) -> DataFrame:
+    """``id, name, department`` of every employee at ``version``."""
+    rows = S.staff_as_of(staff.select(S.KEY, "first_name", "last_name", "dept"), edits, version)
+    return rows.select(F.col(S.KEY).alias("id"), F.concat("first_name", F.lit(" "), "last_name").alias("name"),
+                       F.col("dept").alias("department"))
+
+
 def view_as_of(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
-    return H.as_of(view_history(*_tables(spark, tables_dir)), version).select(*VIEW_COLUMNS)
+    staff, edits, deals, changes = _tables(spark, tables_dir)
+    sold = deals_as_of(deals, changes, version).withColumnRenamed(S.KEY, "id")
+    return employees_as_of(staff, edits, version).join(sold, "id").select(*VIEW_COLUMNS)
 
 
 def latest_version(spark: SparkSession, tables_dir: str) -> int:
@@ -134,17 +149,56 @@ def current_deals(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return save_table(latest, out_path or new_work_path(spark, "deals-current"))
 
 
-def employee_totals(view: DataFrame) -> DataFrame:
-    """Per employee of the view: deals and exact total."""
-    return view.groupBy("id", "name", "department").agg(
-        F.count(F.lit(1)).alias("deals"), F.sum("sale_amount").cast("decimal(38,2)").alias("total_amount"))
+def employee_totals(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
+    """Per employee of the view at ``version``: deals and exact total.
+
+    Deals are totalled before they meet the employees, so one who sold a third
+    of them is one row in the join."""
+    staff, edits, deals, changes = _tables(spark, tables_dir)
+    sold = deals_as_of(deals, changes, version).groupBy(F.col(S.KEY).alias("id")).agg(
+        F.count(F.lit(1)).alias("deals"), F.sum("sale_amount").alias("amount"))
+    return employees_as_of(staff, edits, version).join(sold, "id").groupBy("id", "name", "department").agg(
+        F.sum("deals").alias("deals"), F.sum("amount").cast("decimal(38,2)").alias("total_amount"))
+
+
+def department_summary(totals: DataFrame) -> DataFrame:
+    """Per department of :func:`employee_totals`: distinct employees, deals and exact total."""
+    return totals.groupBy("department").agg(
+        F.count_distinct("id").alias("employees"), F.sum("deals").alias("deals"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
 
 
-def department_summary(view: DataFrame) -> DataFrame:
-    """Per department: distinct employees, deals and exact total."""
-    return view.groupBy("department").agg(
-        F.count_distinct("id").alias("employees"), F.count(F.lit(1)).alias("deals"),
-        F.sum("sale_amount").cast("decimal(38,2)").alias("total_amount"))
+def department_impact(changes: DataFrame) -> DataFrame:
+    """What view changes do to each department: rows that go and come, and by
+    how much its sales change. NULL amounts count as 0."""
+    comes = F.col("action") == "INSERT"
+    amount = F.coalesce("sale_amount", F.lit(0).cast("decimal(10,2)"))
+    return changes.groupBy("department").agg(
+        F.count_if(~comes).alias("removed"), F.count_if(comes).alias("added"),
+        F.sum(F.when(comes, amount).otherwise(-amount)).cast("decimal(38,2)").alias("amount_change"))
+
+
+def reload_sales(spark: SparkSession, tables_dir: str, employees: DataFrame, sales: DataFrame,
+                 out_path: str | None = None) -> DataFrame:
+    """Empty the ``employees`` and ``sales`` tables, load both from the current
+    staff and deals, and return the new sales table.
+
+    A row entered by hand stands for employees that are missing or unknown, so
+    no deal drops out. ``loaded_at`` takes its default, the time of loading.
+    Both tables are written anew below ``out_path``; the old ones stay as they are.
+    """
+    staff, edits, deals, changes = _tables(spark, tables_dir)
+    base, latest = out_path or new_work_path(spark, "sales-reload"), latest_version(spark, tables_dir)
+    loaded = M.truncate(employees).unionByName(employees_as_of(staff, edits, latest))
+    employees = save_table(M.insert_values(loaded, [(UNKNOWN_NAME,)], ["name"]), f"{base}/employees")
+    # one row for each id, also if the staff table repeats some
+    known = (employees.where(F.col("id").isNotNull()).groupBy(F.col("id").alias(S.KEY))
+             .agg(F.min(F.struct("name", "department")).alias("_of")))
+    rows = deals_as_of(deals, changes, latest).join(known, S.KEY, "left").select(
+        DEAL_KEY, S.KEY, F.when(F.col("_of").isNull(), F.lit(UNKNOWN_NAME)).otherwise(F.col("_of.name")).alias("name"),
+        F.col("_of.department").alias("department"), "sale_amount")
+    filled = M.with_defaults(rows, sales.schema, {"loaded_at": F.current_timestamp()})
+    return save_table(M.truncate(sales).unionByName(filled), f"{base}/sales")
 
 
 def amount_quantiles(staff: DataFrame, deals: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -233,3 +287,10 @@ FROM ({_view_sql(_LATEST)}) GROUP BY department
 """
 VIEW_CHANGES_SQL = S._changes_sql(_view_sql(f"{_LATEST} // 2"), _view_sql(_LATEST), VIEW_KEYS, VIEW_COLUMNS,
                                   VIEW_VALUES)
+PENDING_IMPACT_SQL = f"""
+SELECT department, count(*) FILTER (WHERE action = 'DELETE') AS removed,
+       count(*) FILTER (WHERE action = 'INSERT') AS added,
+       CAST(sum(coalesce(sale_amount, 0) * CASE action WHEN 'INSERT' THEN 1 ELSE -1 END) AS DECIMAL(38,2))
+           AS amount_change
+FROM ({VIEW_CHANGES_SQL}) GROUP BY department
+"""

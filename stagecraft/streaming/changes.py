@@ -159,3 +159,9 @@ def pending_changes(spark: SparkSession, tables_dir: str, job_dir: str) -> DataF
     return D.view_change_feed_between(
         S.read_staff(spark, tables_dir), S.read_edits(spark, tables_dir), D.read_deals(spark, tables_dir),
         D.read_changes(spark, tables_dir), done, D.latest_version(spark, tables_dir))
+
+
+def pending_net_changes(spark: SparkSession, tables_dir: str, job_dir: str) -> DataFrame:
+    """As :func:`pending_changes`, but what all pending versions change together."""
+    done = _marked(spark, f"{job_dir}/delivered") or 0
+    return D.view_changes(spark, tables_dir, done, D.latest_version(spark, tables_dir))

@@ -53,7 +53,8 @@ def test_date_dimension_first_row_and_result_sql(spark):
     assert as_bag(dim.collect()) == as_bag(duckdb_rows(calendar.DATE_DIMENSION_SQL, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["DATE_PARSE_ERRORS_SQL", "PAIRS_AT_MIDPOINT_SQL", "BUSINESS_DAYS_AT_MIDPOINT_SQL"])
+@pytest.mark.parametrize("name", ["DATE_PARSE_ERRORS_SQL", "PAIRS_AT_MIDPOINT_SQL", "BUSINESS_DAYS_AT_MIDPOINT_SQL",
+                                  "SCHEDULE_COVERAGE_SQL"])
 def test_pair_jobs_match_result_sql(spark, name):
     from stagecraft.operators.history import max_version
     d = data_dir("sf0.01")
@@ -61,7 +62,8 @@ def test_pair_jobs_match_result_sql(spark, name):
     v = max_version(log) // 2
     job = {"DATE_PARSE_ERRORS_SQL": lambda: calendar.date_parse_errors(log),
            "PAIRS_AT_MIDPOINT_SQL": lambda: calendar.pairs_as_of(log, v),
-           "BUSINESS_DAYS_AT_MIDPOINT_SQL": lambda: calendar.business_day_report(spark, log, v)}[name]
+           "BUSINESS_DAYS_AT_MIDPOINT_SQL": lambda: calendar.business_day_report(spark, log, v),
+           "SCHEDULE_COVERAGE_SQL": lambda: calendar.schedule_coverage(spark, log, max_version(log))}[name]
     assert as_bag(job().collect()) == as_bag(duckdb_rows(getattr(calendar, name), d))
 
 

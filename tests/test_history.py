@@ -5,6 +5,7 @@ import decimal
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagecraft.operators import history as H
 from stagecraft.plans import deals as D
@@ -200,9 +201,9 @@ def test_deal_and_view_jobs_match_result_sql(spark):
         duckdb_rows(D.DEALS_CURRENT_SQL, d))
     latest = D.latest_version(spark, d)
     assert as_bag(D.view_as_of(spark, d, latest // 2).collect()) == as_bag(duckdb_rows(D.VIEW_AT_MIDPOINT_SQL, d))
-    view = D.view_as_of(spark, d, latest)
-    assert as_bag(D.employee_totals(view).collect()) == as_bag(duckdb_rows(D.EMPLOYEE_TOTALS_SQL, d))
-    assert as_bag(D.department_summary(view).collect()) == as_bag(duckdb_rows(D.DEPARTMENT_SUMMARY_SQL, d))
+    totals = D.employee_totals(spark, d, latest)
+    assert as_bag(totals.collect()) == as_bag(duckdb_rows(D.EMPLOYEE_TOTALS_SQL, d))
+    assert as_bag(D.department_summary(totals).collect()) == as_bag(duckdb_rows(D.DEPARTMENT_SUMMARY_SQL, d))
 
 
 def test_change_jobs_match_result_sql(spark):
@@ -217,3 +218,31 @@ def test_change_jobs_match_result_sql(spark):
     assert as_bag(tracked.collect()) == as_bag(duckdb_rows(S.TRACKED_CHANGES_SQL, d))
     both = D.latest_version(spark, d)
     assert as_bag(D.view_changes(spark, d, both // 2, both).collect()) == as_bag(duckdb_rows(D.VIEW_CHANGES_SQL, d))
+
+
+def test_reloaded_sales_keep_every_deal(spark):
+    d = data_dir("sf0.001")
+    latest = D.latest_version(spark, d)
+    before = (spark.createDataFrame([(1, "old", "old")], D.EMPLOYEES_SCHEMA),
+              spark.createDataFrame([(1, 1, "old", "old", None, None)], D.SALES_SCHEMA))
+    sales = D.reload_sales(spark, d, *before)
+    assert sales.schema.simpleString() == spark.createDataFrame([], D.SALES_SCHEMA).schema.simpleString()
+    assert sales.where("loaded_at IS NULL").count() == 0
+    deals = D.deals_as_of(D.read_deals(spark, d), D.read_changes(spark, d), latest)
+    assert as_bag(sales.select("deal_id", "employee_id", "sale_amount").collect()) == as_bag(deals.collect())
+    employees = D.employees_as_of(S.read_staff(spark, d), S.read_edits(spark, d), latest)
+    known = sales.join(employees, sales.employee_id == employees.id, "left_semi")
+    view = D.view_as_of(spark, d, latest)
+    assert as_bag(known.select("employee_id", *D.VIEW_COLUMNS[1:]).collect()) == as_bag(view.collect())
+    unknown = sales.join(employees, sales.employee_id == employees.id, "left_anti").select("name", "department")
+    assert {tuple(r) for r in unknown.collect()} == {("Unknown", None)}
+    again = D.reload_sales(spark, d, employees, sales)
+    assert as_bag(again.drop("loaded_at").collect()) == as_bag(sales.drop("loaded_at").collect())
+
+
+def test_department_impact_counts_both_sides(spark):
+    rows = [("A", 5, "DELETE"), ("B", 7, "INSERT"), ("B", None, "INSERT"), (None, 1, "DELETE")]
+    changes = spark.createDataFrame(rows, "department string, sale_amount int, action string").withColumn(
+        "sale_amount", F.col("sale_amount").cast("decimal(10,2)"))
+    assert as_bag(D.department_impact(changes).collect()) == as_bag(
+        [("A", 1, 0, -5), ("B", 0, 2, 7), (None, 1, 0, -1)])
