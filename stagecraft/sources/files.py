@@ -59,16 +59,9 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
                           F.col("modificationTime").alias("modified_at"))
 
 
-def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
-               path_regex: str | None = None, prefix: str | None = None,
-               keep: Column | None = None, number_as: str = "line_no") -> DataFrame:
-    """Read staged text files as ``file_name, line_no, line``.
-
-    ``line_no`` numbers the physical lines of each file from 1. Files can be
-    chosen by a base-name ``glob`` (``*1.csv``), a regex that must match the
-    whole relative name, or a name prefix. ``keep`` drops lines before
-    numbering, so numbers then count only kept lines.
-    """
+def _scanned_lines(spark: SparkSession, root: str, glob: str | None, path_regex: str | None,
+                   prefix: str | None) -> DataFrame:
+    """``file_name, _block, line``, straight from the scan; ``_block`` is where the row's split starts."""
     reader = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -82,6 +75,20 @@ def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
         df = df.where(F.startswith(F.col("file_name"), F.lit(prefix)))
     if path_regex is not None:
         df = df.where(F.col("file_name").rlike(f"^(?:{path_regex})$"))
+    return df
+
+
+def read_lines(spark: SparkSession, root: str, *, glob: str | None = None,
+               path_regex: str | None = None, prefix: str | None = None,
+               keep: Column | None = None, number_as: str = "line_no") -> DataFrame:
+    """Read staged text files as ``file_name, line_no, line``.
+
+    ``line_no`` numbers the physical lines of each file from 1. Files can be
+    chosen by a base-name ``glob`` (``*1.csv``), a regex that must match the
+    whole relative name, or a name prefix. ``keep`` drops lines before
+    numbering, so numbers then count only kept lines.
+    """
+    df = _scanned_lines(spark, root, glob, path_regex, prefix)
     if keep is not None:
         df = df.where(keep)
     return number_within_files(df, name=number_as)
@@ -119,8 +126,8 @@ def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: b
 
     Returns ``file_name, line_no, file_row_number, line, f1..fn`` where
     ``file_row_number`` counts records from 1 and ``line_no`` is the
-    physical line. With ``skip_blank`` empty lines are neither records nor
-    headers and are not counted.
+    physical line. With ``skip_blank`` empty lines are no records and are not
+    counted; an empty first line is still the header.
     """
     keep = (F.col("line") != F.lit("")) if skip_blank else None
     lines = read_lines(spark, root, glob=glob, path_regex=path_regex, prefix=prefix,
@@ -128,6 +135,12 @@ def read_csv_records(spark: SparkSession, root: str, n_fields: int, *, quoted: b
     if skip_blank:
         # physical line numbers are not needed by callers that skip blank lines
         lines = lines.withColumn("line_no", F.lit(None).cast(T.LongType()))
+        if header_lines:
+            # a blank header is gone already: every kept line of its file is a record
+            first = (_scanned_lines(spark, root, glob, path_regex, prefix).where("_block = 0")
+                     .withColumn("_at", F.monotonically_increasing_id()).groupBy("file_name")
+                     .agg((F.min_by("line", "_at") != "").cast("int").alias("_header")))
+            lines = lines.join(first, "file_name").withColumn("_rec", F.col("_rec") + 1 - F.col("_header"))
     else:
         lines = lines.withColumn("line_no", F.col("_rec"))
     records = (lines.where(F.col("_rec") > header_lines)

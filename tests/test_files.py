@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.sources.files import list_files, read_csv_records, read_lines
 
-from .conftest import write_files
+from .conftest import as_bag, write_files
 
 
 def test_line_numbers_are_exact_across_many_splits(spark, tmp_path):
@@ -73,3 +73,9 @@ def test_records_without_a_header_line(spark, tmp_path):
     root = write_files(tmp_path, {"n.csv": ["a,1", "b,2"]})
     recs = read_csv_records(spark, root, 2, header_lines=0)
     assert sorted((r.file_row_number, r.f1, r.f2) for r in recs.collect()) == [(1, "a", "1"), (2, "b", "2")]
+
+
+def test_blank_first_line_is_the_header(spark, tmp_path):
+    root = write_files(tmp_path, {"a.csv": ["", "first", "", "second"], "b.csv": ["result", "", "third"], "c.csv": [""]})
+    got = read_csv_records(spark, root, 1, skip_blank=True).select("file_name", "file_row_number", "f1")
+    assert as_bag(got.collect()) == as_bag([("a.csv", 1, "first"), ("a.csv", 2, "second"), ("b.csv", 1, "third")])
