@@ -246,3 +246,22 @@ def test_department_impact_counts_both_sides(spark):
         "sale_amount", F.col("sale_amount").cast("decimal(10,2)"))
     assert as_bag(D.department_impact(changes).collect()) == as_bag(
         [("A", 1, 0, -5), ("B", 0, 2, 7), (None, 1, 0, -1)])
+
+
+def test_amount_quantiles_of_a_department(spark):
+    staff = spark.createDataFrame([(1, "Ops"), (2, "IT"), (3, None)], "employee_id bigint, dept string")
+    sold = [(1, i) for i in range(1, 101)] + [(1, None), (2, None), (3, 5), (9, 7)]  # 9 is no employee
+    deals = spark.createDataFrame(sold, "employee_id bigint, sale_amount int").withColumn(
+        "sale_amount", F.col("sale_amount").cast("decimal(10,2)"))
+    assert as_bag(D.amount_quantiles(staff, deals).collect()) == as_bag(
+        [("Ops", 100, 50, 90, 99), ("IT", 0, None, None, None), (None, 1, 5, 5, 5)])
+
+
+def test_reconciliation_counts_match_the_jobs_they_sum_up(spark):
+    d = data_dir("sf0.001")
+    v = D.latest_version(spark, d)
+    got = {r.source: r.row_count for r in D.reconciliation(spark, d, v, v // 2).collect()}
+    assert got["staff table"] == S.staff_as_of(S.read_staff(spark, d), S.read_edits(spark, d), v).count()
+    assert got["sales table"] == D.deals_as_of(D.read_deals(spark, d), D.read_changes(spark, d), v).count()
+    assert got["view"] == D.view_as_of(spark, d, v).count()
+    assert got["pending changes"] == D.view_changes(spark, d, v // 2, v).count()
