@@ -2,8 +2,9 @@
 
 Three patterns find secrets that announce themselves. Others are found by how
 they are spelled: two first-order Markov models over characters, one of random
-strings and one of ordinary identifiers and words, give each long token a
-log-likelihood ratio. They are trained from labelled samples: the values that
+strings and one of ordinary identifiers and words, give each token of 12 or more
+characters a log-likelihood ratio. Its total must reach a bound, so short tokens
+need stronger evidence for each character. They are trained from labelled samples: the values that
 the patterns found are random strings, the words of a bounded sample of
 documents are ordinary. Pairs of
 characters that were never seen keep a small chance in both.
@@ -27,8 +28,8 @@ from stagecraft.session import ensure_checkpoint_dir
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Long tokens that hold a digit and a letter; the only ones that the models judge.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Tokens that the models judge: with a letter, and long enough to be told from a rare word.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}"
 KINDS = ("assign", "access", "hex", "markov")
 #: Characters of tokens, and so the number of alternatives after each.
 ALPHABET = 67
@@ -68,15 +69,14 @@ class SpellingRatio:
     others: dict[str, float]
 
     def score(self, value: Column) -> Column:
-        """Mean log-likelihood ratio per pair of characters."""
+        """Total log-likelihood ratio of an ASCII value."""
         if not self.pairs:
             return F.lit(0.0)
-        # at most ALPHABET squared entries
-        seen, others = (F.map_from_arrays(F.array(*[F.lit(k) for k in x]), F.array(*[F.lit(v) for v in x.values()]))
-                        for x in (self.pairs, self.others))
-        return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.coalesce(
-            F.element_at(seen, pair), F.element_at(others, F.substring(pair, 1, 1)), F.lit(0.0))
-        ) / F.greatest(F.length(value) - 1, F.lit(1))
+        # one entry for each two ASCII characters
+        table = F.split(F.lit(",".join(
+            str(self.pairs.get(chr(a) + chr(b), self.others.get(chr(a), 0.0))) for a in range(128) for b in range(128))), ",").cast("array<double>")
+        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.get(
+            table, F.ascii(F.substring(value, i, F.lit(1))) * 128 + F.ascii(F.substring(value, i + 1, F.lit(1)))))
 
 
 def fit_spelling(random: DataFrame, ordinary: DataFrame) -> SpellingRatio:
@@ -100,12 +100,14 @@ def fit_spelling(random: DataFrame, ordinary: DataFrame) -> SpellingRatio:
                           for a, (_, o) in sorted(after.items())})
 
 
-def secret_spans(docs: DataFrame, least_ratio: float = 1.5, sample_rows: int = 2000) -> DataFrame:
+def secret_spans(docs: DataFrame, least_ratio: float = 1.5, least_total: float = 20.0, sample_rows: int = 2000) -> DataFrame:
     """``doc_id, base, added`` for every row of ``docs``: arrays of spans
     (start, kind, end, value), kind as the place in ``KINDS``.
 
-    ``base`` are the patterns' matches; ``added`` are tokens whose mean ratio
-    is at least ``least_ratio`` and that touch no span of ``base``. NULL and
+    ``base`` are the patterns' matches; ``added`` are tokens whose ratio is
+    at least ``least_total``, and ``least_ratio`` for each pair of characters, and
+    that touch no span of ``base``; the total stands for odds of e^20, well above the
+    number of ordinary tokens for each secret. NULL and
     empty texts have none. About ``sample_rows`` documents, chosen by a hash of
     their id, give the ordinary words, and the secrets of as many the random
     strings; without any of either, nothing is added.
@@ -113,18 +115,21 @@ def secret_spans(docs: DataFrame, least_ratio: float = 1.5, sample_rows: int = 2
     ensure_checkpoint_dir(docs.sparkSession)
     text = text_of()
     none = F.array().cast(f"array<{SPAN}>")
-    found = docs.select(
-        "doc_id", pattern_spans(text, ASSIGN, 0, 6, 1).alias("_0"), pattern_spans(text, ACCESS, 1).alias("_1"),
-        pattern_spans(text, HEX, 2).alias("_2"), pattern_spans(text, TOKEN, 3).alias("_3")).select(
-        "doc_id", F.concat("_0", "_1", "_2").alias("base"), F.col("_3").alias("added")).checkpoint()
-    random = some_rows(found.where(F.size("base") > 0), "doc_id", sample_rows).select(F.explode("base.value").alias("value"))
+    base = docs.select("doc_id", "text", pattern_spans(text, ASSIGN, 0, 6, 1).alias("_0"), pattern_spans(text, ACCESS, 1).alias("_1"),
+                       pattern_spans(text, HEX, 2).alias("_2")).select("doc_id", "text", F.concat("_0", "_1", "_2").alias("base"))
+    with_secrets = base.where(F.size("base") > 0).select("doc_id", "base").checkpoint()
+    random = some_rows(with_secrets, "doc_id", sample_rows).select(F.explode("base.value").alias("value"))
     ordinary = some_rows(docs.select("doc_id", "text"), "doc_id", sample_rows).select(
         F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]*"), F.lit(0))).alias("value")).where(
-        F.length("value") < 20)  # what is judged doesn't train
+        F.length("value") < 12)  # what is judged doesn't train
     ratio = fit_spelling(random, ordinary)
-    new = F.filter("added", lambda x: (ratio.score(x["value"]) >= least_ratio) & ~F.exists(
-        "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    return found.select("doc_id", "base", F.when(F.size("added") > 0, new).otherwise(none).alias("added"))
+
+    def is_random(x: Column) -> Column:
+        least = F.greatest(F.lit(least_total), least_ratio * (F.length(x["value"]) - 1))
+        return (ratio.score(x["value"]) >= least) & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+
+    return base.select("doc_id", "base", pattern_spans(text, TOKEN, 3).alias("added")).select(
+        "doc_id", "base", F.when(F.size("added") > 0, F.filter("added", is_random)).otherwise(none).alias("added"))
 
 
 def _listed(spans: Column) -> Column:
