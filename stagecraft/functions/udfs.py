@@ -21,8 +21,10 @@ from stagecraft.functions.dates import _MONDAY
 
 
 def register_times_three(spark: SparkSession, name: str = "times_three") -> str:
-    """``name(i BIGINT) -> BIGINT``: i * 3; NULL gives NULL."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(i BIGINT) RETURNS BIGINT RETURN i * 3")
+    """``name(i BIGINT) -> BIGINT``: i * 3; NULL gives NULL. Takes the place of a
+    function of that name, whichever language it is written in."""
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
+    spark.sql(f"CREATE TEMPORARY FUNCTION {name}(i BIGINT) RETURNS BIGINT RETURN i * 3")
     return name
 
 

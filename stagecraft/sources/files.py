@@ -113,7 +113,8 @@ def quoted_fields(line: Column, n: int) -> Column:
 def quoted_field_count(line: Column) -> Column:
     """Number of fields of a quoted CSV line: commas outside quoted fields plus
     one. As for :func:`quoted_fields`, a quote opens a field only at its start."""
-    unquoted = F.regexp_replace(line, r'(^|,)"(?:[^"]|"")*"', "$1")
+    # possessive, so that a field of any length takes no stack
+    unquoted = F.regexp_replace(line, r'(^|,)"[^"]*+(?:""[^"]*+)*+"', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from stagecraft.sources.files import list_files, read_csv_records, read_lines
+from stagecraft.sources.files import list_files, quoted_field_count, read_csv_records, read_lines
 
 from .conftest import as_bag, write_files
 
@@ -49,6 +49,12 @@ def test_quoted_fields_keep_quoted_empty_apart_from_null(spark, tmp_path):
     assert got == [("1", "a,b", "", None, 'say "hi"', "x"), ("2", "b", None, None, None, None)]
 
 
+def test_a_very_long_quoted_field_is_counted(spark):
+    long = 'a,""' * 25_000
+    lines = spark.createDataFrame([(f'1,"{long}",x',), ('"",,a"b"',)], "line string")
+    assert [r.n for r in lines.select(quoted_field_count(F.col("line")).alias("n")).collect()] == [3, 3]
+
+
 def test_listing_reports_sizes_without_reading_content(spark, tmp_path):
     root = write_files(tmp_path, {"a/x.csv": ["héllo", ""], "b.csv": ["1"]})
     got = sorted((r.file_name, r.size_bytes) for r in list_files(spark, root).collect())

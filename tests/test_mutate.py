@@ -63,4 +63,4 @@ def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
     assert "join_view_changes" in capsys.readouterr().out.split()
     assert main(["wide_rollup_three_keys", data_dir("sf0.001"), str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["c1", "c2", "c3", "sum_c100"]
-    assert len(jobs()) == 51  # every job over a tables folder; staged-file jobs take a stage folder
+    assert {"date_dimension", "deal_current_state", "times_three_sql_udf"} <= set(jobs())

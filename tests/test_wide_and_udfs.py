@@ -33,6 +33,11 @@ def test_select_star_rejects_unknown_names(spark):
         select_star(df, rename={"nope": "x"})
 
 
+def test_times_three_in_sql_and_python_take_each_others_place(spark):
+    for register in (register_times_three_python, register_times_three, register_times_three_python):
+        assert spark.sql(f"SELECT {register(spark)}(CAST(7 AS BIGINT)) AS n").first().n == 21
+
+
 def test_times_three_functions(spark):
     df = spark.range(1, 501).select(F.col("id").alias("i")).union(spark.createDataFrame([(None,)], "i bigint"))
     sql_name, py_name = register_times_three(spark), register_times_three_python(spark, "times_three_py")
