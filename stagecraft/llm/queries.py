@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.llm import decontaminate, language_model, line_runs, mixing, near_duplicates, neighbours, repeated_strings, secrets, toxicity, wrappers
+from stagecraft.llm import decontaminate, language_model, line_runs, mixing, near_duplicates, neighbours, quality_rules, ranked_search, repeated_strings, secrets, toxicity, wrappers
 from stagecraft.sources.tables import read_table
 
 
@@ -61,3 +61,11 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
     return repeated_strings.string_report(read_table(spark, root, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality_rules.quality_report(read_table(spark, root, "documents"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    return ranked_search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
