@@ -60,7 +60,7 @@ def test_quality_limits_follow_the_source(spark):
     """A rate that is normal in one source rejects a text in another."""
     plain, marked = "some plain words " * 8, "some # words " * 8
     texts = {"prose": plain, "code": marked}
-    rows = [(i, " ".join(f"{w}{i * k % 97}" for k, w in enumerate(texts[source].split())), "xx", source)
+    rows = [(i, " ".join(f"{w}{i * k % 307}" for k, w in enumerate(texts[source].split())), "xx", source)
             for i in range(1, 301) for source in texts]
     rows += [(1000, rows[1][1], "xx", "prose"), (1001, rows[1][1], "xx", "tiny"), (1002, rows[0][1], "xx", "prose")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
