@@ -29,12 +29,15 @@ BASE_VERSION = -1  # valid_from of rows taken unchanged from the base table
 FROM, TO = "valid_from", "valid_to"
 
 
-def _close_stretches(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Given one row per (key, valid_from) with a ``_present`` flag, add
-    ``valid_to`` = next ``valid_from`` of the key and keep present rows."""
-    nxt = Window.partitionBy(*key).orderBy(FROM)
-    return (rows.withColumn(TO, F.lead(FROM).over(nxt))
-            .where(F.col("_present")).drop("_present"))
+def _close_stretches(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Given one row per (key, valid_from) with a ``_present`` flag, drop rows
+    that say the same as the one before, add ``valid_to`` = next ``valid_from`` of
+    the key and keep present rows."""
+    in_order = Window.partitionBy(key).orderBy(FROM)
+    state = F.struct("_present", F.when(F.col("_present"), F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_values"))
+    rows = rows.withColumn("_new", ~state.eqNullSafe(F.lag(state).over(in_order))).where("_new")
+    return (rows.withColumn(TO, F.lead(FROM).over(in_order))
+            .where(F.col("_present")).drop("_present", "_new"))
 
 
 def _assemble(base: DataFrame, key: str, cols: list[str], changed: DataFrame, changed_keys: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def _assemble(base: DataFrame, key: str, cols: list[str], changed: DataFrame, ch
     touched_base = (base.join(changed_keys, key, "left_semi")
                     .select(key, F.lit(BASE_VERSION).alias(FROM), *[F.col(f"`{c}`") for c in cols],
                             F.lit(True).alias("_present")))
-    closed = _close_stretches(touched_base.unionByName(changed.select(key, FROM, *cols, "_present")), [key])
+    closed = _close_stretches(touched_base.unionByName(changed.select(key, FROM, *cols, "_present")), key, cols)
     return untouched.unionByName(closed.select(key, FROM, *cols, TO))
 
 
@@ -58,6 +61,22 @@ def as_of(history: DataFrame, version: int | Column) -> DataFrame:
             .drop(FROM, TO))
 
 
+def from_version_0(history: DataFrame) -> DataFrame:
+    """The history as a table of its own: stretches that are over before version
+    0 go, and those of the base table begin there."""
+    return (history.where(F.col(TO).isNull() | (F.col(TO) > 0))
+            .withColumn(FROM, F.greatest(F.col(FROM), F.lit(0)).cast("bigint")))
+
+
+def signed(history: DataFrame) -> DataFrame:
+    """Each stretch as two changes: ``sign`` 1 at the ``version`` it begins and -1
+    at the one that ends it. Summed up to a version, they give the rows valid then."""
+    rows = [c for c in history.columns if c not in (FROM, TO)]
+    change = lambda at, sign: F.struct(at.cast("bigint").alias("version"), F.lit(sign).alias("sign"))
+    both = F.inline(F.array(change(F.col(FROM), 1), change(F.col(TO), -1)))
+    return from_version_0(history).select(*rows, both).where(F.col("version").isNotNull())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, for histories
     that several steps read."""
@@ -153,6 +172,39 @@ def field_updates_as_of(base: DataFrame, key: str, edits: DataFrame, field_types
     return kept.select(key, *cols)
 
 
+def field_update_outcomes(base: DataFrame, key: str, edits: DataFrame, field_types: dict[str, str]) -> DataFrame:
+    """What each edit of :func:`field_updates_history` did.
+
+    One row per different edit: its own columns with ``field`` trimmed in lower
+    case, ``copies`` (how often it is logged), ``outcome`` and the column's value
+    before and after it as text. Outcomes: ``no employee`` (the key is absent at
+    that point), ``deleted``, ``unknown field``, ``unchanged`` or ``changed``; the
+    values are NULL but for the last two. The value before an edit is that of the
+    last edit of the same field, or else the base table's.
+    """
+    names = {c.lower(): c for c in field_types}
+    logged = edits.groupBy(*edits.columns).agg(F.count(F.lit(1)).alias("copies"))
+    logged = logged.withColumn("field", F.lower(F.trim("field"))).withColumn("_at", F.struct("version", "edit_id"))
+    deleted = logged.where(F.col("action") == "DELETE").groupBy(key).agg(F.min("_at").alias("_deleted"))
+    first = F.create_map(*[x for low, c in names.items() for x in (F.lit(low), F.col(f"`{c}`").cast("string"))])
+    rows = (logged.join(deleted, key, "left")
+            .join(base.select(key, first.alias("_base")).join(logged.select(key).distinct(), key, "left_semi"), key, "left"))
+    sets = (F.col("action") == "UPDATE") & F.coalesce(F.col("field").isin(list(names)), F.lit(False))
+    typed = F.coalesce(*[F.when(F.col("field") == low, F.col("new_value").try_cast(field_types[c]).cast("string"))
+                         for low, c in names.items()])
+    value = F.when(sets, F.struct(typed.alias("v")))
+    before = F.lag("_value").over(Window.partitionBy(key, "field", sets).orderBy("_at"))
+    rows = rows.withColumn("_value", value).withColumn("_before", F.when(
+        sets, F.coalesce(before, F.struct(F.element_at("_base", F.col("field")).alias("v")))))
+    absent = F.col("_base").isNull() | (F.col("_deleted") < F.col("_at"))
+    outcome = (F.when(absent, "no employee").when(F.col("action") == "DELETE", "deleted").when(~sets, "unknown field")
+               .when(F.col("_value.v").eqNullSafe(F.col("_before.v")), "unchanged").otherwise("changed"))
+    told = F.col("outcome").isin("unchanged", "changed")
+    return rows.withColumn("outcome", outcome).select(
+        *edits.columns, "copies", "outcome", F.when(told, F.col("_before.v")).alias("old_value"),
+        F.when(told, F.col("_value.v")).alias("value_after"))
+
+
 # ------------------------------------------------------------------ deals
 
 

@@ -88,3 +88,30 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, name: s
     return (ranged.join(F.broadcast(per_part), "_part")
             .withColumn(name, F.greatest(F.max(value_col).over(inside), F.col("_carry")))
             .drop("_part", "_carry"))
+
+
+def running_sums(df: DataFrame, key: str, order_col: str, values: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows of the same ``key``
+    up to and including this one, by ``order_col``.
+
+    Pairs of key and order must be unique; NULL is a key of its own. Range
+    buckets may cut a key with many rows anywhere: each bucket sums its own rows,
+    and the sums of a key's earlier buckets are added.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, key, order_col)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_part", key).agg(*[F.sum(v).alias(v) for v in values])
+               .select(F.col("_part").alias("_at"), F.col(key).alias("_of"),
+                       F.count(F.lit(1)).over(before).alias("_earlier"),
+                       *[F.sum(v).over(before).alias(f"_before_{v}") for v in values])
+               .where(F.col("_earlier") > 0).drop("_earlier"))
+    inside = Window.partitionBy("_part", key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    # a bucket continues one key at most, so there are fewer of these rows than buckets
+    joined = ranged.join(F.broadcast(carried), (F.col("_part") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_of")), "left")
+    sums = {v: F.sum(v).over(inside) + F.coalesce(F.col(f"_before_{v}"), F.lit(0)) for v in values}
+    return joined.select(*[sums[c].alias(c) if c in sums else F.col(c) for c in df.columns])

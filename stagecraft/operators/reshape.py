@@ -26,6 +26,14 @@ def select_star(df: DataFrame, exclude: list[str] | tuple[str, ...] = (),
     return df.select(*(leading or []), *cols)
 
 
+def column_at(df: DataFrame, position: int) -> Column:
+    """The column at ``position``, counted from 1 in the table's own order, under
+    its name. A position that the table lacks raises."""
+    if not 1 <= position <= len(df.columns):
+        raise ValueError(f"no column at position {position}: the table has {len(df.columns)}")
+    return df[f"`{df.columns[position - 1]}`"]
+
+
 def ordered_concat(df: DataFrame, keys: list[str], order_col: str, value_col: str,
                    sep: str = " ", out: str = "text", chunk_rows: int = 100_000) -> DataFrame:
     """One row per ``keys`` group: the non-NULL ``value_col`` values joined

@@ -55,6 +55,14 @@ def milk_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return milk.late_readings(milk.read_milk(spark, tables_dir))
 
 
+def milk_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return milk.profile_columns(milk.read_milk(spark, tables_dir))
+
+
+def farm_peak_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return milk.peak_power(milk.read_milk(spark, tables_dir))
+
+
 def approx_distinct_cows_per_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return milk.approx_distinct_cows(milk.read_milk(spark, tables_dir))
 
@@ -157,8 +165,8 @@ def consume_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deleted_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = new_work_path(spark, "view-audit")
-    change_stream.consume_view_changes(spark, tables_dir, f"{job}/consumer",
-                                       closed=deals.latest_version(spark, tables_dir))
+    latest = deals.latest_version(spark, tables_dir)
+    change_stream.consume_view_changes(spark, tables_dir, f"{job}/consumer", closed=latest, step=latest)
     return change_stream.archive_deletes(spark, f"{job}/consumer", f"{job}/archive")
 
 
@@ -179,7 +187,8 @@ def pending_sales_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a consumer that has taken half the versions will still see change,
     per department. Looking consumes nothing."""
     job = new_work_path(spark, "view-pending")
-    change_stream.consume_view_changes(spark, tables_dir, job, closed=deals.latest_version(spark, tables_dir) // 2)
+    half = deals.latest_version(spark, tables_dir) // 2
+    change_stream.consume_view_changes(spark, tables_dir, job, closed=half, step=half)
     return deals.department_impact(change_stream.pending_net_changes(spark, tables_dir, job))
 
 
@@ -189,6 +198,21 @@ def sales_table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
                               declare_table(spark, f"{base}/sales", deals.SALES_SCHEMA))
 
 
+def department_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.department_trend(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir),
+                                  deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))
+
+
+def deal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deal with the versions its values were valid for."""
+    history = deals.deal_history(deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))
+    return H.from_version_0(history).select("deal_id", "employee_id", "sale_amount", H.FROM, H.TO)
+
+
+def staff_edit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.edit_outcomes(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir))
+
+
 def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.amount_quantiles(staff.read_staff(spark, tables_dir), deals.read_deals(spark, tables_dir))
 

@@ -9,11 +9,12 @@ are filters and joins over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.operators import history as H
 from stagecraft.operators import mutate as M
+from stagecraft.operators.numbering import global_row_number
 from stagecraft.plans import staff as S
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
@@ -23,6 +24,8 @@ DEAL_VALUES = ["employee_id", "sale_amount"]
 VIEW_KEYS = ["id", "deal_id"]
 VIEW_VALUES = ["name", "department", "sale_amount"]
 VIEW_COLUMNS = ["id", "deal_id", "name", "department", "sale_amount"]
+#: What the view takes from the employee table; edits of other columns don't touch it.
+EMPLOYEE_COLUMNS = [S.KEY, "first_name", "last_name", "dept"]
 EMPLOYEES_SCHEMA = "id bigint, name string, department string"
 SALES_SCHEMA = ("deal_id bigint, employee_id bigint, name string, department string, sale_amount decimal(10,2), "
                 "loaded_at timestamp")
@@ -55,11 +58,11 @@ def deals_as_of(deals: DataFrame, changes: DataFrame, version: int) -> DataFrame
 def view_history(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
     """History of ``id, deal_id, name, department, sale_amount``: the join of
     employees and deals on employee_id, valid where both rows are."""
-    return _join_view(S.staff_history(staff, edits), deal_history(deals, changes))
+    return _join_view(S.staff_history(staff.select(*EMPLOYEE_COLUMNS), edits), deal_history(deals, changes))
 
 
 def _join_view(staff_hist: DataFrame, deal_hist: DataFrame) -> DataFrame:
-    sh = staff_hist.select(S.KEY, "first_name", "last_name", "dept", H.FROM, H.TO)
+    sh = staff_hist.select(*EMPLOYEE_COLUMNS, H.FROM, H.TO)
     return H.join_histories(
         sh, deal_hist, F.col(f"l.{S.KEY}") == F.col("r.employee_id"),
         [F.col(f"l.{S.KEY}").alias("id"), F.col(f"r.{DEAL_KEY}").alias(DEAL_KEY),
@@ -114,7 +117,12 @@ def _view_touched(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes:
 
 def view_changes(spark: SparkSession, tables_dir: str, a: int, b: int) -> DataFrame:
     """Net changes of the view from version ``a`` to ``b``."""
-    hist = _view_touched(*_tables(spark, tables_dir), a, b)
+    return net_view_changes(*_tables(spark, tables_dir), a, b)
+
+
+def net_view_changes(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame,
+                     a: int, b: int) -> DataFrame:
+    hist = _view_touched(staff, edits, deals, changes, a, b)
     return H.changes_between(hist, VIEW_KEYS, VIEW_VALUES, a, b, out_cols=VIEW_COLUMNS).select(
         *VIEW_COLUMNS, "action", "is_update", "row_id")
 
@@ -168,6 +176,45 @@ def department_summary(totals: DataFrame) -> DataFrame:
         F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
 
 
+def department_trend(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sales per department at version 0 and at every logged version.
+
+    Rows that come and go are signed changes. Those of the view are the products
+    of an employee's and a deal's, at the later of both versions, so sums over them
+    give every version's totals in one pass. An employee's deals are summed
+    per version before they meet the employee, however many there are.
+    """
+    spark = staff.sparkSession
+    amount = F.col("sign") * F.col("sale_amount")
+    sold = H.signed(deal_history(deals, changes)).groupBy(S.KEY, F.col("version").alias("_sold")).agg(
+        F.sum("sign").alias("deals"), F.sum(amount).alias("amount"),
+        F.sum(F.when(F.col("sale_amount").isNotNull(), F.col("sign")).otherwise(0)).alias("priced"))
+    people = H.signed(S.staff_history(staff.select(S.KEY, "dept"), edits))
+    sums = ["deals", "amount", "priced"]
+    total = lambda rows, *keys: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c in [*sums, "employees"]])
+    moved = total(people.join(sold, S.KEY).select(
+        S.KEY, F.col("dept").alias("department"), F.greatest("version", "_sold").alias("version"),
+        *[(F.col("sign") * F.col(c)).alias(c) for c in sums]), S.KEY, "department", "version")
+    # an employee counts from the first deal in a department to the last
+    has = F.sum("deals").over(Window.partitionBy("department", S.KEY).orderBy("version"))
+    counted = moved.withColumn("_has", has).withColumn(
+        "employees", (F.col("_has") > 0).cast("int") - (F.col("_has") > F.col("deals")).cast("int"))
+    steps = total(counted, "department", "version")
+    versions = edits.select("version").union(changes.select("version")).where("version > 0").union(
+        spark.range(1).select(F.lit(0).cast("bigint"))).distinct()
+    numbered = H.materialize(global_row_number(versions, [F.col("version")], "_no"))
+    # totals hold until the department's next change: list them for each version
+    so_far = Window.partitionBy("department").orderBy("_no")
+    until = F.coalesce(F.lead("_no").over(so_far) - 1, F.lit(numbered.count()))
+    held = steps.join(numbered, "version").select(
+        "department", F.sequence("_no", until).alias("_for"),
+        *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in ["employees", *sums]])
+    held = held.select("*", F.explode("_for").alias("_no"))
+    return held.where("deals > 0").join(numbered, "_no").select(
+        "version", "department", "employees", "deals",
+        F.when(F.col("priced") > 0, F.col("amount")).cast("decimal(38,2)").alias("total_amount"))
+
+
 def department_impact(changes: DataFrame) -> DataFrame:
     """What view changes do to each department: rows that go and come, and by
     how much its sales change. NULL amounts count as 0."""
@@ -218,7 +265,7 @@ def reconciliation(spark: SparkSession, tables_dir: str, v: int, c: int) -> Data
     archived deletes."""
     staff, edits, deals, changes = _tables(spark, tables_dir)
     # each history is read by several counts: compute each once
-    sh = H.materialize(S.staff_history(staff, edits))
+    sh = H.materialize(S.staff_history(staff.select(*EMPLOYEE_COLUMNS), edits))
     dh = H.materialize(deal_history(deals, changes))
     hist = H.materialize(_join_view(sh, dh))
     feed = view_change_feed(hist, reuse=False)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import minutes_between, parse_timestamp
 from stagecraft.functions.numbers import is_integer_text, to_decimal
-from stagecraft.operators.numbering import exclusive_running_max
+from stagecraft.operators.numbering import exclusive_running_max, running_sums
+from stagecraft.operators.profile import column_profile
 from stagecraft.session import new_work_path
-from stagecraft.sources.tables import read_table, save_table
+from stagecraft.sources.tables import read_table, save_table, session_table
 
 MILK_COLUMNS = ["file_name", "file_row_number", "milking_datetime", "cow_number", "fat_percentage",
                 "farm_code", "centrifuge_start_time", "centrifuge_end_time", "centrifuge_kwph",
@@ -205,6 +206,37 @@ def late_readings(df: DataFrame, hours: int = 48) -> DataFrame:
                        F.timestamp_diff("HOUR", F.col("milking_at"), F.col("_latest")).alias("hours_late"))
 
 
+def profile_columns(df: DataFrame, name: str = "milk_loaded") -> DataFrame:
+    """Hold the raw log as the session table ``name`` and profile its columns by
+    position. The table stays for further looks at it."""
+    session_table(df.select(*MILK_COLUMNS), name)
+    return column_profile(df.sparkSession.table(name))
+
+
+def peak_power(df: DataFrame) -> DataFrame:
+    """Per farm: its skim centrifuge runs, the highest load of runs at the same
+    time, when it was first reached, and how many ran then.
+
+    Starts add a run's power and ends take it away. Events of one second are
+    summed first, then running sums over time give the load from each second on.
+    """
+    start, end = (parse_timestamp(F.col(f"centrifuge_{edge}_time")) for edge in ("start", "end"))
+    runs = (distinct_readings(df)
+            .select(F.trim("farm_code").alias("farm_code"), start.alias("_start"), end.alias("_end"),
+                    F.round(to_decimal(F.col("centrifuge_kwph")), 2).cast("decimal(38,2)").alias("load"))
+            .where((fat(F.col("fat_percentage")) != 3) & F.col("load").isNotNull() & (F.col("_end") > F.col("_start"))))
+    event = lambda at, load, running, started: F.struct(
+        at.alias("at"), load.alias("load"), F.lit(running).alias("running"), F.lit(started).alias("started"))
+    events = runs.select("farm_code", F.inline(F.array(
+        event(F.col("_start"), F.col("load"), 1, 1), event(F.col("_end"), -F.col("load"), -1, 0))))
+    moments = events.groupBy("farm_code", "at").agg(*[F.sum(c).alias(c) for c in ("load", "running", "started")])
+    loads = running_sums(moments, "farm_code", "at", ["load", "running"])
+    peak = F.min(F.when(F.col("running") > 0, F.struct((-F.col("load")).alias("less"), "at", "running")))
+    return loads.groupBy("farm_code").agg(F.sum("started").cast("bigint").alias("runs"), peak.alias("peak")).select(
+        "farm_code", "runs", (-F.col("peak.less")).cast("decimal(38,2)").alias("peak_load"),
+        F.col("peak.at").cast("timestamp").alias("peak_at"), F.col("peak.running").cast("bigint").alias("running"))
+
+
 def approx_distinct_cows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per farm, a HyperLogLog++ estimate of distinct cows (partial sketches
     merge across tasks, so a hot farm costs no more than others)."""
@@ -300,6 +332,36 @@ SELECT farm_code, milking_date, count(*) AS readings, count(*) FILTER (WHERE ski
 FROM e GROUP BY farm_code, milking_date
 """
 
+# Profiled column by column, each by its place in the table.
+COLUMN_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT CAST({place} AS INTEGER) AS position, '{name}' AS column_name,
+       count(*) FILTER (WHERE {name} IS NULL) AS nulls, count(DISTINCT {name}) AS distinct_values,
+       CAST(max(length(CAST({name} AS VARCHAR))) AS INTEGER) AS max_length,
+       (SELECT CAST({name} AS VARCHAR) FROM milk_readings WHERE {name} IS NOT NULL GROUP BY 1
+        ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) FROM milk_readings WHERE {name} IS NOT NULL GROUP BY {name}
+                 ORDER BY 1 DESC LIMIT 1), 0) AS top_count
+FROM milk_readings""" for place, name in enumerate(MILK_COLUMNS, start=1))
+
+PEAK_POWER_SQL = """
+WITH r AS (SELECT DISTINCT * FROM milk_readings),
+runs AS (
+  SELECT trim(farm_code) AS farm_code, try_strptime(centrifuge_start_time, '%Y-%m-%d %H:%M:%S') AS s,
+         try_strptime(centrifuge_end_time, '%Y-%m-%d %H:%M:%S') AS e,
+         CAST(round(TRY_CAST(centrifuge_kwph AS DECIMAL(24,8)), 2) AS DECIMAL(38,2)) AS kw
+  FROM r WHERE TRY_CAST(trim(fat_percentage) AS DECIMAL(38,10)) <> 3),
+ok AS (SELECT * FROM runs WHERE e > s AND kw IS NOT NULL),
+events AS (SELECT farm_code, s AS moment, kw, 1 AS n FROM ok UNION ALL SELECT farm_code, e, -kw, -1 FROM ok),
+moments AS (SELECT farm_code, moment, sum(kw) AS kw, sum(n) AS n FROM events GROUP BY farm_code, moment),
+loads AS (SELECT farm_code, moment, sum(kw) OVER w AS load, sum(n) OVER w AS running
+          FROM moments WINDOW w AS (PARTITION BY farm_code ORDER BY moment)),
+best AS (SELECT *, row_number() OVER (PARTITION BY farm_code ORDER BY load DESC, moment) AS place
+         FROM loads WHERE running > 0),
+counts AS (SELECT farm_code, count(*) AS runs FROM ok GROUP BY farm_code)
+SELECT b.farm_code, c.runs, CAST(b.load AS DECIMAL(38,2)) AS peak_load, b.moment AS peak_at, CAST(b.running AS BIGINT) AS running
+FROM best b JOIN counts c ON b.farm_code IS NOT DISTINCT FROM c.farm_code WHERE b.place = 1
+"""
+
 _TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
        "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 _DEC = "TRY_CAST({c} AS DECIMAL(38,10))"

@@ -72,16 +72,30 @@ def records_as_objects(staff: DataFrame) -> DataFrame:
     return staff.select(KEY, records_as_json(staff).alias("record"))
 
 
+def edit_outcomes(staff: DataFrame, edits: DataFrame) -> DataFrame:
+    """What each logged edit changed from and to, or why it had no effect."""
+    log = edits.select("edit_id", "version", KEY, "action", "field", "new_value", "edited_at")
+    return H.field_update_outcomes(staff, KEY, log, field_types(staff)).select(
+        "edit_id", "version", KEY, "action", "field", "outcome", "old_value",
+        F.col("value_after").alias("new_value"), "copies")
+
+
+def _edited_between(staff: DataFrame, edits: DataFrame, a: int, b: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables, cut to the employees edited in versions (a, b]."""
+    edited = edits.where(F.col("version").between(a + 1, b)).select(KEY).distinct()
+    return staff.join(edited, KEY, "left_semi"), edits.join(edited, KEY, "left_semi")
+
+
 def net_changes(staff: DataFrame, edits: DataFrame, a: int, b: int) -> DataFrame:
     """All-column net changes from version ``a`` to ``b``."""
-    hist = staff_history(staff, edits)
+    hist = staff_history(*_edited_between(staff, edits, a, b))
     cols = [c for c in staff.columns if c != KEY]
     return H.changes_between(hist, [KEY], cols, a, b, out_cols=staff.columns)
 
 
 def tracked_changes(staff: DataFrame, edits: DataFrame, a: int, b: int) -> DataFrame:
     """Changes of the tracked view (employee_id, dept, job_title)."""
-    hist = staff_history(staff, edits).select(KEY, *TRACKED, H.FROM, H.TO)
+    hist = staff_history(*_edited_between(staff.select(KEY, *TRACKED), edits, a, b))
     return H.changes_between(hist, [KEY], TRACKED, a, b, out_cols=[KEY, *TRACKED])
 
 
@@ -154,6 +168,30 @@ FROM n LEFT JOIN o ON {on} WHERE o.{keys[0]} IS NULL OR ({differs})
 """
 
 
+# Edits replayed one field at a time: each value meets the one before it.
+EDIT_OUTCOMES_SQL = f"""
+WITH e AS (SELECT edit_id, version, employee_id, action, lower(trim(field)) AS f, new_value, edited_at, count(*) AS copies
+           FROM staff_edits GROUP BY ALL),
+gone AS (SELECT employee_id, min((version, edit_id)) AS since FROM e WHERE action = 'DELETE' GROUP BY employee_id),
+base AS (SELECT employee_id, x.f, x.v FROM (SELECT employee_id, unnest([{", ".join(
+    f"{{'f': '{c}', 'v': CAST({c} AS VARCHAR)}}" for c in STAFF_COLUMNS if c != KEY)}]) AS x FROM staff)),
+u AS (SELECT *, CASE WHEN f IN ({", ".join(f"'{c}'" for c in sorted(_BIGINT_FIELDS))})
+                     THEN CAST(TRY_CAST(new_value AS BIGINT) AS VARCHAR) ELSE new_value END AS after_v
+      FROM e WHERE action = 'UPDATE' AND f IN (SELECT f FROM base)),
+w AS (SELECT u.*, CASE WHEN row_number() OVER o = 1 THEN base.v ELSE lag(after_v) OVER o END AS before_v
+      FROM u LEFT JOIN base USING (employee_id, f)
+      WINDOW o AS (PARTITION BY employee_id, u.f ORDER BY version, edit_id)),
+r AS (SELECT e.*, w.edit_id IS NOT NULL AS sets, w.before_v, w.after_v,
+             e.employee_id NOT IN (SELECT employee_id FROM staff) OR coalesce(gone.since < (e.version, e.edit_id), false) AS absent
+      FROM e LEFT JOIN gone USING (employee_id) LEFT JOIN w ON w.edit_id = e.edit_id),
+o AS (SELECT *, CASE WHEN absent THEN 'no employee' WHEN action = 'DELETE' THEN 'deleted' WHEN NOT sets THEN 'unknown field'
+                     WHEN before_v IS NOT DISTINCT FROM after_v THEN 'unchanged' ELSE 'changed' END AS outcome FROM r)
+SELECT edit_id, version, employee_id, action, f AS field, outcome,
+       CASE WHEN outcome IN ('changed', 'unchanged') THEN before_v END AS old_value,
+       CASE WHEN outcome IN ('changed', 'unchanged') THEN after_v END AS new_value, copies
+FROM o
+"""
+
 _LATEST_EDIT = "coalesce((SELECT max(version) FROM staff_edits), 0)"
 NET_CHANGES_SQL = _changes_sql(_as_of_sql(f"{_LATEST_EDIT} // 2"), _as_of_sql(_LATEST_EDIT), [KEY], STAFF_COLUMNS,
                                [c for c in STAFF_COLUMNS if c != KEY])

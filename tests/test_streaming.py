@@ -91,7 +91,8 @@ def test_view_feed_waits_for_the_slower_log(spark, tmp_path):
     C.archive_deletes(spark, job, str(tmp_path / "archive"))
     changes.where(F.col("version") > half).write.mode("append").parquet(log)
     # a delivery that ended before its mark: made-up leftovers under the folder the next run writes
-    C.read_feed(spark, job).drop("version").write.parquet(f"{job}/feed/after={half}/version={latest}")
+    C.read_feed(spark, job).withColumn("version", F.lit(half + 1).cast("long")).write.parquet(f"{job}/feed/b{half + 1:010d}")
+    assert C.read_feed(spark, job).where(F.col("version") > half).isEmpty()
     feed = C.consume_view_changes(spark, str(tables), job, latest)
     want = D.view_change_feed(D.view_history(staff, edits, deals, changes))
     assert as_bag(feed.collect()) == as_bag(want.collect())
