@@ -95,6 +95,11 @@ def milk_hourly_energy_stream(spark: SparkSession, tables_dir: str) -> DataFrame
                                      f"{base}/checkpoint")
 
 
+def farm_energy_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return milk_stream.restated_energy(spark, table_path(tables_dir, "milk_readings"),
+                                       new_work_path(spark, "energy-restated"))
+
+
 # ------------------------------------------------------ employees and deals
 # Version parameters: as-of jobs restore the midpoint of the log; change jobs
 # compare the midpoint (or the start) with the latest version.

@@ -318,7 +318,7 @@ m AS (
          date_diff('minute',
                    date_trunc('minute', try_strptime(centrifuge_start_time, '%Y-%m-%d %H:%M:%S')),
                    date_trunc('minute', try_strptime(centrifuge_end_time, '%Y-%m-%d %H:%M:%S'))) AS minutes,
-         TRY_CAST(centrifuge_kwph AS DECIMAL(24,8)) AS kwph
+         TRY_CAST(centrifuge_kwph AS DECIMAL(24,8)) AS kwph, file_name, file_row_number
   FROM r),
 e AS (
   -- hours to 6 places, halves away from zero, in whole micro-hours: exact
@@ -362,6 +362,17 @@ SELECT b.farm_code, c.runs, CAST(b.load AS DECIMAL(38,2)) AS peak_load, b.moment
 FROM best b JOIN counts c ON b.farm_code IS NOT DISTINCT FROM c.farm_code WHERE b.place = 1
 """
 
+# Readings of the daily energy, each late or on time.
+RESTATED_ENERGY_SQL = FARM_DAILY_ENERGY_SQL.split("SELECT farm_code, milking_date, count(*)")[0].rstrip() + f""",
+late AS ({LATE_READINGS_SQL}),
+j AS (SELECT e.*, late.file_name IS NOT NULL AS late FROM e LEFT JOIN late USING (file_name, file_row_number))
+SELECT farm_code, milking_date, count(*) AS readings, count(*) FILTER (WHERE late) AS late_readings,
+       CAST(sum(kwh) FILTER (WHERE skim AND NOT late) AS DECIMAL(38,2)) AS on_time_kwh,
+       CAST(sum(kwh) FILTER (WHERE skim AND late) AS DECIMAL(38,2)) AS late_kwh,
+       CAST(sum(kwh) FILTER (WHERE skim) AS DECIMAL(38,2)) AS electricity_kwh
+FROM j GROUP BY farm_code, milking_date
+"""
+
 _TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
        "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 _DEC = "TRY_CAST({c} AS DECIMAL(38,10))"

@@ -21,8 +21,9 @@ MONARCH_COLUMNS = ["id", "inter_house_id", "era", "house", "name", "nickname_1",
 #: The members that the table reads; all others are skipped. Values may be of any kind.
 MONARCH_KEYS = ["Name", "Nickname", "Birth", "Place of Birth", "Start of Reign", "Consort/Queen Consort",
                 "End of Reign", "Duration", "Death", "Age at Time of Death", "Place of Death", "Burial Place"]
-DOCUMENT_SCHEMA = ("array<struct<Era: variant, Houses: array<struct<House: variant, Monarchs: array<struct<"
-                   + ", ".join(f"`{key}`: variant" for key in MONARCH_KEYS) + ">>>>>>")
+#: Each level with the arrays below it left as text, so that one odd element spoils no other.
+LEVELS = ["Era variant, Houses array<string>", "House variant, Monarchs array<string>",
+          ", ".join(f"`{key}` variant" for key in MONARCH_KEYS)]
 
 
 def read_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,13 +41,23 @@ def bad_docs(docs: DataFrame) -> DataFrame:
     return parsed(docs).where(F.col("reason").isNotNull()).select("doc_id", "file_name", "reason")
 
 
+def _members(element: str, level: int) -> Column:
+    """The members of an array's element; NULL if it is no object."""
+    return F.from_json(F.when(F.col(element).startswith("{"), F.col(element)), LEVELS[level], STRICT_JSON)
+
+
 def monarch_rows(docs: DataFrame) -> DataFrame:
     """One row per monarch with its era, house and positions. Of a repeated
-    key the last value counts."""
+    key the last value counts. Arrays are taken apart level by level: an element
+    that is no object has no members, and none of its neighbours is lost. (A string
+    that holds an object's text is read as that object.)"""
     good = parsed(docs).where(F.col("reason").isNull())
-    eras = good.select("doc_id", F.posexplode(F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)).alias("era_pos", "e"))
-    houses = eras.select("doc_id", "era_pos", "e", F.posexplode("e.Houses").alias("house_pos", "h"))
-    mon = houses.select("doc_id", "era_pos", "house_pos", "e", "h", F.posexplode("h.Monarchs").alias("mon_pos", "m"))
+    eras = good.select("doc_id", F.posexplode(F.from_json("body", "array<string>", STRICT_JSON)).alias("era_pos", "_era"))
+    eras = eras.withColumn("e", _members("_era", 0))
+    houses = eras.select("doc_id", "era_pos", "e.Era", F.posexplode("e.Houses").alias("house_pos", "_house"))
+    houses = houses.withColumn("h", _members("_house", 1))
+    mon = houses.select("doc_id", "era_pos", "house_pos", "Era", "h.House",
+                        F.posexplode("h.Monarchs").alias("mon_pos", "_monarch")).withColumn("m", _members("_monarch", 2))
 
     def text(value: Column, path: str = "$") -> Column:
         return F.try_variant_get(value, path, "string")
@@ -58,7 +69,7 @@ def monarch_rows(docs: DataFrame) -> DataFrame:
     age = F.trim(F.replace(F.lower(text(m["Age at Time of Death"])), F.lit("years"), F.lit("")))
     return mon.select(
         "doc_id", "era_pos", "house_pos", "mon_pos",
-        text(F.col("e.Era")).alias("era"), text(F.col("h.House")).alias("house"), text(m["Name"]).alias("name"),
+        text(F.col("Era")).alias("era"), text(F.col("House")).alias("house"), text(m["Name"]).alias("name"),
         *[c.alias(f"nickname_{i + 1}") for i, c in enumerate(nick)],
         parse_date(text(m["Birth"])).alias("birth"),
         text(m["Place of Birth"]).alias("place_of_birth"),
