@@ -7,8 +7,8 @@ holds just those suffixes, ordered by their first ``window`` words. Matches of
 neighbouring suffixes are joined into the longest verbatim matches.
 
 Nothing is shuffled: the benchmark goes to the tasks in blocks of a fixed
-number of characters, one pass over the documents for each block, and a
-document's matches from different blocks are gathered at the end.
+number of characters. A task searches all blocks one after the other while it has
+its documents at hand, so they are read once, and each row collects its matches.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def longest(position: np.ndarray, item: np.ndarray, start: np.ndarray, length: n
 
 def benchmark_blocks(items: DataFrame, window: int, block_chars: int) -> Iterator[Suffixes]:
     """The benchmark's suffixes, about ``block_chars`` characters at a time."""
-    items = items.select("item_id", text_of().alias("text"))
+    items = items.select("item_id", text_of().alias("text")).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     for block in range(blocks):
@@ -135,23 +135,19 @@ def verbatim_matches(docs: DataFrame, items: DataFrame, window: int = 10,
     n_words) counted in words, empty if there is none. Matches are at least
     ``window`` words long; an item with fewer words matches as a whole. Words
     are runs of letters, digits and non-ASCII characters in lower case. A NULL
-    or empty text has no words and matches nothing; repeated items all match;
-    rows that share a ``doc_id`` are separate rows while the benchmark fits
-    one block of ``block_chars`` characters, and one row beyond that.
+    or empty text has no words and matches nothing; an item that is repeated
+    verbatim counts once; rows that share a ``doc_id`` are separate rows.
     """
-    found, n = None, 0
-    for suffixes in benchmark_blocks(items, window, block_chars):
-        passed = docs.select("doc_id", "text").mapInArrow(
-            lambda batches, suffixes=suffixes: _matched(batches, suffixes),
-            f"doc_id bigint, n_words bigint, matches array<{MATCH}>")
-        found, n = passed if found is None else found.unionByName(passed), n + 1
-    if n > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                            F.flatten(F.collect_list("matches")).alias("matches"))
+    blocks = list(benchmark_blocks(items, window, block_chars))
+    found = docs.select("doc_id", "text")
+    for suffixes in blocks:
+        text = "" if suffixes is blocks[-1] else ", text string"  # for the next block
+        found = found.mapInArrow(lambda batches, suffixes=suffixes, text=text: _matched(batches, suffixes, bool(text)),
+                                 f"doc_id bigint, n_words bigint, matches array<{MATCH}>{text}")
     return found
 
 
-def _matched(batches: Iterator[pa.RecordBatch], suffixes: Suffixes) -> Iterator[pa.RecordBatch]:
+def _matched(batches: Iterator[pa.RecordBatch], suffixes: Suffixes, keep_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, n_words = [], []
         for part in word_slices(batch.column("text"), ALPHANUMERIC):
@@ -165,12 +161,15 @@ def _matched(batches: Iterator[pa.RecordBatch], suffixes: Suffixes) -> Iterator[
                 found[r].append({"doc_start": p, "item_id": suffixes.item_ids[i], "item_start": s, "n_words": n})
             rows += found
             n_words.append(np.diff(part.row_word))
+        if "matches" in batch.schema.names:
+            rows = [a + b for a, b in zip(batch.column("matches").to_pylist(), rows, strict=True)]
         kind = pa.list_(pa.struct([("doc_start", pa.int32()), ("item_id", pa.int64()),
                                    ("item_start", pa.int32()), ("n_words", pa.int32())]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()),
-             pa.array(np.concatenate(n_words) if n_words else [], pa.int64()), pa.array(rows, kind)],
-            ["doc_id", "n_words", "matches"])
+             pa.array(np.concatenate(n_words) if n_words else [], pa.int64()), pa.array(rows, kind),
+             *([batch.column("text")] if keep_text else [])],
+            ["doc_id", "n_words", "matches", *(["text"] if keep_text else [])])
 
 
 def covered_words(matches: str = "matches") -> F.Column:

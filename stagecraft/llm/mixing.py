@@ -91,8 +91,10 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_rate: flo
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_rate: float = 3.0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken."""
-    taken = mixture(docs, weights, max_rate).where(F.col("mix_copies") > 0)
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    # each row is kept whole, so that its columns may have any names
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    taken = mixture(rows, weights, max_rate).where(F.col("mix_copies") > 0)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:

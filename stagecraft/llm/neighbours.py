@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from stagecraft.session import ensure_checkpoint_dir
 
+#: Rows that one part should hold.
+PART_ROWS = 50_000
+
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row, by inner product."""
@@ -137,19 +140,21 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (length.n if length else 0))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int = 16, mass: float = 0.93,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int | None = None, mass: float = 0.93,
             sample_rows: int = 12_000, block_rows: int = 8192, block_queries: int = 1024) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` other rows with the largest
     inner product found for each row of ``vectors`` where ``is_query`` holds.
 
     A query goes to its most probable parts until they hold ``mass`` of the
     router's trust, so well separated vectors search little and others much.
-    Ties go to the smaller ``vec_id``. Vectors that :func:`usable` leaves out
+    There is a part for every :data:`PART_ROWS` rows, 16 at least, as far as the
+    sample can tell them apart (50 of its rows each). Ties go to the smaller ``vec_id``. Vectors that :func:`usable` leaves out
     are neither queries nor results.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     vectors = usable(vectors).checkpoint()
+    parts = parts or max(16, vectors.count() // PART_ROWS)
     router = fit_parts(vectors, parts, sample_rows)
 
     def routed(batches: Iterator[pa.RecordBatch], most: float) -> Iterator[pa.RecordBatch]:
@@ -194,11 +199,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int = 16,
             return pd.DataFrame({"query_id": [], "score": [], "ids": []})
         x = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
         q = np.stack(asked["embedding"].to_numpy()).astype(np.float64)
-        n = min(k + 1, len(x))
-        best = np.argpartition(-(q @ x.T), n - 1, axis=1)[:, :n].ravel()
-        own = np.repeat(np.arange(len(q)), n)
-        return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[own], "score": (q[own] * x[best]).sum(axis=1),
-                             "ids": rows["ids"].to_numpy()[best]})
+        n, score, least_id = min(k + 1, len(x)), q @ x.T, np.array([ids[0] for ids in rows["ids"]])
+        cut = np.partition(score, len(x) - n, axis=1)[:, len(x) - n]
+        slack = 1e-10 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()  # beyond rounding
+        best, scores = [], []
+        for i in range(len(q)):
+            close = np.flatnonzero(score[i] >= cut[i] - slack[i])
+            exact = (x[close] * q[i]).sum(axis=1)
+            first = np.lexsort((least_id[close], -exact))[:n]  # of equal scores, the smallest ids
+            best.append(close[first])
+            scores.append(exact[first])
+        return pd.DataFrame({"query_id": np.repeat(asked["query_id"].to_numpy(), n), "score": np.concatenate(scores),
+                             "ids": rows["ids"].to_numpy()[np.concatenate(best)]})
 
     keys = ["part", "row_block", "query_block"]
     found = (left.select(*keys, "ids", "embedding").groupBy(*keys)
