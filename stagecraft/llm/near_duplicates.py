@@ -32,7 +32,7 @@ from stagecraft.llm.words import NOT_SPACE, mixed, runs_of, some_rows, text_of,
 from stagecraft.operators.components import connected_components
 from stagecraft.session import ensure_checkpoint_dir
 
-#: Least width of a set's bitmap; larger sets have at least twice as many bits as n-grams.
+#: Least width of a set's bitmap; larger sets have more bits than n-grams.
 SIGNATURE_BITS = 1024
 BLOCK = 1000
 LEAF = 32
@@ -67,7 +67,7 @@ def common_shingles(docs: DataFrame, n: int, sample_rows: int = 4000, most: int
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    width = max(SIGNATURE_BITS, 1 << (2 * len(shingles)).bit_length())
+    width = max(SIGNATURE_BITS, 1 << len(shingles).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[shingles & np.uint64(width - 1)] = 1
     return np.packbits(bits).tobytes()
@@ -299,11 +299,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     distinct = outlines.join(members.where("doc_id = same_as").select("doc_id"), "doc_id", "left_semi")
     sketches = distinct.select("doc_id", "n_shingles", "signature")
 
-    postings = distinct.select(F.explode("prefix").alias("shingle"), "doc_id")
+    postings = distinct.select(F.explode("prefix").alias("shingle"), "doc_id", F.col("n_shingles").cast("int").alias("size"))
     # one row per document and n-gram: even an n-gram of every document is a small part of them
     group = Window.partitionBy("shingle")
-    shared = (postings.withColumn("first", F.min("doc_id").over(group)).withColumn("last", F.max("doc_id").over(group))
-              .where("first < last").select("shingle", "doc_id", "first").checkpoint())
+    shared = (postings.withColumn("first", F.min(F.struct("doc_id", "size")).over(group)).withColumn("last", F.max("doc_id").over(group))
+              .where("first.doc_id < last").select("shingle", "doc_id", "size", "first").checkpoint())
+    # bitmaps are fetched for pairs of similar size only
+    alike = 100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size")
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,7 +315,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                               Bitmaps(batch.column("bits_b").to_pylist()), place, percent)
             yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
-    stars = (shared.where("first < doc_id").select(F.col("first").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    stars = (shared.where(F.col("first.doc_id") < F.col("doc_id")).where(alike)
+             .select(F.col("first.doc_id").alias("src"), F.col("doc_id").alias("dst")).distinct()
              .join(sketches.toDF("src", "size_a", "bits_a"), "src").join(sketches.toDF("dst", "size_b", "bits_b"), "dst")
              .mapInArrow(plausible, "src bigint, dst bigint"))
     links = _checked(stars, docs, n, percent)
@@ -321,9 +324,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     # groups of several classes; those with the same documents are searched once
     # sets that can agree have sizes in one band or in neighbouring ones
-    band = F.floor(F.ln("n_shingles") / F.lit(math.log(100 / percent)))
-    open_ = (shared.select("shingle", "doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-             .join(sketches.select("doc_id", "n_shingles"), "doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
+    band = F.floor(F.ln("size") / F.lit(math.log(100 / percent)))
+    open_ = (shared.select("shingle", "doc_id", "size").join(classes, "doc_id", "left")
+             .withColumn("class", F.coalesce("class", "doc_id")).withColumn("band", F.explode(F.array(band, band + 1)))
              .select(F.xxhash64("shingle", "band").alias("shingle"), "doc_id", "class"))
     several = (open_.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"),
                                             F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("a < b")
