@@ -7,7 +7,10 @@ Paths follow JSONPath: ``$`` then ``[i]`` for array elements (0-based) and
 
 from __future__ import annotations
 
+import json
+import re
 import sys
+from collections import Counter
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -100,6 +103,43 @@ class _Number(str):
     """A JSON number kept as its document text."""
 
 
+#: A bracket, a comma or colon, a string, or any other value of valid JSON.
+_TOKEN = re.compile(r'[\[\]{},:]|"[^"\\]*(?:\\.[^"\\]*)*"|[^\s\[\]{},:"]+')
+
+
+def _loaded(text):
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+
+
+def _parsed(body):
+    """The value of a valid JSON text. Python's parser follows nesting only so far;
+    deeper texts are read token by token, with the open containers on a stack."""
+    try:
+        return _loaded(body)
+    except RecursionError:
+        top, key = [], None
+    open_ = [top]
+    for token in _TOKEN.finditer(body):
+        token = token[0]
+        if token in ",:":
+            continue
+        if token in "]}":
+            open_.pop()
+            continue
+        holder = open_[-1]
+        if isinstance(holder, dict) and key is None:
+            key = json.loads(token)
+            continue
+        value = [] if token == "[" else {} if token == "{" else _loaded(token)
+        if isinstance(holder, dict):
+            holder[key], key = value, None
+        else:
+            holder.append(value)
+        if token in "[{":
+            open_.append(value)
+    return top[0]
+
+
 def _walk(value):
     """Leaves in document order as (path, depth, kind, text). Open containers
     wait on a stack of their own, so nesting has no limit here."""
@@ -125,8 +165,6 @@ def _walk(value):
 
 
 def _leaf_batches(batches, frame_rows=50_000):
-    import json
-
     import pandas as pd
 
     def frame(rows):
@@ -136,7 +174,7 @@ def _leaf_batches(batches, frame_rows=50_000):
     for batch in batches:
         rows = []
         for doc_id, body in zip(batch["doc_id"], batch["body"]):
-            for leaf in _walk(json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_Number)):
+            for leaf in _walk(_parsed(body)):
                 rows.append((doc_id, *leaf))
                 if len(rows) == frame_rows:
                     yield frame(rows)
@@ -154,3 +192,51 @@ def flatten_leaf_text(docs: DataFrame, id_col: str, body_col: str) -> DataFrame:
     """
     src = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(body_col).alias("body"))
     return src.mapInPandas(_leaf_batches, LEAF_SCHEMA).withColumnRenamed("doc_id", id_col)
+
+
+def _structure(value):
+    """Number of values by path, kind and, for an object's members, its path."""
+    found, waiting = Counter(), [(value, "$", None)]
+    while waiting:
+        value, path, parent = waiting.pop()
+        if isinstance(value, dict):
+            kind = "object"
+            waiting += [(child, f'{path}["{key}"]', path) for key, child in value.items()]
+        elif isinstance(value, list):
+            kind = "array"
+            waiting += [(child, f"{path}[*]", None) for child in value]
+        else:
+            kind = ("number" if isinstance(value, _Number) else "string" if isinstance(value, str)
+                    else "null" if value is None else "boolean")
+        found[path, kind, parent] += 1
+    return found
+
+
+def _structure_batches(batches):
+    import pandas as pd
+
+    for batch in batches:
+        for body in batch["body"]:
+            yield pd.DataFrame([(*key, n) for key, n in _structure(_parsed(body)).items()],
+                               columns=["path", "kind", "parent", "occurrences"])
+
+
+def structure_profile(docs: DataFrame, body_col: str) -> DataFrame:
+    """Which kinds of value the JSON texts in ``body_col`` hold at which path:
+    ``path, kind, documents, occurrences, absent``.
+
+    Paths have ``[*]`` for any array element. ``absent`` counts the objects that
+    lack the member, whatever its kind; it is 0 for elements and whole documents.
+    Bodies must be valid JSON. Each document is counted in its task; what is joined
+    and shuffled after that are counts by path.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = (docs.select(F.col(body_col).alias("body"))
+              .mapInPandas(_structure_batches, "path string, kind string, parent string, occurrences bigint")
+              .groupBy("path", "kind", "parent")
+              .agg(F.count(F.lit(1)).alias("documents"), F.sum("occurrences").alias("occurrences")).checkpoint())
+    objects = counts.where("kind = 'object'").groupBy(F.col("path").alias("parent")).agg(F.sum("occurrences").alias("_objects"))
+    members = (counts.where("parent IS NOT NULL").groupBy("path", "parent").agg(F.sum("occurrences").alias("_there"))
+               .join(objects, "parent").select("path", "parent", (F.col("_objects") - F.col("_there")).alias("absent")))
+    return counts.join(members, ["path", "parent"], "left").select(
+        "path", "kind", "documents", "occurrences", F.coalesce("absent", F.lit(0)).cast("bigint").alias("absent"))

@@ -218,6 +218,18 @@ def staff_edit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.edit_outcomes(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir))
 
 
+def staff_undo_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom it changes to undo the second quarter of all versions of staff edits."""
+    edits = staff.read_edits(spark, tables_dir)
+    latest = H.max_version(edits)
+    return staff.undo_versions(staff.read_staff(spark, tables_dir), edits, latest // 4, latest // 2)
+
+
+def deal_seller_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.seller_credit(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir),
+                               deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))
+
+
 def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.amount_quantiles(staff.read_staff(spark, tables_dir), deals.read_deals(spark, tables_dir))
 
@@ -237,6 +249,10 @@ def generic_json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monarchs.leaves(monarchs.read_docs(spark, tables_dir))
 
 
+def json_structure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monarchs.structure(monarchs.read_docs(spark, tables_dir))
+
+
 def house_reign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monarchs.house_summary(monarchs.monarch_rows(monarchs.read_docs(spark, tables_dir)))
 

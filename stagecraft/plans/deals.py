@@ -82,6 +82,32 @@ def employees_as_of(staff: DataFrame, edits: DataFrame, version: int) -> DataFra
                        F.col("dept").alias("department"))
 
 
+def seller_credit(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each current deal with the employee and department that sold it.
+
+    A deal was sold at the version since which it has always been there
+    (``entered_in``), to whoever held it then; its holder may have changed since,
+    and so may either employee's department. A department is NULL if the employee
+    is absent at that version or has none.
+    """
+    in_order = Window.partitionBy(DEAL_KEY).orderBy(H.FROM)
+    # a stretch that doesn't begin where the one before ended follows an absence
+    entered = F.when(~F.col(H.FROM).eqNullSafe(F.lag(H.TO).over(in_order)), F.col(H.FROM))
+    held = H.from_version_0(deal_history(deals, changes)).withColumn("_entered", entered)
+    first, last = F.struct("_entered", S.KEY), F.struct("_open", S.KEY, "sale_amount")
+    sold = held.withColumn("_open", F.col(H.TO).isNull()).groupBy(DEAL_KEY).agg(
+        F.max_by(first, F.col("_entered")).alias("_first"), F.max_by(last, F.col(H.FROM)).alias("_last")).where("_last._open").select(
+        DEAL_KEY, F.col("_first._entered").alias("entered_in"), F.col(f"_first.{S.KEY}").alias("seller_id"),
+        F.col(f"_last.{S.KEY}").alias("holder_id"), "_last.sale_amount")
+    departments = H.materialize(S.staff_history(staff.select(S.KEY, "dept"), edits))
+    then = departments.select(F.col(S.KEY).alias("seller_id"), F.col("dept").alias("seller_department"), H.FROM, H.TO)
+    now = departments.where(F.col(H.TO).isNull()).select(F.col(S.KEY).alias("holder_id"), F.col("dept").alias("holder_department"))
+    valid = (then[H.FROM] <= sold["entered_in"]) & (then[H.TO].isNull() | (then[H.TO] > sold["entered_in"]))
+    return (sold.join(then, (sold["seller_id"] == then["seller_id"]) & valid, "left").drop(then["seller_id"])
+            .join(now, "holder_id", "left")
+            .select(DEAL_KEY, "entered_in", "seller_id", "seller_department", "holder_id", "holder_department", "sale_amount"))
+
+
 def view_as_of(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
     staff, edits, deals, changes = _tables(spark, tables_dir)
     sold = deals_as_of(deals, changes, version).withColumnRenamed(S.KEY, "id")

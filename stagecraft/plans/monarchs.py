@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.dates import parse_date
-from stagecraft.operators.nested import STRICT_JSON, as_array, flatten_leaf_text, is_json
+from stagecraft.operators.nested import STRICT_JSON, as_array, flatten_leaf_text, is_json, structure_profile
 from stagecraft.operators.numbering import global_row_number
 from stagecraft.session import new_work_path
 from stagecraft.sources.tables import read_table, save_table
@@ -110,6 +110,11 @@ def leaves(docs: DataFrame) -> DataFrame:
     return flatten_leaf_text(good, "doc_id", "body").select("doc_id", "path", "depth", "kind", "value")
 
 
+def structure(docs: DataFrame) -> DataFrame:
+    """Paths and kinds of value over all documents that are valid JSON."""
+    return structure_profile(docs.where(is_json(F.col("body"))), "body")
+
+
 def house_summary(monarchs: DataFrame) -> DataFrame:
     """Per (era, house): monarchs, first reign start, last reign end, mean
     age at death."""

@@ -107,6 +107,26 @@ def current_state(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return save_table(latest, out_path or new_work_path(spark, "staff-current"))
 
 
+def undo_versions(staff: DataFrame, edits: DataFrame, a: int, b: int, out_path: str | None = None) -> DataFrame:
+    """Undo the edits of versions ``a`` to ``b``, both included, but keep all others.
+
+    Writes the corrected table to ``out_path`` (a new work folder by default) and
+    returns the employees that the repair changes, as corrected: ``restored`` is
+    true for those whom only the undone edits had deleted. A value that a later
+    edit has overwritten anyway makes no change.
+    """
+    latest, undone = H.max_version(edits), F.col("version").between(a, b)
+    corrected = save_table(staff_as_of(staff, edits.where(~undone), latest),
+                           out_path or new_work_path(staff.sparkSession, "staff-corrected"))
+    # nobody else can differ
+    touched = edits.where(undone).select(KEY).distinct()
+    current = staff_as_of(*(t.join(touched, KEY, "left_semi") for t in (staff, edits)), latest)
+    values = F.struct(*[F.col(f"`{c}`") for c in staff.columns])
+    return (corrected.join(touched, KEY, "left_semi").join(current.select(KEY, values.alias("_now")), KEY, "left")
+            .where(~F.col("_now").eqNullSafe(values))
+            .select(*staff.columns, F.col("_now").isNull().alias("restored")))
+
+
 # Result SQL (DuckDB dialect): the by-name load selects the declared
 # target columns from the file, whose names already match.
 LOAD_BY_NAME_SQL = "SELECT " + ", ".join(TARGET_COLUMNS) + " FROM staff"

@@ -265,3 +265,67 @@ def test_reconciliation_counts_match_the_jobs_they_sum_up(spark):
     assert got["sales table"] == D.deals_as_of(D.read_deals(spark, d), D.read_changes(spark, d), v).count()
     assert got["view"] == D.view_as_of(spark, d, v).count()
     assert got["pending changes"] == D.view_changes(spark, d, v // 2, v).count()
+
+
+STAFF_ROWS = "employee_id bigint, first_name string, dept string, street_num bigint"
+STAFF_LOG = "edit_id bigint, version bigint, employee_id bigint, action string, field string, new_value string"
+
+
+def edited(rows, log):
+    """The staff table after a log, applied row by row."""
+    now = {r[0]: dict(zip(("employee_id", "first_name", "dept", "street_num"), r)) for r in rows}
+    for _, _, key, action, field, value in sorted(set(log), key=lambda r: (r[1], r[0])):
+        if action == "DELETE":
+            now.pop(key, None)
+        elif key in now:
+            now[key][field] = int(value) if field == "street_num" and value is not None else value
+    return {key: tuple(row.values()) for key, row in now.items()}
+
+
+def made_staff_log(versions=12, people=9, seed=1):
+    rnd = random.Random(seed)
+    log = []
+    for edit in range(60):
+        field = rnd.choice(["dept", "first_name", "street_num"])
+        value = rnd.choice([None, "1", "2"] if field == "street_num" else [None, "x", "X ", "y"])
+        row = (edit, 1 + edit * versions // 60, rnd.randrange(people + 1), "UPDATE", field, value)
+        log += [row[:3] + ("DELETE", None, None)] if rnd.random() < 0.08 else [row] * rnd.choice([1, 1, 2])
+    return log
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_undone_versions_keep_later_edits(spark, tmp_path, seed):
+    people = [(i, f"n{i}", "x" if i % 2 else None, i) for i in range(9)]
+    log = made_staff_log(seed=seed)
+    staff, edits = spark.createDataFrame(people, STAFF_ROWS), spark.createDataFrame(log, STAFF_LOG)
+    now = edited(people, log)
+    for a, b in ((3, 6), (1, 12), (40, 50)):
+        fixed = edited(people, [r for r in log if not a <= r[1] <= b])
+        path = str(tmp_path / f"{a}-{b}")
+        got = {r.employee_id: tuple(r) for r in S.undo_versions(staff, edits, a, b, path).collect()}
+        assert got == {k: (*row, k not in now) for k, row in fixed.items() if now.get(k) != row}
+        assert {r.employee_id: tuple(r) for r in spark.read.parquet(path).collect()} == fixed
+
+
+def test_deals_are_credited_to_who_sold_them(spark):
+    people, log = [(i, f"n{i}", f"d{i}", i) for i in range(9)], made_staff_log(seed=3)
+    rnd = random.Random(4)
+    sold = [(d, rnd.randrange(11), decimal.Decimal(d)) for d in range(12)]
+    changes = [(n, 1 + n // 6, rnd.randrange(16), rnd.choice(["INSERT", "UPDATE", "DELETE"]), rnd.randrange(11), decimal.Decimal(n)) for n in range(80)]
+    dept = [{k: row[2] for k, row in edited(people, [r for r in log if r[1] <= v]).items()} for v in range(15)]
+    now, entered = {d: (e, m) for d, e, m in sold}, {d: (0, e) for d, e, _ in sold}
+    for v in range(1, 15):
+        for _, at, deal, action, employee, amount in changes:
+            if at == v and action == "DELETE":
+                now.pop(deal, None)
+            elif at == v and (action == "INSERT" or deal in now):
+                now[deal] = (employee, amount)
+        # only what is there after all changes of a version counts
+        entered = {d: entered.get(d, (v, now[d][0])) for d in now}
+    got = D.seller_credit(spark.createDataFrame(people, STAFF_ROWS), spark.createDataFrame(log, STAFF_LOG),
+                          spark.createDataFrame(sold, "deal_id bigint, employee_id bigint, sale_amount decimal(10,2)"),
+                          spark.createDataFrame(changes, "change_id bigint, version bigint, deal_id bigint, action string, "
+                                                         "employee_id bigint, sale_amount decimal(10,2)"))
+    assert {tuple(r) for r in got.collect()} == {
+        (d, v, seller, dept[v].get(seller), holder, dept[14].get(holder), amount)
+        for d, (holder, amount) in now.items() for v, seller in [entered[d]]}

@@ -104,3 +104,25 @@ def test_monarch_table_matches_result_sql(spark, tmp_path):
     for i, d in enumerate((data_dir("sf0.01"), data_dir("odd"))):
         got = monarchs.monarch_table(spark, monarchs.read_docs(spark, d), out_path=str(tmp_path / f"m{i}")).collect()
         assert as_bag(got) == as_bag(duckdb_rows(monarchs.MONARCH_TABLE_SQL, d))
+
+
+def test_nesting_beyond_the_parsers_depth(spark):
+    deep = "[" * 12_000 + '{"a, b" : [1.50, "x\\"]\\\\", null, {}, true], "":-0e1}' + "]" * 12_000
+    flat = '[{"a, b":[1.50,"x\\"]\\\\",null,{},true],"":-0e1}]'
+    texts = spark.createDataFrame([(1, "f", deep), (2, "f", flat)], "doc_id bigint, file_name string, body string")
+    found = {1: set(), 2: set()}
+    for r in monarchs.leaves(texts).collect():
+        inside = 12_000 if r.doc_id == 1 else 1
+        assert r.path.startswith("$" + "[0]" * inside)
+        found[r.doc_id].add((r.path[1 + 3 * inside:], r.depth - inside, r.kind, r.value))
+    assert found[1] == found[2] and len(found[1]) == 6
+
+
+def test_structure_counts_kinds_and_absent_members(spark):
+    bodies = ['[{"a":1,"b":null},{"a":"x"},{"A":[]},7]', '[{"a":2.5,"b":{"c":true}}]', '"top"', "[]", "{", "[1] 2", None, ""]
+    texts = spark.createDataFrame([(i, "f", b) for i, b in enumerate(bodies)], "doc_id bigint, file_name string, body string")
+    assert {tuple(r) for r in monarchs.structure(texts).collect()} == {
+        ("$", "array", 3, 3, 0), ("$", "string", 1, 1, 0), ("$[*]", "object", 2, 4, 0), ("$[*]", "number", 1, 1, 0),
+        ('$[*]["a"]', "number", 2, 2, 1), ('$[*]["a"]', "string", 1, 1, 1), ('$[*]["A"]', "array", 1, 1, 3),
+        ('$[*]["b"]', "null", 1, 1, 2), ('$[*]["b"]', "object", 1, 1, 2), ('$[*]["b"]["c"]', "boolean", 1, 1, 0)}
+    assert monarchs.structure(texts.limit(0)).count() == 0
