@@ -230,6 +230,11 @@ def deal_seller_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))
 
 
+def department_sales_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deals.sales_calendar(staff.read_staff(spark, tables_dir), staff.read_edits(spark, tables_dir),
+                                deals.read_deals(spark, tables_dir), deals.read_changes(spark, tables_dir))
+
+
 def deal_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.amount_quantiles(staff.read_staff(spark, tables_dir), deals.read_deals(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagecraft.functions.dates import weekdays_between
 from stagecraft.operators import history as H
 from stagecraft.operators import mutate as M
 from stagecraft.operators.numbering import global_row_number
@@ -108,6 +109,37 @@ def seller_credit(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes:
             .select(DEAL_KEY, "entered_in", "seller_id", "seller_department", "holder_id", "holder_department", "sale_amount"))
 
 
+def sales_calendar(staff: DataFrame, edits: DataFrame, deals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each department's current deals month by month, beside the month's business
+    days (Monday to Friday), its sales for each of them and for the year so far.
+
+    A deal belongs to the day it was booked, or else to that of its last INSERT.
+    Every department has a row for every month from the first deal's to the last's.
+    """
+    latest = max(H.max_version(edits), H.max_version(changes))
+    inserted = changes.where("action = 'INSERT'").groupBy(DEAL_KEY).agg(
+        F.max_by("changed_at", F.struct("version", "change_id")).alias("_inserted"))
+    day = F.to_date(F.coalesce("booked_at", "_inserted"))
+    monthly = H.materialize(
+        deals_as_of(deals, changes, latest).withColumnRenamed(S.KEY, "id")
+        .join(employees_as_of(staff, edits, latest), "id")
+        .join(deals.select(DEAL_KEY, "booked_at"), DEAL_KEY, "left").join(inserted, DEAL_KEY, "left")
+        .groupBy("department", F.trunc(day, "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("deals"), F.sum(F.coalesce("sale_amount", F.lit(0).cast("decimal(10,2)"))).alias("total")))
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    # months without sales add rows of nothing
+    every = monthly.select("department").distinct().select(
+        "department", months.alias("month"), F.lit(0).cast("bigint").alias("deals"), F.lit(0).cast("decimal(20,2)").alias("total"))
+    rows = monthly.unionByName(every).groupBy("department", "month").agg(F.sum("deals").alias("deals"), F.sum("total").alias("total"))
+    business_days = weekdays_between(F.col("month"), F.last_day("month")).cast("int")
+    so_far = F.sum("total").over(Window.partitionBy("department", F.year("month")).orderBy("month"))
+    return rows.select(
+        "department", "month", business_days.alias("business_days"), "deals", F.col("total").cast("decimal(38,2)").alias("total_amount"),
+        F.round(F.col("total").cast("decimal(24,2)") / business_days, 2).cast("decimal(38,2)").alias("per_business_day"),
+        so_far.cast("decimal(38,2)").alias("year_to_date"))
+
+
 def view_as_of(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
     staff, edits, deals, changes = _tables(spark, tables_dir)
     sold = deals_as_of(deals, changes, version).withColumnRenamed(S.KEY, "id")

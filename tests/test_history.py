@@ -329,3 +329,24 @@ def test_deals_are_credited_to_who_sold_them(spark):
     assert {tuple(r) for r in got.collect()} == {
         (d, v, seller, dept[v].get(seller), holder, dept[14].get(holder), amount)
         for d, (holder, amount) in now.items() for v, seller in [entered[d]]}
+
+
+def test_sales_by_month_and_business_day(spark):
+    at = dt.datetime
+    staff = spark.createDataFrame([(1, "A", "a", "x"), (2, "B", "b", None), (3, "C", "c", "idle")], "employee_id bigint, first_name string, last_name string, dept string")
+    edits = spark.createDataFrame([], STAFF_LOG)
+    deals = spark.createDataFrame(
+        [(1, 1, decimal.Decimal("10.01"), at(2023, 11, 30, 23, 59)), (2, 1, None, at(2023, 11, 1)), (3, 2, decimal.Decimal("-5"), at(2024, 2, 29)),
+         (4, 9, decimal.Decimal("7"), at(2020, 1, 1))], "deal_id bigint, employee_id bigint, sale_amount decimal(10,2), booked_at timestamp")
+    changes = spark.createDataFrame(
+        [(1, 1, 5, "INSERT", 1, decimal.Decimal("1"), at(2024, 5, 5)), (2, 1, 5, "INSERT", 1, decimal.Decimal("2.10"), at(2024, 1, 5)),
+         (3, 2, 5, "UPDATE", 1, decimal.Decimal("2.20"), at(2024, 6, 5)), (4, 2, 3, "INSERT", 2, decimal.Decimal("-5"), at(2024, 7, 1))],
+        "change_id bigint, version bigint, deal_id bigint, action string, employee_id bigint, sale_amount decimal(10,2), changed_at timestamp")
+    got = {(r.department, r.month.isoformat()[:7]): tuple(str(x) for x in r[2:]) for r in D.sales_calendar(staff, edits, deals, changes).collect()}
+    # deal 4 has no employee, and department idle no deal
+    assert got == {
+        ("x", "2023-11"): ("22", "2", "10.01", "0.46", "10.01"), ("x", "2023-12"): ("21", "0", "0.00", "0.00", "10.01"),
+        ("x", "2024-01"): ("23", "1", "2.20", "0.10", "2.20"), ("x", "2024-02"): ("21", "0", "0.00", "0.00", "2.20"),
+        (None, "2023-11"): ("22", "0", "0.00", "0.00", "0.00"), (None, "2023-12"): ("21", "0", "0.00", "0.00", "0.00"),
+        (None, "2024-01"): ("23", "0", "0.00", "0.00", "0.00"), (None, "2024-02"): ("21", "1", "-5.00", "-0.24", "-5.00")}
+    assert D.sales_calendar(staff, edits, deals.limit(0), changes.limit(0)).count() == 0
