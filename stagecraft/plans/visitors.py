@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stagecraft.functions.dates import parse_date
 from stagecraft.functions.numbers import is_integer_text
 from stagecraft.operators.components import connected_components
+from stagecraft.operators.history import materialize
 from stagecraft.operators.matching import contains_any, like_any
 from stagecraft.session import new_work_path
 from stagecraft.sources.files import list_files, read_csv_records, read_lines
@@ -99,6 +100,29 @@ def identity_clusters(spark: SparkSession, stage_root: str, path_regex: str = DA
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def file_overlap(spark: SparkSession, stage_root: str, path_regex: str = DATA_FILE_REGEX) -> DataFrame:
+    """Pairs of files that share records, such as retries and backfills:
+    ``file_a, file_b, shared, contents_a, contents_b``.
+
+    Records are compared without their ids, as a repeated visitor may have a new
+    one; each counts once in a file, and those without any other value are left
+    out. Records held by the same files are counted together before pairs of files
+    are formed, so a repeated file costs as much as one record.
+    """
+    content = ["first_name", "last_name", "catch_phrase", "timestamp"]
+    held = (typed_records(spark, stage_root, path_regex).dropna("all", subset=content)
+            .groupBy(*content).agg(F.sort_array(F.collect_set("file_name")).alias("files")))
+    together = materialize(held.groupBy("files").agg(F.count(F.lit(1)).alias("n")))
+    sizes = together.select(F.explode("files").alias("file"), "n").groupBy("file").agg(F.sum("n").alias("contents"))
+    later = F.slice("files", F.col("at") + 2, F.size("files"))
+    shared = (together.select("files", "n", F.posexplode("files").alias("at", "file_a"))
+              .select("file_a", F.explode(later).alias("file_b"), "n")
+              .groupBy("file_a", "file_b").agg(F.sum("n").alias("shared")))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("file").alias(f"file_{side}"), F.col("contents").alias(f"contents_{side}")), f"file_{side}")
+    return shared.select("file_a", "file_b", "shared", "contents_a", "contents_b")
+
+
 def staged_listing(spark: SparkSession, stage_root: str) -> DataFrame:
     """Directory listing of the stage: ``file_name, line_count, size_bytes``."""
     counts = read_lines(spark, stage_root).groupBy("file_name").agg(
