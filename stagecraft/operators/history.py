@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagecraft.session import ensure_checkpoint_dir
+from stagecraft.session import ensure_checkpoint_dir, shuffle_unions
 
 BASE_VERSION = -1  # valid_from of rows taken unchanged from the base table
 FROM, TO = "valid_from", "valid_to"
@@ -44,6 +44,7 @@ def _assemble(base: DataFrame, key: str, cols: list[str], changed: DataFrame, ch
     """History = untouched base rows (open-ended, no shuffle: an anti-join
     against the changed keys) plus the stretches of changed keys (their base
     row and change rows, closed by a window over those keys only)."""
+    shuffle_unions(base.sparkSession)
     untouched = (base.join(changed_keys, key, "left_anti")
                  .select(key, F.lit(BASE_VERSION).alias(FROM), *[F.col(f"`{c}`") for c in cols],
                          F.lit(None).cast("bigint").alias(TO)))
@@ -81,6 +82,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, for histories
     that several steps read."""
     ensure_checkpoint_dir(df.sparkSession)
+    shuffle_unions(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -258,6 +260,7 @@ def upsert_log_as_of(base: DataFrame, key: str, value_cols: list[str], log: Data
     either, the base table does. Its last log row holds the values. Base rows
     that the log never names pass through.
     """
+    shuffle_unions(base.sparkSession)
     at = F.struct("version", order_col)
     last = log.where(F.col("version") <= F.lit(version)).groupBy(key).agg(
         F.max_by("action", F.when(F.col("action") != "UPDATE", at)).alias("_set"),

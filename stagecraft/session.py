@@ -73,3 +73,14 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared root for one run's output."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/stagecraft/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_unions(spark: SparkSession) -> None:
+    """Have Spark shuffle a union by key again before it is joined or grouped.
+
+    Otherwise Spark takes a union of tables that lie by the same key to lie by it
+    too. That can cease to hold when a large query's plan is changed while it runs,
+    and its joins then fail on unequal numbers of partitions. The setting stays,
+    as results are computed after the functions that build them return.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
