@@ -30,3 +30,8 @@ def test_view_feed(spark, tables):
     feed = catalog.consume_view_changes(spark, tables).select("version", "deal_id", "action", "department").collect()
     assert sorted(map(tuple, feed)) == [(1, 5, "DELETE", "Sales"), (1, 5, "INSERT", "Ops"), (1, 45, "DELETE", "Sales"),
                                         (1, 45, "INSERT", "Ops"), (2, 5, "DELETE", "Ops")]
+
+
+def test_archive_of_deleted_rows(spark, tables):
+    archive = catalog.deleted_rows_audit(spark, tables).select("version", "deal_id", "is_update", "sale_amount").collect()
+    assert sorted(map(tuple, archive)) == [(1, 5, True, 5), (1, 45, True, 45), (2, 5, False, 5)]
