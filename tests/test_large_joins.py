@@ -35,3 +35,8 @@ def test_view_feed(spark, tables):
 def test_archive_of_deleted_rows(spark, tables):
     archive = catalog.deleted_rows_audit(spark, tables).select("version", "deal_id", "is_update", "sale_amount").collect()
     assert sorted(map(tuple, archive)) == [(1, 5, True, 5), (1, 45, True, 45), (2, 5, False, 5)]
+
+
+def test_net_view_changes(spark, tables):
+    changes = catalog.join_view_changes(spark, tables).select("id", "deal_id", "action", "is_update").collect()
+    assert list(map(tuple, changes)) == [(6, 5, "DELETE", False)]
