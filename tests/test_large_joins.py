@@ -40,3 +40,7 @@ def test_archive_of_deleted_rows(spark, tables):
 def test_net_view_changes(spark, tables):
     changes = catalog.join_view_changes(spark, tables).select("id", "deal_id", "action", "is_update").collect()
     assert list(map(tuple, changes)) == [(6, 5, "DELETE", False)]
+
+
+def test_pending_changes(spark, tables):
+    assert list(map(tuple, catalog.pending_sales_impact(spark, tables).collect())) == [("Ops", 1, 0, -5)]
