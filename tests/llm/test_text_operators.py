@@ -277,6 +277,22 @@ def test_whole_articles_stay(page):
     assert wrappers.main_text(page.format(parts)) == "Heading\nThe lead\nThe long text of the story"
 
 
+def test_wrappers_align_optional_and_repeated_parts():
+    pages = [["top", "item", "end"], ["top", "notice", "item", "end"], ["top", "item", "more", "end"]]
+    assert wrappers.infer_wrapper(pages) == ["top", "notice", "item", "more", "end"]
+    assert wrappers.folded(["a", "b", "c", "b", "c", "c", "b", "c", "d"]) == (["a", "b", "c", "d"], [0, 1, 2, 1, 2, 2, 1, 2, 3])
+
+
+def test_long_comments_go(spark):
+    """Made-up readers' comments, longer than the article; one page has a single one."""
+    comment = "<{0} class='comment' id='c{1}'><p>" + "I think so too. " * 20 + "{1}</p></{0}>"
+    for element in ("div", "article"):
+        pages = [f"<body><div class='post' id='p{i}'><h1>Title {i}</h1><p>Story {i}</p><div id='n{i}'>Ask us {'' if i else 0}</div></div>"
+                 + "".join(comment.format(element, 10 * i + k) for k in range(i + 1)) + "</body>" for i in range(5)]
+        # the notice is fixed although its element has another id on each page
+        assert page_rows(spark, pages) == {i: f"Title {i}\nStory {i}" + ("" if i else "\nAsk us 0") for i in range(5)}
+
+
 def test_copies_of_a_page_stay(spark):
     assert page_rows(spark, ["<article><h1>A</h1><p>Same text</p></article>"] * 5) == dict.fromkeys(range(5), "A\nSame text")
 
