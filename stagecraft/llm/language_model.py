@@ -1,10 +1,9 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A word's context is the word before it, if that is common; all rarer words are
-one context together. Every context is a restaurant: a word that follows again
-mostly joins a table that serves it, any other opens a table, whose dish comes
-from the restaurant that all contexts share. There, a table is again either
-served a known word or a new one. A text's end is one more word, and also the
+A word's context is the word before it. Every context is a restaurant: a word that
+follows again mostly joins a table that serves it, any other opens a table, whose
+dish comes from the restaurant that all contexts share. There, a table is again
+either served a known word or a new one. A text's end is one more word, and also the
 word before the next text.
 
 How many tables serve a word in each context is sampled by Gibbs sweeps: given
@@ -13,11 +12,12 @@ the customers that the shared restaurant counts next. Counts of tables are
 averaged over all sweeps; the predictions still add up to one.
 
 The probability of a word that never followed its context is a factor of the
-context times one of the word. So a text's score is a sum over its words, plus
-what each pair of context and word that training has seen gains over that. Pairs
-and words are tables, which Spark counts, shuffles and joins, and which grow with
-the corpus. Contexts and common words and pairs, whose number has a bound, also go
-to every task.
+context times one of the word. As each word is followed by one token, both belong to
+the word, and a text's score is a sum over its words, plus what each pair of words
+that training has seen gains over that. Pairs and words are tables, which Spark
+counts, shuffles and joins, and which grow with the corpus. Common words and pairs,
+whose number has a bound, also go to every task. Only pairs seen more than once need
+sampling; all others have one table.
 """
 
 from __future__ import annotations
@@ -56,28 +56,12 @@ def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, seed: np.n
     return np.minimum(tables, customers)
 
 
-@dataclass
-class Contexts:
-    """Words that are contexts of their own; number 0 stands for all others."""
-    hashes: np.ndarray      # sorted
-    customers: np.ndarray   # tokens that follow each context, by its number
-    values: np.ndarray      # what each token that follows adds to a score
-
-    def of(self, before: np.ndarray) -> np.ndarray:
-        """Numbers of the contexts that these words are."""
-        if not len(self.hashes):
-            return np.zeros(len(before), np.int32)
-        at = np.minimum(np.searchsorted(self.hashes, before), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == before, at + 1, 0).astype(np.int32)
-
-
 @dataclass
 class Shared:
     """Totals of the shared restaurant, and the common words and pairs by key."""
     tokens: int
     words: int
     new: float              # log10 chance of any word that the corpus lacks
-    contexts: Contexts
     keys: np.ndarray
     counts: np.ndarray      # tokens of each common word; pairs have 0
     values: np.ndarray      # what each adds to a score
@@ -91,7 +75,7 @@ class Shared:
 
 
 def _pair_keys(context: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return mixed(mixed(context.astype(np.uint64) + np.uint64(1)) + hashes.view(np.uint64)).view(np.int64)
+    return mixed(mixed(context.view(np.uint64) + np.uint64(1)) + hashes.view(np.uint64)).view(np.int64)
 
 
 def _tokens(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,21 +90,16 @@ def _counts(table: pa.Table, keys: list[str]) -> pa.Table:
     return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
 
 
-def _counted(texts: DataFrame, contexts: Contexts | None = None, most: int = 1 << 21) -> DataFrame:
-    """How often each word (``hash``) occurs; with ``contexts``, in each of them.
+def _counted(texts: DataFrame, keys: list[str], most: int = 1 << 21) -> DataFrame:
+    """How often each word (``hash``) occurs, or each pair of it and its ``context``.
     A task adds up all its texts before it shuffles, and no more than ``most``
     rows wait in it."""
-    keys = ["hash"] if contexts is None else ["context", "hash"]
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
         for batch in batches:
             for part in word_slices(batch.column("text"), NOT_SPACE):
                 _, hashes, before = _tokens(part)
-                columns = {"hash": hashes, "n": np.ones(len(hashes), np.int64)}
-                if contexts is not None:
-                    columns["context"] = contexts.of(before)
-                waiting.append(_counts(pa.table(columns), keys))
+                waiting.append(_counts(pa.table({"context": before, "hash": hashes, "n": np.ones(len(hashes), np.int64)}), keys))
                 rows += len(waiting[-1])
                 if rows > most:
                     waiting = [_counts(pa.concat_tables(waiting), keys)]
@@ -131,105 +110,91 @@ def _counted(texts: DataFrame, contexts: Contexts | None = None, most: int = 1 <
         if waiting:
             yield from _counts(pa.concat_tables(waiting), keys).to_batches(1 << 16)
 
-    types = {"hash": "hash bigint", "context": "context int"}
-    return texts.mapInArrow(counted, ", ".join([*(types[k] for k in keys), "n bigint"])).groupBy(*keys).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(counted, ", ".join(f"{x} bigint" for x in [*keys, "n"])).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _joined(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+def _joined(pairs: DataFrame, words: DataFrame, key: str, least: float) -> DataFrame:
     """``words`` has one row for each. Common ones are broadcast, as many pairs
     share them; only pairs of others are shuffled."""
     common = F.broadcast(words.where(F.col("_n") >= least).drop("_n"))
-    return pairs.join(common, "hash").unionByName(
-        pairs.join(common, "hash", "left_anti").join(words.where(F.col("_n") < least).drop("_n"), "hash"))
+    return pairs.join(common, key).unionByName(
+        pairs.join(common, key, "left_anti").join(words.where(F.col("_n") < least).drop("_n"), key))
 
 
 def fit_language_model(docs: DataFrame, sweeps: int = 3, common: int = 1_000_000,
-                       contexts: int = 3000) -> tuple[Shared, DataFrame]:
+                       contexts: int = 1_000_000) -> tuple[Shared, DataFrame]:
     """Learn from ``docs.text``. Returns what every task needs and the table of
     all other words and pairs: ``key, n, value`` (tokens, NULL for pairs, and what
     one adds to a score). Words and pairs that make up at least one in ``common``
-    tokens are common ones; words that make up at least one in ``contexts`` are
-    contexts of their own."""
+    tokens are common ones. Pairs find contexts that make up at least one in
+    ``contexts`` tokens by broadcast, and all others by a shuffle."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(text_of().alias("text"))
-    counts = _counted(texts).checkpoint()
+    counts = _counted(texts, ["hash"]).checkpoint()
     tokens, kinds = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     least = tokens / common
-    own = counts.where(F.col("n") >= tokens / contexts).select("hash").toPandas()["hash"].to_numpy(np.int64)
-    before = Contexts(np.sort(own), np.zeros(len(own) + 1), np.zeros(len(own) + 1))
-    pairs = _counted(texts, before).checkpoint()
-    once, twice = (x or 0 for x in pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    discount = _discount(once, twice)
-
-    def by_context(rows: DataFrame, value: Column) -> np.ndarray:
-        """Sums for each context."""
-        sums = np.zeros(len(own) + 1)
-        for context, total in rows.groupBy("context").agg(F.sum(value)).collect():
-            sums[context] = total
-        return sums
-
-    before.customers = by_context(pairs, F.col("n"))
+    pairs = _counted(texts, ["context", "hash"]).checkpoint()
+    discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+
+    def settled(words: DataFrame, seats: DataFrame) -> DataFrame:
+        """Each word's tables in the shared restaurant, and its weight of opening
+        one as a context. Both have a table for each token but those that joined one."""
+        joined = F.sum(F.col("n") - F.col("tables"))
+        return (words.join(seats.groupBy("hash").agg(joined.alias("_served")), "hash", "left")
+                .join(seats.groupBy(F.col("context").alias("hash")).agg(joined.alias("_within")), "hash", "left")
+                .select(*words.columns, (F.col("n") - F.coalesce("_served", F.lit(0.0))).alias("dishes"),
+                        (STRENGTH + discount * (F.col("n") - F.coalesce("_within", F.lit(0.0)))).alias("opening")).checkpoint())
+
+    def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        """Pairs with the ``chance`` of their word and the ``opening`` of their context."""
+        pairs = _joined(pairs, words.select("hash", F.col("n").alias("_n"), "chance"), "hash", least)
+        return _joined(pairs, words.select(F.col("hash").alias("context"), F.col("n").alias("_n"), "opening"), "context", tokens / contexts)
+
     # in the first sweep, each context seats a word at one table
-    opening = [STRENGTH + discount * by_context(pairs, F.lit(1))]
-    words = counts.join(pairs.groupBy("hash").agg(F.count("*").cast("double").alias("tables0")), "hash").checkpoint()
-    total, once, twice = (x or 0 for x in words.agg(
-        F.sum("tables0"), F.count_if(F.col("tables0") == 1), F.count_if(F.col("tables0") == 2)).first())
-    shared_discount, totals = _discount(once, twice), [float(total)]
-
-    def chance(sweep: int) -> Column:
-        return (F.col(f"tables{sweep}") - shared_discount) / (SHARED_STRENGTH + totals[sweep])
-
-    def with_chances(pairs: DataFrame, done: int) -> DataFrame:
-        """Pairs and the chances of their words in each sweep."""
-        return _joined(pairs, words.select("hash", F.col("n").alias("_n"), *(chance(s).alias(f"chance{s}") for s in range(done))), least)
-
-    def tables(batch: pa.RecordBatch, sweep: int) -> np.ndarray:
-        """Tables that serve each pair in a sweep."""
-        n, context = _numbers(batch, "n"), _numbers(batch, "context")
-        if not sweep:
-            return np.ones(len(n))
-        keys = _pair_keys(context, _numbers(batch, "hash"))
-        return seated(n, _numbers(batch, f"chance{sweep - 1}") * opening[sweep - 1][context], discount,
-                      mixed(keys.view(np.uint64) + np.uint64(sweep)))
-
-    for sweep in range(1, sweeps):
-        def more_tables(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("hash"), pa.array(tables(batch, sweep) - 1)],
-                                                 ["context", "hash", "more"])
-
-        more = with_chances(pairs.where("n > 1"), sweep).mapInArrow(
-            more_tables, "context int, hash bigint, more double").where("more > 0").checkpoint()
-        opening.append(opening[0] + discount * by_context(more, F.col("more")))
-        words = words.join(more.groupBy("hash").agg(F.sum("more").alias("more")), "hash", "left").select(
-            *words.columns, (F.col("tables0") + F.coalesce("more", F.lit(0.0))).alias(f"tables{sweep}")).checkpoint()
-        totals.append(float(words.agg(F.sum(f"tables{sweep}")).first()[0] or 0))
-
-    mean_opening = sum(opening) / sweeps
-    before.values = np.log10(mean_opening / (STRENGTH + before.customers))
+    one = F.lit(1.0)
+    seats = pairs.where("n > 1").select("context", "hash", "n", one.alias("tables"), one.alias("served"))
+    words, totals, shared_discount = counts.select("hash", "n", F.lit(0.0).alias("chances"), F.lit(0.0).alias("openings")), [], 0.0
+    for sweep in range(1, sweeps + 1):
+        words = settled(words, seats)
+        total, once, twice = words.agg(F.sum("dishes"), F.count_if(F.col("dishes") == 1), F.count_if(F.col("dishes") == 2)).first()
+        totals.append(total or 0.0)
+        shared_discount = shared_discount or _discount(once, twice)
+        words = words.withColumn("chance", (F.col("dishes") - shared_discount) / (SHARED_STRENGTH + totals[-1]))
+        if sweep < sweeps:
+            def seat(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    keys = _pair_keys(_numbers(batch, "context"), _numbers(batch, "hash"))
+                    tables = seated(_numbers(batch, "n"), _numbers(batch, "chance") * _numbers(batch, "opening"), discount,
+                                    mixed(keys.view(np.uint64) + np.uint64(sweep)))
+                    yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("context", "hash", "n")), pa.array(tables.astype(np.float64)),
+                                                      pa.array(_numbers(batch, "served") + tables)], ["context", "hash", "n", "tables", "served"])
+
+            seats = with_words(seats.drop("tables"), words).mapInArrow(
+                seat, "context bigint, hash bigint, n bigint, tables double, served double").checkpoint()
+        words = words.select("hash", "n", (F.col("chances") + F.col("chance")).alias("chances"), (F.col("openings") + F.col("opening")).alias("openings"))
+
+    means = words.select("hash", "n", (F.col("chances") / sweeps).alias("chance"), (F.col("openings") / sweeps).alias("opening"))
+    every = pairs.where("n = 1").withColumn("served", F.lit(float(sweeps))).unionByName(seats.drop("tables"))
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """log10 of a pair's chance over that of the same pair unseen."""
         for batch in batches:
-            context = _numbers(batch, "context")
-            served = sum(tables(batch, s) for s in range(sweeps)) / sweeps
-            unseen = sum(_numbers(batch, f"chance{s}") for s in range(sweeps)) / sweeps * mean_opening[context]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_pair_keys(context, _numbers(batch, "hash"))), pa.nulls(len(served), pa.int64()),
-                 pa.array(np.log10(1 + (_numbers(batch, "n") - discount * served) / unseen))], ["key", "n", "value"])
-
-    mean_chance = sum((chance(s) for s in range(sweeps)), F.lit(0.0)) / sweeps
+            unseen = _numbers(batch, "chance") * _numbers(batch, "opening")
+            value = np.log10(1 + (_numbers(batch, "n") - discount * _numbers(batch, "served") / sweeps) / unseen)
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(_numbers(batch, "context"), _numbers(batch, "hash"))),
+                                              pa.nulls(len(value), pa.int64()), pa.array(value)], ["key", "n", "value"])
 
     def valued(often: bool) -> DataFrame:
         """Words and pairs that are common, or all others."""
         chosen = F.col("n") >= least if often else F.col("n") < least
-        return words.where(chosen).select(F.col("hash").alias("key"), "n", F.log10(mean_chance).alias("value")).unionByName(
-            with_chances(pairs.where(chosen), sweeps).mapInArrow(gains, "key bigint, n bigint, value double"))
+        value = F.log10("chance") + F.log10(F.col("opening") / (STRENGTH + F.col("n")))
+        return means.where(chosen).select(F.col("hash").alias("key"), "n", value.alias("value")).unionByName(
+            with_words(every.where(chosen), means).mapInArrow(gains, "key bigint, n bigint, value double"))
 
     # no more than ``common`` of either can have so large a part of all tokens
     top = valued(True).fillna(0, "n").toPandas().sort_values("key")
     new = float(np.mean([(SHARED_STRENGTH + shared_discount * kinds) / (SHARED_STRENGTH + x) for x in totals]))
-    shared = Shared(tokens, kinds, float(np.log10(new)), before,
+    shared = Shared(tokens, kinds, float(np.log10(new)),
                     top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["value"].to_numpy(np.float64))
     return shared, valued(False)
 
@@ -260,14 +225,12 @@ def text_scores(docs: DataFrame, shared: Shared, table: DataFrame) -> DataFrame:
             for part in word_slices(batch.column("text"), NOT_SPACE):
                 row, hashes, before = _tokens(part)
                 rows, own = len(part.row_start) - 1, ids.slice(part.first, len(part.row_start) - 1)
-                context = shared.contexts.of(before)
-                pairs = _pair_keys(context, hashes)
+                pairs = _pair_keys(before, hashes)
                 (at, common), (pair_at, often) = shared.find(hashes), shared.find(pairs)
                 at, of = at[common], row[common]
                 total = [np.bincount(row, minlength=rows), np.bincount(of, minlength=rows),
                          np.bincount(of, np.log10((shared.counts[at] + 1) / size), rows),
-                         np.bincount(row, shared.contexts.values[context], rows) + np.bincount(of, shared.values[at], rows)
-                         + np.bincount(row[often], shared.values[pair_at[often]], rows)]
+                         np.bincount(of, shared.values[at], rows) + np.bincount(row[often], shared.values[pair_at[often]], rows)]
                 yield _batch(own, mixed(np.arange(rows, dtype=np.uint64)).view(np.int64), np.zeros(rows, np.int32), np.zeros(rows, bool),
                              pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(total, sums, strict=True)], fields=list(sums)))
                 for keys, of, word in ((hashes[~common], row[~common], True), (pairs[~often], row[~often], False)):

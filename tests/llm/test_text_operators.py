@@ -217,6 +217,15 @@ def test_language_model_knows_word_order(spark):
     assert all(scores[i] > scores[100 + i] + 20 for i in range(20))
 
 
+def test_rare_words_are_contexts_too(spark):
+    """Each of many words is followed by a partner of its own, and all are equally rare."""
+    train = spark.createDataFrame([(i, " ".join(f"a{k} b{k}" for k in range(i, i + 40))) for i in range(0, 8000, 20)], "doc_id bigint, text string")
+    held = spark.createDataFrame([(1, "a5000 b5000"), (2, "a5000 b6000")], "doc_id bigint, text string")
+    for limits in ({}, {"common": 5, "contexts": 4}):
+        scores = {r.doc_id: r.score for r in language_model.text_scores(held, *language_model.fit_language_model(train, **limits)).collect()}
+        assert scores[1] > scores[2] + 2
+
+
 def test_language_model_chances_add_up(spark):
     train = spark.createDataFrame([(1, "a b a b a c"), (2, "a b b c a")], "doc_id bigint, text string")
     model, table = language_model.fit_language_model(train)
