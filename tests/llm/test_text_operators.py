@@ -226,6 +226,18 @@ def test_rare_words_are_contexts_too(spark):
         assert scores[1] > scores[2] + 2
 
 
+def test_pairs_are_stored_in_parts(spark):
+    """The table has a few rows for each part, not one for each pair; scores don't depend on which words are common."""
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(100))) for i in range(100)], "doc_id bigint, text string")
+    scores = []
+    for common in (500_000, 20, 0):
+        model, table = language_model.fit_language_model(docs.where("doc_id < 80"), common=common)
+        assert common < 500_000 or table.count() <= 2 * model.parts
+        scores.append({r.doc_id: round(r.score, 6) for r in language_model.text_scores(docs, model, table).collect()})
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_language_model_chances_add_up(spark):
     train = spark.createDataFrame([(1, "a b a b a c"), (2, "a b b c a")], "doc_id bigint, text string")
     model, table = language_model.fit_language_model(train)
